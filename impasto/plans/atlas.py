@@ -35,8 +35,9 @@ def atlas_layout(spark: SparkSession, data_dir: Location) -> DataFrame:
 
 ATLAS_LAYOUT_SQL = """
 WITH scaled AS (
-    SELECT DISTINCT atlas_name, sample_id, round_even(x::DOUBLE * 400, 0)::INTEGER AS x, round_even(y::DOUBLE * 400, 0)::INTEGER AS y
-    FROM atlas_points WHERE abs(atlas_points.x) <= 1e6 AND abs(atlas_points.y) <= 1e6
+    SELECT DISTINCT atlas_name, sample_id, round_even(x::DOUBLE * 400, 0)::INTEGER AS x,
+           round_even(y::DOUBLE * 400, 0)::INTEGER AS y
+    FROM atlas_points WHERE isfinite(x) AND isfinite(y) AND abs(x) <= 1e6 AND abs(y) <= 1e6
 )
 SELECT atlas_name, sample_id, x - min(x) OVER atlas AS offset_x, y - min(y) OVER atlas AS offset_y,
        max(x) OVER atlas - min(x) OVER atlas + 256 AS canvas_width, max(y) OVER atlas - min(y) OVER atlas + 256 AS canvas_height

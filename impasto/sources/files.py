@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 
@@ -16,7 +17,7 @@ from impasto.runtime.folders import Folder, Location
 from impasto.runtime.partitions import merge_splits, spread
 from impasto.runtime.tasks import Batches, map_partitions
 from impasto.runtime.workspace import checkpoint, output_folder
-from impasto.sources.tables import ANY_FILE_AGE
+from impasto.sources.tables import EVERY_FILE_ONCE
 
 IMAGE_SCHEMA = """image struct<
     origin: string, height: int, width: int, nChannels: int, mode: int, data: binary>"""
@@ -59,8 +60,11 @@ def scan_pictures(spark: SparkSession, folder: Location) -> DataFrame:
 def stream_pictures(spark: SparkSession, folder: Location, max_files_per_trigger: int = 1_000_000) -> DataFrame:
     """`scan_pictures` for a folder that is still filling. No file is passed over for being old."""
     reader = spark.readStream.format("image").schema(IMAGE_SCHEMA)
-    reader = reader.options(maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=max_files_per_trigger)
-    return _named_pictures(reader.load(Folder.at(spark, folder).pattern)).drop("size_bytes")
+    folder = Folder.at(spark, folder)
+    scan = reader.options(maxFilesPerTrigger=max_files_per_trigger, **EVERY_FILE_ONCE).load(folder.pattern)
+    depth = len(re.findall("[^/]+", folder.uri))
+    outside_subfolders = scan.where(f"regexp_count(_metadata.file_path, '[^/]+') = {depth + 1}")
+    return _named_pictures(outside_subfolders).drop("size_bytes")
 
 
 def write_files(

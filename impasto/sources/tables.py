@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from impasto.runtime.folders import Folder, Location
 
-# File streams otherwise ignore files that are a week older than the newest one seen.
-ANY_FILE_AGE = "36500d"
+# What a file stream needs to read every file exactly once. By default it ignores files a week older
+# than the newest one seen, and repeats a micro-batch's files for every path with a bracket or a star;
+# the recursive lookup lists each path once.
+EVERY_FILE_ONCE = {"maxFileAge": "36500d", "recursiveFileLookup": "true"}
 
 SCHEMAS = {
     # Folders of small files, packed into a table each.
@@ -44,4 +46,4 @@ def stream_table(
     # As a wildcard, the path may match a single file as well as a folder.
     pattern = f"{Folder.at(spark, data_dir).pattern}/{{{name}.parquet}}"
     reader = spark.readStream.schema(SCHEMAS[name])
-    return reader.options(maxFileAge=ANY_FILE_AGE, maxBytesPerTrigger=max_bytes_per_trigger).parquet(pattern)
+    return reader.options(maxBytesPerTrigger=max_bytes_per_trigger, **EVERY_FILE_ONCE).parquet(pattern)
