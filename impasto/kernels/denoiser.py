@@ -8,7 +8,7 @@ from collections.abc import Callable, Mapping
 import numpy as np
 
 from impasto.kernels.architecture import Architecture
-from impasto.kernels.layers import convolve, dense, downsample, upsample
+from impasto.kernels.layers import Backward, convolve, dense, downsample, upsample
 
 # The longest wavelength of the sinusoidal encoding, divided by 2 pi.
 ENCODING_BASE = 10000
@@ -44,11 +44,17 @@ class Denoiser:
     def astype(self, dtype: type) -> Denoiser:
         return Denoiser(self.architecture, self.vector.astype(dtype, copy=False))
 
-    def _layer(self, name: str, kind: Callable, x: np.ndarray, tape: dict | None, relu=False) -> np.ndarray:
-        y, backward = kind(x, self.weights[f"{name}.weight"])
-        y += self.weights[f"{name}.bias"].reshape((-1,) + (1,) * (y.ndim - 1))
+    def _linear(self, name: str, kind: Callable, x: np.ndarray) -> tuple[np.ndarray, Backward | None]:
+        return kind(x, self.weights[f"{name}.weight"])
+
+    def _layer(self, name: str, kind: Callable, x: np.ndarray, tape: dict | None, relu: bool = False) -> np.ndarray:
+        """Apply a layer. A `tape` notes how to go back through it and through its activation."""
+        y, backward = self._linear(name, kind, x)
+        channels = y.reshape(len(y), -1)
+        channels += self.weights[f"{name}.bias"][:, None]
         if relu:
-            np.maximum(y, 0, out=y)
+            # NumPy vectorizes the maximum with an array, but not with a scalar.
+            np.maximum(channels, np.zeros(channels.shape[1], y.dtype), out=channels)
         if tape is not None:
             tape[name] = backward, (y > 0 if relu else None)
         return y
@@ -130,3 +136,26 @@ class Denoiser:
             slope = back_block(slope + by_skip.pop(), block, "cnn")
         back(sum(by_time), "time_embed.mlp.2", "time_embed.mlp.0")
         return np.square(error).sum(axis=(0, 1, 2), dtype=np.float64)
+
+
+class RepeatedDenoiser(Denoiser):
+    """A denoiser for the many passes of sampling, without gradients.
+
+    On a small map a layer is quickest as one plain matrix, so each is tabulated there on first use.
+    """
+
+    SMALL_MAP_VALUES = 300
+
+    def __init__(self, network: Denoiser):
+        super().__init__(network.architecture, network.vector)
+        self._responses = {}
+
+    def _linear(self, name: str, kind: Callable, x: np.ndarray) -> tuple[np.ndarray, None]:
+        values = x.size // x.shape[-1]
+        if kind is dense or values > self.SMALL_MAP_VALUES:
+            return super()._linear(name, kind, x)[0], None
+        if (name, values) not in self._responses:
+            impulses = np.eye(values, dtype=x.dtype).reshape(*x.shape[:-1], values)
+            self._responses[name, values] = super()._linear(name, kind, impulses)[0]
+        responses = self._responses[name, values]
+        return (responses.reshape(-1, values) @ x.reshape(values, -1)).reshape(*responses.shape[:-1], -1), None

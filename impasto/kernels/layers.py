@@ -1,7 +1,7 @@
-"""The denoiser's three kinds of linear layer.
+"""The denoiser's kinds of linear layer.
 
 Activations are shaped (channel, row, column, example). With the example innermost, a layer is one
-matrix product and shifted windows are long contiguous runs, for small pictures as for large ones.
+matrix product and shifted copies are long contiguous runs, for small pictures as for large ones.
 
 A layer returns its output, without bias, and a function that maps the loss's derivative by that
 output to its derivatives by the input and by the weight.
@@ -10,12 +10,41 @@ output to its derivatives by the input and by the weight.
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import product
 
 import numpy as np
 
 Backward = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
+_ROWS, _COLUMNS = 1, 2
+
+# Up to this many channels, moving data costs a convolution more than its arithmetic does.
+_NARROW = 128
+
+
+def _unfold(x: np.ndarray, axis: int, stride: int = 1) -> np.ndarray:
+    """Triple the channels: the previous, own and next value along `axis` at every `stride`-th place."""
+    shape = list(x.shape)
+    shape[axis] //= stride
+    taps = np.empty((len(x), 3, *shape[1:]), x.dtype)
+    source, (before, own, after) = x.swapaxes(0, axis), taps.swapaxes(0, 1).swapaxes(1, axis + 1)
+    before[0], after[-1] = 0, 0
+    before[1:], own[:] = source[stride - 1 : -1 : stride], source[::stride]
+    after[: len(source) - 1] = source[1::stride]
+    return taps.reshape(-1, *shape[1:])
+
+
+def _fold(taps: np.ndarray, axis: int, stride: int = 1) -> np.ndarray:
+    """The transpose of `_unfold`: add each tap back to the place that it stands for."""
+    shape = [len(taps) // 3, *taps.shape[1:]]
+    before, own, after = taps.reshape(-1, 3, *shape[1:]).swapaxes(0, 1).swapaxes(1, axis + 1)
+    shape[axis] *= stride
+    x = (np.empty if stride == 1 else np.zeros)(shape, taps.dtype)
+    target = x.swapaxes(0, axis)
+    target[::stride] = own
+    target[stride - 1 : -1 : stride] += before[1:]
+    target[1::stride] += after[: len(target) - 1]
+    return x
+
 
 def dense(x: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, Backward]:
     """Mix the first axis: a dense layer on vectors, a 1x1 convolution on pictures."""
@@ -28,42 +57,48 @@ def dense(x: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, Backward]:
     return (matrix @ columns).reshape(-1, *x.shape[1:]), backward
 
 
-def convolve(x: np.ndarray, weight: np.ndarray, stride: int = 1) -> tuple[np.ndarray, Backward]:
+def _on_windows(x: np.ndarray, weight: np.ndarray, stride: int) -> tuple[np.ndarray, Backward]:
+    y, back_dense = dense(_unfold(_unfold(x, _ROWS, stride), _COLUMNS, stride), weight)
+
+    def backward(slope: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        by_windows, by_weight = back_dense(slope)
+        return _fold(_fold(by_windows, _COLUMNS, stride), _ROWS, stride), by_weight
+
+    return y, backward
+
+
+def convolve(x: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, Backward]:
     """A 3x3 convolution with zero padding 1."""
-    channels, height, width, examples = x.shape
-    padded = np.zeros((channels, height + 2, width + 2, examples), x.dtype)
-    padded[:, 1:-1, 1:-1] = x
-    plane, line, pixel, value = padded.strides
-    shape = (channels, 3, 3, height // stride, width // stride, examples)
-    strides = (plane, line, pixel, line * stride, pixel * stride, value)
-    windows = np.ndarray(shape, x.dtype, padded, strides=strides)
-    matrix = weight.reshape(len(weight), -1)
+    outputs, inputs = weight.shape[:2]
+    if inputs > _NARROW:
+        return _on_windows(x, weight, 1)
+    # Unfolding the columns before the product and folding the rows after it moves a third of the data.
+    by_kernel_row = weight[:, :, ::-1].swapaxes(1, 2).reshape(3 * outputs, 3 * inputs)
+    partial, back_dense = dense(_unfold(x, _COLUMNS), by_kernel_row)
 
     def backward(slope: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        slope = slope.reshape(len(matrix), -1)
-        by_window = (matrix.T @ slope).reshape(shape)
-        by_input = np.zeros_like(padded)
-        for i, j in product(range(3), repeat=2):
-            by_input[:, i : i + height : stride, j : j + width : stride] += by_window[:, i, j]
-        return by_input[:, 1:-1, 1:-1], slope @ windows.reshape(9 * channels, -1).T
+        by_taps, by_weight = back_dense(_unfold(slope, _ROWS))
+        return _fold(by_taps, _COLUMNS), by_weight.reshape(outputs, 3, inputs, 3).swapaxes(1, 2)[:, :, ::-1]
 
-    return (matrix @ windows.reshape(9 * channels, -1)).reshape(-1, *shape[3:]), backward
+    return _fold(partial, _ROWS), backward
 
 
 def downsample(x: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, Backward]:
-    """A 3x3 convolution with stride 2, which halves both sides."""
-    return convolve(x, weight, stride=2)
+    """A 3x3 convolution with zero padding 1 and stride 2, which halves both sides."""
+    return _on_windows(x, weight, 2)
 
 
 def upsample(x: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, Backward]:
     """A 2x2 transposed convolution with stride 2, which doubles both sides."""
-    channels, height, width, examples = x.shape
-    matrix, columns = weight.reshape(channels, -1), x.reshape(channels, -1)
+    inputs, height, width, examples = x.shape
+    corners, back_dense = dense(x, weight.reshape(inputs, -1).T)
+    y = np.empty((len(corners) // 4, 2 * height, 2 * width, examples), x.dtype)
+    for corner in range(4):
+        y[:, corner // 2 :: 2, corner % 2 :: 2] = corners[corner::4]
 
     def backward(slope: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        corners = slope.reshape(-1, height, 2, width, 2, examples).transpose(0, 2, 4, 1, 3, 5)
-        corners = corners.reshape(matrix.shape[1], -1)
-        return (matrix @ corners).reshape(x.shape), columns @ corners.T
+        by_corner = slope.reshape(-1, height, 2, width, 2, examples).transpose(0, 2, 4, 1, 3, 5)
+        by_input, by_weight = back_dense(by_corner)
+        return by_input, by_weight.T
 
-    corners = (matrix.T @ columns).reshape(-1, 2, 2, height, width, examples)
-    return corners.transpose(0, 3, 1, 4, 2, 5).reshape(-1, 2 * height, 2 * width, examples), backward
+    return y, backward

@@ -31,7 +31,7 @@ def normalize(levels: np.ndarray) -> np.ndarray:
 
 
 def quantize(values: np.ndarray, nearest: bool = False) -> np.ndarray:
-    """Map values from -1 to 1 to the levels 0 to 255, clamping others. Rounds down by default."""
+    """Map values from -1 to 1 to the levels 0 to 255, clamping others. Truncates by default."""
     scaled = np.clip((values.astype(np.float64) + 1) / 2, 0, 1) * 255
     return (np.rint(scaled) if nearest else scaled).astype(np.uint8)
 

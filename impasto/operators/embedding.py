@@ -37,7 +37,6 @@ AUDIENCE = 7
 
 # The first layout spreads nine points in ten over a disc of this radius.
 START_RADIUS = 10.0
-START_RATE = 0.5
 
 SWEEPS_PER_CHECKPOINT = 8
 
@@ -162,13 +161,14 @@ def embed(
     width: int,
     neighborhood: int = NEIGHBORHOOD,
     min_dist: float = MIN_DIST,
-    epochs: int = 300,
-    sweeps: int = 6,
+    epochs: int = 200,
+    sweeps: int | None = None,
     seed: int = 0,
 ) -> DataFrame:
     """`sample_id`, `x` and `y` for `features` of `width` finite values. The same seed gives the same layout.
 
-    Equal vectors are laid out as one point and share its position.
+    Equal vectors are laid out as one point and share its position. The `epochs` are split into
+    `sweeps`, by default into more the more blocks have to agree.
     """
     salted = checkpoint(salt(sketch(vectors.select("sample_id", "features"), width, SKETCH_WIDTH, seed), "sample_id"))
     distinct = checkpoint(
@@ -178,17 +178,11 @@ def embed(
     blocks = _Blocks(index)
     links, positions = _block_links(index, blocks, neighborhood), _first_positions(index, blocks)
 
-    rates = START_RATE * np.linspace(1, 0, epochs, endpoint=False) ** 2
+    sweeps, curve = sweeps or max(4, blocks.count.bit_length()), similarity_curve(min_dist)
+    rates = np.linspace(1, 0, epochs, endpoint=False) ** 2
     # The first sweep has no epochs: it only sends out the starting positions.
-    for number, sweep_rates in enumerate([rates[:0], *np.array_split(rates, sweeps)]):
-        move = partial(
-            _sweep,
-            rates=sweep_rates,
-            curve=similarity_curve(min_dist),
-            blocks=blocks.count,
-            size=index.size,
-            seeds=(seed, number),
-        )
+    for number, its_rates in enumerate([rates[:0], *np.array_split(rates, sweeps)]):
+        move = partial(_sweep, rates=its_rates, curve=curve, blocks=blocks.count, size=index.size, seeds=(seed, number))
         positions = map_cogroups(positions, links, ["block"], move, _POSITIONS)
         if number % SWEEPS_PER_CHECKPOINT == SWEEPS_PER_CHECKPOINT - 1 or number == sweeps:
             positions = checkpoint(positions)

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from impasto.runtime.partitions import shuffle_partitions
-from impasto.runtime.workspace import checkpoint
+from impasto.runtime.partitions import broadcast_if_few, shuffle_partitions
+from impasto.runtime.workspace import checkpoint_and_measure
 
 
 def _partition_clause(keys: Sequence[str]) -> str:
@@ -44,17 +44,19 @@ def number_sorted(frame: DataFrame, order: str, name: str, groups: Sequence[str]
     The rows are sorted into ranges, each task counts off its own range, and only the sizes of the
     ranges meet in a window. `frame` is read twice, once to choose the ranges.
     """
-    ranged = checkpoint(
+    ranged, measured = checkpoint_and_measure(
         frame.repartitionByRange(*groups, order)
         .sortWithinPartitions(*groups, order)
-        .selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _serial")
+        .selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _serial"),
+        ranges=f"approx_count_distinct(xxhash64({', '.join([*groups, '_range'])}), 0.2)",
     )
     shifts = (
         ranged.groupBy(*groups, "_range")
         .agg(F.expr("count(*) AS _rows"), F.expr("min(_serial) AS _first"))
         .selectExpr(*groups, "_range", f"{_rows_before(groups)} - _first AS _shift")
     )
-    return ranged.join(shifts, [*groups, "_range"]).select(*frame.columns, F.expr(f"_serial + _shift AS {name}"))
+    numbered = ranged.join(broadcast_if_few(shifts, measured["ranges"]), [*groups, "_range"])
+    return numbered.select(*frame.columns, F.expr(f"_serial + _shift AS {name}"))
 
 
 def number_shuffled(
@@ -73,5 +75,6 @@ def number_shuffled(
         .selectExpr(*groups, "_range", f"{_rows_before(groups)} AS _start")
     )
     within = f"row_number() OVER ({_partition_clause([*groups, '_range'])} ORDER BY _key, {identity})"
-    numbered = ranged.withColumn("_within", F.expr(within)).join(starts, [*groups, "_range"])
+    # The window leaves the rows partitioned and sorted by range, so a merge join moves none of them.
+    numbered = ranged.withColumn("_within", F.expr(within)).join(starts.hint("merge"), [*groups, "_range"])
     return numbered.select(*frame.columns, F.expr(f"_start + _within - 1 AS {name}"))

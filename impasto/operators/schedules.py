@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -61,6 +62,7 @@ class Schedule:
             .selectExpr("*", "sqrt(alpha_bar) AS sqrt_alpha_bar", "sqrt(1 - alpha_bar) AS sqrt_one_minus_alpha_bar")
         )
 
+    @lru_cache(maxsize=8)
     def arrays(self, spark: SparkSession) -> dict[str, np.ndarray]:
         """The table's columns as arrays indexed by `t`, for tasks that visit many timesteps."""
         table = self.table(spark).toArrow().sort_by("t")

@@ -7,6 +7,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most rows of keys and numbers that are broadcast.
+BROADCAST_ROWS = 500_000
+
 # Kinds of rows are hashed into this many classes, which bounds the statistics that are gathered.
 WORK_CLASSES = 1021
 
@@ -20,21 +23,30 @@ def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_if_few(narrow: DataFrame, rows: int) -> DataFrame:
+    """Have a join broadcast a narrow table of `rows` rows if they are few, and else broadcast neither side."""
+    return narrow.hint("broadcast" if rows <= BROADCAST_ROWS else "merge")
+
+
 def salt(frame: DataFrame, identity: str) -> DataFrame:
     """Add `_salt`, which splits any group of rows as widely as a shuffle can spread it."""
     return frame.withColumn("_salt", F.expr(f"int(pmod(xxhash64({identity}), {shuffle_partitions(frame)}))"))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Use every core for a scan too small to be split that far. A larger scan is not shuffled."""
-    wanted = cores(scan)
-    return scan.repartition(wanted) if scan.rdd.getNumPartitions() * 2 <= wanted else scan
+def spread(frame: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Use every core for costly work on a scan too small to be split that far. A larger one is not shuffled.
+
+    If `frame` is more than a filtered scan, pass the `scan` that it comes from.
+    """
+    splits = (frame if scan is None else scan).rdd.getNumPartitions()
+    return frame.repartition(cores(frame)) if splits * 2 <= cores(frame) else frame
 
 
 def spread_by(frame: DataFrame, *keys: str) -> DataFrame:
     """Partition by `keys` for costly work, into a number of tasks that Spark will not reduce.
 
-    Adaptive execution merges partitions of few bytes, however long their rows take to process.
+    Adaptive execution merges partitions of few bytes, however long their rows take to process. It
+    still may if `frame` has just been shuffled by the same keys.
     """
     return frame.repartition(max(cores(frame), shuffle_partitions(frame)), *keys)
 

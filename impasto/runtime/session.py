@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# A file stream looks up the files of each micro-batch again, by default with one task per file.
+FEW_LISTING_TASKS = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "64"}
+
 SETTINGS = {
+    **FEW_LISTING_TASKS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # A row can be close to a megabyte, so batches are limited by bytes well before the row limit.
@@ -22,3 +27,16 @@ SETTINGS = {
 def open_session(name: str = "impasto", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and `spark.checkpoint.dir` come from the cluster."""
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
+
+
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within a `with` block, apply those of `settings` that the session has not set for itself."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

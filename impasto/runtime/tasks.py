@@ -44,9 +44,12 @@ def ship_library(spark: SparkSession) -> None:
 
 @cache
 def _settle_worker() -> None:
-    """Exempt the imported libraries from the full garbage collection that follows every task."""
+    """Remove two costs that a reused Python worker would otherwise pay again and again."""
+    # A full garbage collection follows every task. It need not walk the imported libraries.
     gc.collect()
     gc.freeze()
+    # Once it has freed a block this large, glibc reuses smaller ones instead of mapping new pages.
+    np.empty(30 << 20, np.uint8)
 
 
 def map_partitions(

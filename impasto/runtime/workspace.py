@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from impasto.runtime.folders import Folder, Location
 
@@ -37,6 +38,14 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def checkpoint_and_measure(frame: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, int]]:
+    """`checkpoint`, with aggregates taken in the same pass. They are 0 where there is nothing to measure."""
+    observation = Observation()
+    saved = checkpoint(frame.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in measures.items())))
+    measured = observation.get
+    return saved, {name: measured.get(name) or 0 for name in measures}
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as Parquet: readers prune columns, and joins see the true size."""
     spark = frame.sparkSession

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from impasto.functions.tensors import is_valid_image, tensor_status
 from impasto.operators.pictures import CHANNEL_MEANS, CORNER_MEAN, PACKED, TENSOR_SIDE, preprocess
 from impasto.runtime.folders import Location
-from impasto.runtime.partitions import spread_by
+from impasto.runtime.partitions import spread
 from impasto.runtime.tasks import Derived, derive, from_matrix, to_matrix, uniform_chunks, value_counts
 from impasto.sources.keyed import KeyedTable
 from impasto.sources.versions import Versions, replace_table
@@ -97,7 +97,7 @@ class ScannedTensors(KeyedTable):
     def merge(self, scans: DataFrame) -> None:
         """Merge flattened scans in. Only those that win are converted; a failed rescan changes nothing."""
         usable = scans.where("origin IS NOT NULL").where(is_valid_image())
-        winners = spread_by(self.changes(usable), "origin")
+        winners = spread(self.changes(usable), scans)
         tensors = preprocess(winners, self.side, [PACKED, CHANNEL_MEANS])
         self.upsert(tensors.drop("nchannels", "mode").withColumn("side", F.lit(self.side)))
 

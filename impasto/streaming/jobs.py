@@ -14,6 +14,7 @@ from impasto.plans.frames import LAST_STEP, LATEST_PIXELS_SQL
 from impasto.plans.losses import EPOCH_SUMMARY_SQL
 from impasto.plans.scoring import saved_network
 from impasto.runtime.folders import Location
+from impasto.runtime.session import FEW_LISTING_TASKS, defaults
 from impasto.runtime.workspace import output_folder
 from impasto.sources.files import list_packed, stream_pictures, unpack
 from impasto.sources.tables import read_table, stream_table
@@ -25,7 +26,8 @@ def stream_ingest_images(spark: SparkSession, data_dir: Location, output: Locati
     """Ingest the picture folder as a stream of arriving files, and report on every file."""
     output = output_folder(spark, output, "ingest-stream")
     inbox = unpack(read_table(spark, data_dir, "image_files"), output / "inbox")
-    return ingest_report(followers.follow_pictures(stream_pictures(spark, inbox), output).catch_up())
+    with defaults(spark, FEW_LISTING_TASKS):
+        return ingest_report(followers.follow_pictures(stream_pictures(spark, inbox), output).catch_up())
 
 
 def stream_label_counts(spark: SparkSession, data_dir: Location, output: Location | None = None) -> DataFrame:
