@@ -20,17 +20,9 @@ def is_valid_image(
     )
 
 
-def _all_numbers(values: str) -> str:
-    """No element is NaN or null: a search for NaN is null, not false, if it meets a null.
-
-    Unlike `forall` with a lambda, this and `array_min` stay within whole-stage code generation.
-    """
-    return f"array_contains({values}, float('NaN')) <=> false"
-
-
 def _finite(values: str, length: str) -> str:
-    return f"""array_size({values}) = {length} AND {_all_numbers(values)}
-               AND array_min({values}) > double('-inf') AND array_max({values}) < double('inf')"""
+    """Null if an element is null. NaN fails the comparison, since Spark sorts it above infinity."""
+    return f"array_size({values}) = {length} AND forall({values}, v -> abs(v) < float('inf'))"
 
 
 def is_finite_vector(values: str, length: int) -> Column:
@@ -54,7 +46,7 @@ def tensor_status(
                  WHEN {channels} != 3 OR {height} <= 0 OR {width} <= 0
                       OR array_size({pixels}) != 3D * {height} * {width}
                  THEN 'shape'
-                 WHEN {_all_numbers(pixels)} AND array_min({pixels}) >= -1 AND array_max({pixels}) <= 1
+                 WHEN forall({pixels}, v -> abs(v) <= 1F)
                  THEN 'stored'
                  ELSE 'range' END"""
     )
@@ -62,14 +54,15 @@ def tensor_status(
 
 def channels_first(pixels: str) -> Column:
     """Reorder a channel-last RGB tensor of any shape for a network."""
-    area = f"(array_size({pixels}) div 3)"
-    return F.expr(f"transform({pixels}, (v, i) -> {pixels}[int(i % {area} * 3 + i div {area})])")
+    planes = (f"transform(sequence({channel}, array_size({pixels}) - 1, 3), i -> {pixels}[i])" for channel in range(3))
+    return F.expr(f"concat({', '.join(planes)})")
 
 
 def channels_last(planes: str) -> Column:
     """Reorder a channel-first RGB tensor of any shape for display."""
-    area = f"(array_size({planes}) div 3)"
-    return F.expr(f"transform({planes}, (v, i) -> {planes}[int(i % 3 * {area} + i div 3)])")
+    area = f"int(array_size({planes}) div 3)"
+    channels = ", ".join(f"slice({planes}, {channel} * {area} + 1, {area})" for channel in range(3))
+    return F.expr(f"flatten(transform(arrays_zip({channels}), rgb -> array(rgb.`0`, rgb.`1`, rgb.`2`)))")
 
 
 def denormalize(values: str) -> Column:

@@ -20,11 +20,11 @@ class Architecture:
     """`widths` are the channels of the picture and of each encoder, which halves both sides.
 
     `time_widths` are the lengths of the timestep's encoding, of the hidden layer above it and of
-    the time vector. The defaults are the full-size network for 256x256 paintings.
+    the time vector.
     """
 
-    widths: tuple[int, ...] = (3, 64, 128, 256, 512, 1024)
-    time_widths: tuple[int, int, int] = (256, 512, 256)
+    widths: tuple[int, ...]
+    time_widths: tuple[int, int, int]
 
     def __post_init__(self) -> None:
         if len(self.widths) < 2 or self.widths[0] != 3:
@@ -32,6 +32,11 @@ class Architecture:
         if self.size > MAX_WEIGHTS:
             raise ValueError(f"{self.size} weights are too many to broadcast; at most {MAX_WEIGHTS}")
 
+    @classmethod
+    def scaled(cls, depth: int = 5, width: int = 64) -> Architecture:
+        """`depth` encoders whose channels double from `width`; by default the network for 256x256 paintings."""
+        return cls((3, *(width << level for level in range(depth))), (4 * width, 8 * width, 4 * width))
+
     @classmethod
     def of(cls, shapes: Mapping[str, Shape]) -> Architecture:
         """Recover depth and widths from saved weights. Fails unless they make a whole network."""
@@ -62,6 +67,10 @@ class Architecture:
         """A picture's side must be a multiple of this."""
         return 2**self.depth
 
+    def require_side(self, side: int) -> None:
+        if side <= 0 or side % self.side_multiple:
+            raise ValueError(f"The network takes sides that are multiples of {self.side_multiple}, not {side}")
+
     def feature_width(self, side: int) -> int:
         """How many values the bottleneck puts out for a picture of this side."""
         return self.widths[-1] * (side // self.side_multiple) ** 2

@@ -5,12 +5,16 @@ from __future__ import annotations
 import struct
 import zlib
 from functools import lru_cache
+from itertools import product
 
 import numpy as np
 
 # Output lines resampled by one matrix product. Each product reads only the input lines in reach.
 _BAND = 32
 
+# Multiples of one over this are exact in float64, and so are the sums of their products with levels.
+_EXACT_DENOMINATOR = 1 << 16
+
 _PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 
 
@@ -38,42 +42,51 @@ def quantize(values: np.ndarray, nearest: bool = False) -> np.ndarray:
 
 @lru_cache(maxsize=256)
 def _triangle_filter(source: int, target: int) -> tuple[list, np.ndarray]:
-    """Whole-number antialiasing weights as `(outputs, inputs, weights)` bands, and their row sums."""
+    """Antialiasing weights as `(outputs, inputs, weights)` bands, and what their sums must be divided by.
+
+    The weights are whole numbers, unless dividing them beforehand is exact; then the divisors are 1.
+    """
     centres_in = (2 * np.arange(source) + 1) * target
     centres_out = (2 * np.arange(target) + 1) * source
-    weights = np.maximum(0.0, 2 * max(source, target) - np.abs(centres_in - centres_out[:, None]))
+    weights = np.maximum(0, 2 * max(source, target) - np.abs(centres_in - centres_out[:, None]))
+    totals = weights.sum(axis=1, keepdims=True)
+    divisible = source <= target and not (weights * _EXACT_DENOMINATOR % totals).any()
+    weights, totals = (weights / totals, totals / totals) if divisible else (weights * 1.0, totals * 1.0)
     bands = []
     for start in range(0, target, _BAND):
         outputs = slice(start, start + _BAND)
         reach = np.flatnonzero(weights[outputs].any(axis=0))
         inputs = slice(reach[0], reach[-1] + 1)
         bands.append((outputs, inputs, weights[outputs, inputs].copy()))
-    return bands, weights.sum(axis=1)
-
-
-def _weigh_lines(lines: np.ndarray, target: int) -> tuple[np.ndarray, np.ndarray]:
-    """Weighted sums along the first axis, and the total weight of each."""
-    bands, totals = _triangle_filter(len(lines), target)
-    sums = np.empty((target, lines[0].size))
-    for outputs, inputs, weights in bands:
-        band = np.ascontiguousarray(lines[inputs], np.float64)
-        np.matmul(weights, band.reshape(len(band), -1), out=sums[outputs])
-    return sums.reshape(target, *lines.shape[1:]), totals
+    return bands, totals
 
 
 def resize(picture: np.ndarray, side: int) -> np.ndarray:
     """Resize 8-bit RGB to `side` by `side` with an antialiased bilinear filter.
 
-    Weights and sums are whole numbers that float64 holds exactly, and there is one division at the
-    end. So halves go to even reliably, and every machine gives the same bytes.
+    Float64 holds every weighted sum exactly, and there is at most one division, at the end. So halves
+    go to even reliably, and every machine gives the same bytes.
     """
-    if picture.shape[:2] == (side, side):
+    height, width, _ = picture.shape
+    if height == width == side:
         return np.ascontiguousarray(picture)
-    columns, column_totals = _weigh_lines(picture.transpose(1, 0, 2), side)
-    sums, row_totals = _weigh_lines(columns.transpose(1, 0, 2), side)
-    sums = sums.reshape(side, -1)
-    sums /= np.outer(row_totals, column_totals.repeat(3))
-    return np.rint(sums, out=sums).astype(np.uint8).reshape(side, side, 3)
+    row_bands, row_divisors = _triangle_filter(height, side)
+    column_bands, column_divisors = _triangle_filter(width, side)
+
+    # Channel by channel, so that every copy runs along whole rows.
+    across = np.empty((height, side, 3))
+    for channel, (outputs, inputs, weights) in product(range(3), column_bands):
+        across[:, outputs, channel] = picture[:, inputs, channel].astype(np.float64) @ weights.T
+    across = across.reshape(height, -1)
+
+    resized, column_divisors = np.empty((side, 3 * side), np.uint8), column_divisors.repeat(3)
+    divide = max(row_divisors.max(), column_divisors.max()) > 1
+    for outputs, inputs, weights in row_bands:
+        sums = weights @ across[inputs]
+        if divide:
+            sums /= row_divisors[outputs] * column_divisors
+        resized[outputs] = np.rint(sums, out=sums)
+    return resized.reshape(side, side, 3)
 
 
 def encode_png(rgb: bytes, width: int) -> bytes:

@@ -29,6 +29,7 @@ MARGIN = 256
 
 TILE = 256
 TILE_KEY = ["atlas_name", "tile_x", "tile_y"]
+_PLACE = [*TILE_KEY, "canvas_width", "canvas_height"]
 
 # Coordinates beyond this would not scale to 32-bit offsets.
 MAX_COORDINATE = 1_000_000
@@ -102,11 +103,11 @@ class _Tile:
 
 def _fold_tiles(rows: DataFrame, paste: Callable, emit: Callable, columns: str) -> DataFrame:
     """Within each partition, `paste` the rows of each tile one by one, and `emit` a row for the tile."""
-    schema = StructType.fromDDL(f"atlas_name string, tile_x int, tile_y int, {columns}")
+    schema = StructType([*rows.select(_PLACE).schema, *StructType.fromDDL(columns)])
     arrow_schema = to_arrow_schema(schema)
 
     def tiles(batches: Batches) -> Iterable[tuple]:
-        for key, group in groupby(records(batches), itemgetter(*TILE_KEY)):
+        for key, group in groupby(records(batches), itemgetter(*_PLACE)):
             tile = _Tile()
             for row in group:
                 paste(tile, row)
@@ -136,7 +137,7 @@ def composite(placed: DataFrame) -> DataFrame:
         clipped.withColumn("tile_x", F.expr(_tiles_along("offset_x", "width")))
         .withColumn("tile_y", F.expr(_tiles_along("offset_y", "height")))
         .selectExpr(
-            *TILE_KEY,
+            *_PLACE,
             *("sample_id", "side", "pixels", "width", "height"),
             f"offset_x - tile_x * {TILE} AS `left`",
             f"offset_y - tile_y * {TILE} AS top",
@@ -146,20 +147,21 @@ def composite(placed: DataFrame) -> DataFrame:
     return _fold_tiles(spread_by(layers, *TILE_KEY), _Tile.paste_layer, _Tile.as_finished, _Tile.FINISHED)
 
 
+def file_name_sql(suffix: str) -> str:
+    """An expression for a file name that no two atlases share, whatever characters their names hold."""
+    encoded = "url_encode(atlas_name)"
+    return f"concat('atlas-', IF(length({encoded}) <= 200, {encoded}, concat('=', sha2(atlas_name, 256))), {suffix})"
+
+
 def export_tiles(tiles: DataFrame, folder: Location) -> DataFrame:
     """Write each tile to `atlas-<name>-<tile_x>-<tile_y>.png`; return the rows with a digest for pixels.
 
     Tiles that no picture touches are black and have no file.
     """
-    encoded = "url_encode(atlas_name)"
-    name = f"IF(length({encoded}) <= 200, {encoded}, concat('=', sha2(atlas_name, 256)))"
-    named = tiles.selectExpr(
-        "*",
-        "sha2(pixels, 256) AS pixel_sha256",
-        f"concat('atlas-', {name}, '-', tile_x, '-', tile_y, '.png') AS file_name",
-        f"{TILE} AS side",
-    )
-    return write_pngs(named, folder, keep=[name for name in named.columns if name not in ("pixels", "side")])
+    file_name = file_name_sql("format_string('-%d-%d.png', tile_x, tile_y)")
+    named = tiles.selectExpr("*", "sha2(pixels, 256) AS pixel_sha256", f"{file_name} AS file_name")
+    keep = [name for name in named.columns if name != "pixels"]
+    return write_pngs(named.withColumn("side", F.lit(TILE)), folder, keep)
 
 
 def visible_pixels(tiles: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from impasto.kernels.embedding import memberships, relax, similarity_curve
 from impasto.operators.components import sketch
-from impasto.operators.neighbors import NEIGHBORHOOD, NeighborIndex
+from impasto.operators.neighbors import FINGERPRINT, NEIGHBORHOOD, NeighborIndex, with_fingerprint
 from impasto.runtime.partitions import salt
 from impasto.runtime.tasks import Derived, derive, from_matrix, map_cogroups, to_matrix, uniform_chunks, value_counts
 from impasto.runtime.workspace import checkpoint
@@ -68,7 +68,7 @@ def fuzzy_union(edges: DataFrame, neighborhood: int = NEIGHBORHOOD, carry: Seque
     return directed.groupBy(*ends).agg(*measures)
 
 
-class _Blocks:
+class Blocks:
     """The blocks of a layout, numbered from 0: each cell is cut by id into pieces of bounded size."""
 
     def __init__(self, index: NeighborIndex):
@@ -81,13 +81,13 @@ class _Blocks:
         return f"int({self._firsts}[{home}] + pmod(xxhash64({point}), {self._pieces}[{home}]))"
 
 
-def _block_links(index: NeighborIndex, blocks: _Blocks, neighborhood: int) -> DataFrame:
+def block_links(index: NeighborIndex, blocks: Blocks) -> DataFrame:
     """What each `block` must know: the edges that pull its points, and which `watcher` needs which point.
 
     An edge pulls both ends if they share a block or both list each other, and else only the end that
     lists it. So a point that a third of all others list adds one row per block, not one per edge.
     """
-    pairs = fuzzy_union(index.edges(GRAPH_RECALL), neighborhood, carry=["home", "neighbor_home"])
+    pairs = fuzzy_union(index.edges(GRAPH_RECALL), index.neighbors + 1, carry=["home", "neighbor_home"])
     edges = pairs.selectExpr("weight", "size(directions) = 1 AS one_way", "inline(directions)").selectExpr(
         "*", f"{blocks.of('sample_id', 'home')} AS near", f"{blocks.of('neighbor_id', 'neighbor_home')} AS far"
     )
@@ -100,7 +100,7 @@ def _block_links(index: NeighborIndex, blocks: _Blocks, neighborhood: int) -> Da
     return checkpoint(links.where("block IS NOT NULL").distinct())
 
 
-def _first_positions(index: NeighborIndex, blocks: _Blocks) -> DataFrame:
+def _first_positions(index: NeighborIndex, blocks: Blocks) -> DataFrame:
     """Start from the principal plane of the index's sample, with outliers kept from dominating it."""
     centre = np.median(index.sample, axis=0).astype(np.float64)
     centred = index.sample - centre
@@ -170,13 +170,13 @@ def embed(
     Equal vectors are laid out as one point and share its position. The `epochs` are split into
     `sweeps`, by default into more the more blocks have to agree.
     """
-    salted = checkpoint(salt(sketch(vectors.select("sample_id", "features"), width, SKETCH_WIDTH, seed), "sample_id"))
-    distinct = checkpoint(
-        salted.groupBy("features").agg(F.expr("min(sample_id) AS sample_id"), F.expr("collect_set(_salt) AS salts"))
-    )
+    narrow = sketch(vectors.select("sample_id", "features"), width, SKETCH_WIDTH, seed)
+    salted = checkpoint(salt(with_fingerprint(narrow), "sample_id"))
+    measures = "min(sample_id) AS sample_id", "first(features) AS features", "collect_set(_salt) AS salts"
+    distinct = checkpoint(salted.groupBy(FINGERPRINT).agg(*map(F.expr, measures)))
     index = NeighborIndex(distinct, neighborhood, seed)
-    blocks = _Blocks(index)
-    links, positions = _block_links(index, blocks, neighborhood), _first_positions(index, blocks)
+    blocks = Blocks(index)
+    links, positions = block_links(index, blocks), _first_positions(index, blocks)
 
     sweeps, curve = sweeps or max(4, blocks.count.bit_length()), similarity_curve(min_dist)
     rates = np.linspace(1, 0, epochs, endpoint=False) ** 2
@@ -188,5 +188,5 @@ def embed(
             positions = checkpoint(positions)
 
     placed = positions.where(f"role = {_MEMBER}").join(distinct, "sample_id")
-    placed = placed.selectExpr("features", "explode(salts) AS _salt", "double(x) AS x", "double(y) AS y")
-    return salted.join(placed, ["features", "_salt"]).select("sample_id", "x", "y")
+    placed = placed.selectExpr(*FINGERPRINT, "explode(salts) AS _salt", "double(x) AS x", "double(y) AS y")
+    return salted.join(placed, [*FINGERPRINT, "_salt"]).select("sample_id", "x", "y")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from impasto.kernels.denoiser import Denoiser
-from impasto.operators import atlas, frames, sampling
+from impasto.operators import atlas, frames, overviews, sampling
 from impasto.operators.embedding import embed
 from impasto.plans.frames import LAST_STEP, usable_frames
 from impasto.plans.neighbors import FEATURE_WIDTH, activation_vectors
@@ -45,13 +45,24 @@ FROM scaled WINDOW atlas AS (PARTITION BY atlas_name)
 """
 
 
+def _stored_tiles(spark: SparkSession, data_dir: Location) -> DataFrame:
+    return atlas.composite(atlas_layout(spark, data_dir).join(_latest_pictures(spark, data_dir), "sample_id"))
+
+
 def atlas_composite(spark: SparkSession, data_dir: Location, output: Location | None = None) -> DataFrame:
     """Paint every stored atlas from its samples' latest frames, write it as PNG tiles, and list the tiles."""
-    placed = atlas_layout(spark, data_dir).join(_latest_pictures(spark, data_dir), "sample_id")
-    tiles = atlas.export_tiles(atlas.composite(placed), output_folder(spark, output, "atlases"))
+    tiles = atlas.export_tiles(_stored_tiles(spark, data_dir), output_folder(spark, output, "atlases"))
     return tiles.select(*atlas.TILE_KEY, "pictures", "covered", "byte_sum", "pixel_sha256")
 
 
+def atlas_overview(
+    spark: SparkSession, data_dir: Location, output: Location | None = None, max_side: int = overviews.MAX_SIDE
+) -> DataFrame:
+    """Write every stored atlas as one PNG file, shrunk to fit a screen, and list the files."""
+    shrunk = overviews.shrink(_stored_tiles(spark, data_dir), max_side)
+    return overviews.export(shrunk, output_folder(spark, output, "overviews"))
+
+
 def atlas_from_activations(
     spark: SparkSession, data_dir: Location, output: Location | None = None, name: str = "activations", seed: int = 0
 ) -> DataFrame:
@@ -64,8 +75,8 @@ def atlas_from_activations(
     )
 
 
-def sample_atlas(requests: DataFrame, network: Denoiser, side: int, folder: Location, name: str, seed: int = 0) -> DataFrame:
-    """Sample the requests of one `side`, and write their pictures as an atlas of their activations.
+def sample_and_place(requests: DataFrame, network: Denoiser, side: int, name: str, seed: int = 0) -> DataFrame:
+    """Sample the requests of one `side`, and lay their pictures out by their activations, ready to paint.
 
     Picture and activations come from one run. Requests of other sides are reported and left out,
     since their activations have another length.
@@ -73,9 +84,7 @@ def sample_atlas(requests: DataFrame, network: Denoiser, side: int, folder: Loca
     accepted = sampling.accept_requests(requests, sampling.has_usable_side(network) & F.expr(f"side <=> {side}"))
     sampled = sampling.sample(accepted, network, [LAST_STEP], capture_at=sampling.ATLAS_TIMESTEP, seed=seed)
     samples = materialize(frames.quantize(sampled, "state"))
-    placed = _place(samples, network.architecture.feature_width(side), name, seed).join(samples, "sample_id")
-    atlas.export_tiles(atlas.composite(placed), folder)
-    return placed.select("sample_id", "features", "x", "y", *PLACEMENT)
+    return _place(samples, network.architecture.feature_width(side), name, seed).join(samples, "sample_id")
 
 
 def activation_atlas(
@@ -88,4 +97,6 @@ def activation_atlas(
 ) -> DataFrame:
     """Sample the stored requests of one side and arrange their pictures as an atlas."""
     requests, network = read_table(spark, data_dir, "sample_requests"), saved_network(spark, data_dir, np.float32)
-    return sample_atlas(requests, network, side, output_folder(spark, output, "atlas"), name, seed)
+    placed = sample_and_place(requests, network, side, name, seed)
+    atlas.export_tiles(atlas.composite(placed), output_folder(spark, output, "atlas"))
+    return placed.select("sample_id", "features", "x", "y", *PLACEMENT)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,22 +58,23 @@ def merge_splits(scan: DataFrame, factor: int) -> DataFrame:
     return scan.coalesce(wave * max(1, math.ceil(scan.rdd.getNumPartitions() / factor / wave)))
 
 
-def balance(frame: DataFrame, kind: str, work: str, task_work: float) -> DataFrame:
+def balance(frame: DataFrame, identity: str, kind: str, work: str, task_work: float) -> DataFrame:
     """Partition `frame` so that a task gets rows of one `kind` and at most about `task_work`.
 
     `work` is an expression for the cost of a row. Each kind gets tasks in proportion to its cost,
     so a common kind is split widely and a rare one is not scattered in tiny batches.
     """
     classed = frame.withColumn("_class", F.expr(f"pmod(xxhash64({kind}), {WORK_CLASSES})"))
-    totals = dict(classed.groupBy("_class").agg(F.expr(f"sum(double({work}))")).collect())
-    if not totals:
+    loads = classed.groupBy("_class").agg(F.expr("count(*) AS rows"), F.expr(f"sum(double({work})) AS work")).collect()
+    if not loads:
         return frame
-    share = min(task_work, sum(totals.values()) / max(1, cores(frame) - len(totals) + 1))
-    scatter = f"xxhash64({', '.join(f'`{name}`' for name in frame.columns)})"
-    tasks, branches = 0, []
-    for work_class, total in sorted(totals.items()):
-        count = max(1, round(total / share))
-        branches.append(f"WHEN {work_class} THEN {tasks} + pmod({scatter}, {count})")
-        tasks += count
+    tasks = {load: min(load.rows, max(1, math.ceil(load.work / task_work))) for load in sorted(loads)}
+    # The cores that the last wave of tasks would leave idle go to the kinds with the longest tasks.
+    for _ in range(-sum(tasks.values()) % cores(frame)):
+        tasks[max(tasks, key=lambda load: (tasks[load] < load.rows, load.work / tasks[load]))] += 1
+    branches = (
+        f"WHEN {load['_class']} THEN {first} + pmod(xxhash64({identity}), {count})"
+        for (load, count), first in zip(tasks.items(), accumulate(tasks.values(), initial=0))
+    )
     task = F.expr(f"int(CASE _class {' '.join(branches)} END)")
-    return classed.repartitionById(tasks, task).drop("_class")
+    return classed.repartitionById(sum(tasks.values()), task).drop("_class")

@@ -93,11 +93,13 @@ def write_files(
         return checkpoint(map_partitions(rows, write, StructType([rows.schema[name] for name in keep])))
 
 
-def write_pngs(pictures: DataFrame, folder: Location, keep: Sequence[str] | None = None) -> DataFrame:
-    """`write_files` for square pictures with a `side` and 8-bit RGB `pixels`. Keeps all columns by default."""
+def write_pngs(
+    pictures: DataFrame, folder: Location, keep: Sequence[str] | None = None, width: str = "side"
+) -> DataFrame:
+    """`write_files` for 8-bit RGB `pixels` whose rows are as long as the column `width` says."""
 
     def encode(batch: pa.RecordBatch) -> Iterable[bytes]:
-        return map(encode_png, (cell.as_buffer() for cell in batch["pixels"]), batch["side"].to_pylist())
+        return map(encode_png, (cell.as_buffer() for cell in batch["pixels"]), batch[width].to_pylist())
 
     return write_files(pictures, folder, encode, keep or pictures.columns)
 

@@ -15,7 +15,8 @@ SCALES = os.environ.get("TEST_SCALES", "sf0.01").split(",")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.master": "local[8]",
+        # A task gets a second attempt, as it would on a cluster.
+        "spark.master": "local[8,2]",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",

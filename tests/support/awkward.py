@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 from impasto.kernels.architecture import Architecture
 from tests.support.plain import encode_png
 
-SMALL_NETWORK = Architecture((3, 8, 16), (32, 64, 32))
+SMALL_NETWORK = Architecture.scaled(depth=2, width=8)
 
 INT_MAX, LONG_MAX = 2**31 - 1, 2**63 - 1
 

@@ -11,8 +11,9 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
@@ -20,6 +21,11 @@ def table(data_dir: Path, name: str) -> list[dict]:
     return pq.read_table(data_dir / f"{name}.parquet").to_pylist()
 
 
+def as_vectors(spark: SparkSession, points: np.ndarray) -> DataFrame:
+    features = pa.array(list(points.astype(np.float32)), pa.list_(pa.float32()))
+    return spark.createDataFrame(pa.table({"sample_id": np.arange(len(points)), "features": features}))
+
+
 def rows(frame: DataFrame, columns: str | None = None) -> list[dict]:
     """The rows of a result, after checking its column names and types if they are given."""
     if columns is not None:

@@ -1,12 +1,14 @@
 import hashlib
+import math
 
 import numpy as np
+import pytest
 
 from impasto.operators import atlas, sampling
 from impasto.plans import atlas as jobs
 from impasto.plans.scoring import saved_network
 from tests.support import plain
-from tests.support.results import assert_matches_sql, assert_same, query, rows, table
+from tests.support.results import assert_matches_sql, assert_same, keyed, query, rows, table
 
 PLACEMENT = "offset_x int, offset_y int, canvas_width int, canvas_height int"
 
@@ -72,6 +74,26 @@ def test_a_crowded_tile_is_painted_alike_by_any_number_of_tasks(spark):
         assert dict(atlas.visible_pixels(tiles).drop("atlas_name").collect()) == visible
 
 
+@pytest.mark.parametrize("max_side", [1024, 100])
+def test_atlas_overview(spark, data_dir, tmp_path, max_side):
+    columns = "atlas_name string, shrink int, width int, height int, file_name string, pixel_sha256 string"
+    listing = keyed(rows(jobs.atlas_overview(spark, data_dir, tmp_path, max_side), columns), "atlas_name")
+    layout, pictures = query(data_dir, jobs.ATLAS_LAYOUT_SQL), latest_pictures(data_dir)
+    assert listing.keys() == {row["atlas_name"] for row in layout if row["sample_id"] in pictures}
+    for name, row in listing.items():
+        points = [point for point in layout if point["atlas_name"] == name]
+        canvas = np.array([points[0]["canvas_height"], points[0]["canvas_width"]])
+        shrink = math.ceil(canvas.max() / max_side)
+        sums = np.zeros((*-(-canvas // shrink), 3), np.int64)
+        for (x, y), tile in plain.paint(points, pictures)[0].items():
+            ys, xs = tile["pixels"].any(axis=2).nonzero()
+            np.add.at(sums, ((256 * y + ys) // shrink, (256 * x + xs) // shrink), tile["pixels"][ys, xs])
+        expected = np.rint(sums / shrink**2).astype(np.uint8)
+        assert (row["shrink"], row["height"], row["width"]) == (shrink, *expected.shape[:2])
+        assert row["pixel_sha256"] == hashlib.sha256(expected.tobytes()).hexdigest()
+    assert np.array_equal(plain.decode_png((tmp_path / row["file_name"]).read_bytes()), expected)
+
+
 def test_atlas_from_activations(spark, data_dir, tmp_path):
     columns = f"sample_id bigint, x double, y double, {PLACEMENT}, step int, side int, visible_pixels bigint"
     layout = rows(jobs.atlas_from_activations(spark, data_dir, tmp_path, "stored").orderBy("sample_id"), columns)

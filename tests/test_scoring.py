@@ -136,10 +136,10 @@ def test_networks_of_other_depths_and_widths(architecture, side, examples):
 
 
 def test_the_full_size_network():
-    architecture = Architecture()
+    architecture = Architecture.scaled()
     assert (architecture.size, architecture.side_multiple, architecture.feature_width(256)) == (44_924_582, 32, 65_536)
     with pytest.raises(ValueError, match="too many"):
-        Architecture((3, 4096))
+        Architecture.scaled(depth=7)
 
 
 def test_fresh_weights_fill_their_fan_in_range():
