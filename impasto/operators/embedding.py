@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from impasto.kernels.embedding import memberships, relax, similarity_curve
 from impasto.operators.components import sketch
-from impasto.operators.neighbors import FINGERPRINT, NEIGHBORHOOD, NeighborIndex, with_fingerprint
+from impasto.operators.neighbors import FINGERPRINT, NEIGHBORHOOD, NeighborIndex, Pieces, with_fingerprint
 from impasto.runtime.partitions import salt
 from impasto.runtime.tasks import Derived, derive, from_matrix, map_cogroups, to_matrix, uniform_chunks, value_counts
 from impasto.runtime.workspace import checkpoint
@@ -57,7 +57,8 @@ def fuzzy_union(edges: DataFrame, neighborhood: int = NEIGHBORHOOD, carry: Seque
         for _, rows in uniform_chunks(batch, value_counts(batch["distances"])):
             yield rows, [from_matrix(memberships(to_matrix(rows["distances"]), neighborhood))]
 
-    weighted = derive(listed.selectExpr("*", "edges.distance AS distances"), compute, "weights array<double>", ["distances"])
+    listed = listed.selectExpr("*", "edges.distance AS distances")
+    weighted = derive(listed, compute, "weights array<double>", drops=["distances"])
     directed = weighted.selectExpr("sample_id", "inline(arrays_zip(edges, weights)) AS (edge, weight)").select(
         "sample_id", "edge.*", "weight"
     )
@@ -68,20 +69,7 @@ def fuzzy_union(edges: DataFrame, neighborhood: int = NEIGHBORHOOD, carry: Seque
     return directed.groupBy(*ends).agg(*measures)
 
 
-class Blocks:
-    """The blocks of a layout, numbered from 0: each cell is cut by id into pieces of bounded size."""
-
-    def __init__(self, index: NeighborIndex):
-        pieces = [-(-index.members.get(cell, 0) // BLOCK_POINTS) for cell in range(len(index.cells))]
-        self.count = sum(pieces)
-        self._pieces = f"array({', '.join(map(str, pieces))})"
-        self._firsts = f"array({', '.join(map(str, np.cumsum([0, *pieces])))})"
-
-    def of(self, point: str, home: str) -> str:
-        return f"int({self._firsts}[{home}] + pmod(xxhash64({point}), {self._pieces}[{home}]))"
-
-
-def block_links(index: NeighborIndex, blocks: Blocks) -> DataFrame:
+def block_links(index: NeighborIndex, blocks: Pieces) -> DataFrame:
     """What each `block` must know: the edges that pull its points, and which `watcher` needs which point.
 
     An edge pulls both ends if they share a block or both list each other, and else only the end that
@@ -89,7 +77,9 @@ def block_links(index: NeighborIndex, blocks: Blocks) -> DataFrame:
     """
     pairs = fuzzy_union(index.edges(GRAPH_RECALL), index.neighbors + 1, carry=["home", "neighbor_home"])
     edges = pairs.selectExpr("weight", "size(directions) = 1 AS one_way", "inline(directions)").selectExpr(
-        "*", f"{blocks.of('sample_id', 'home')} AS near", f"{blocks.of('neighbor_id', 'neighbor_home')} AS far"
+        "*",
+        f"{blocks.number('home', 'sample_id')} AS near",
+        f"{blocks.number('neighbor_home', 'neighbor_id')} AS far",
     )
     links = edges.selectExpr(
         """stack(3, near, sample_id, neighbor_id, float(weight), NULL,
@@ -100,7 +90,7 @@ def block_links(index: NeighborIndex, blocks: Blocks) -> DataFrame:
     return checkpoint(links.where("block IS NOT NULL").distinct())
 
 
-def _first_positions(index: NeighborIndex, blocks: Blocks) -> DataFrame:
+def _first_positions(index: NeighborIndex, blocks: Pieces) -> DataFrame:
     """Start from the principal plane of the index's sample, with outliers kept from dominating it."""
     centre = np.median(index.sample, axis=0).astype(np.float64)
     centred = index.sample - centre
@@ -115,7 +105,8 @@ def _first_positions(index: NeighborIndex, blocks: Blocks) -> DataFrame:
         yield batch, [pa.array(values) for values in plane.T.astype(np.float32)]
 
     placed = derive(index.located, compute, "x float, y float", drops=["features"])
-    return placed.selectExpr(f"{blocks.of('sample_id', 'home')} AS block", "sample_id", "x", "y", f"{_MEMBER}Y AS role")
+    block = blocks.number("home", "sample_id")
+    return placed.selectExpr(f"{block} AS block", "sample_id", "x", "y", f"{_MEMBER}Y AS role")
 
 
 def _sweep(
@@ -175,7 +166,7 @@ def embed(
     measures = "min(sample_id) AS sample_id", "first(features) AS features", "collect_set(_salt) AS salts"
     distinct = checkpoint(salted.groupBy(FINGERPRINT).agg(*map(F.expr, measures)))
     index = NeighborIndex(distinct, neighborhood, seed)
-    blocks = Blocks(index)
+    blocks = Pieces(index.members, BLOCK_POINTS)
     links, positions = block_links(index, blocks), _first_positions(index, blocks)
 
     sweeps, curve = sweeps or max(4, blocks.count.bit_length()), similarity_curve(min_dist)
@@ -183,7 +174,7 @@ def embed(
     # The first sweep has no epochs: it only sends out the starting positions.
     for number, its_rates in enumerate([rates[:0], *np.array_split(rates, sweeps)]):
         move = partial(_sweep, rates=its_rates, curve=curve, blocks=blocks.count, size=index.size, seeds=(seed, number))
-        positions = map_cogroups(positions, links, ["block"], move, _POSITIONS)
+        positions = map_cogroups(positions, links, "block", blocks.count, move, _POSITIONS)
         if number % SWEEPS_PER_CHECKPOINT == SWEEPS_PER_CHECKPOINT - 1 or number == sweeps:
             positions = checkpoint(positions)
 

@@ -52,6 +52,11 @@ def spread_by(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(max(cores(frame), shuffle_partitions(frame)), *keys)
 
 
+def deal_out(frame: DataFrame, group: str, groups: int) -> DataFrame:
+    """Deal groups that the int column `group` numbers from 0 to the tasks in turn, more evenly than a hash."""
+    return frame.repartitionById(max(1, min(groups, max(cores(frame), shuffle_partitions(frame)))), group)
+
+
 def merge_splits(scan: DataFrame, factor: int) -> DataFrame:
     """Give each task up to `factor` splits of a scan, in whole waves of tasks and with no shuffle."""
     wave = cores(scan)

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from impasto.runtime.partitions import spread_by
+from impasto.runtime.partitions import deal_out
 from impasto.runtime.tasks import Batches, map_partitions, records
 
 # Partial sums travel in blocks of this many values, so that no task has to add up whole arrays.
@@ -59,7 +59,8 @@ def sum_arrays(
 
     partial = map_partitions(frame, sum_partition, _SCHEMA)
     if tasks is None or tasks * sum(array.nbytes for array in totals) > DIRECT_BYTES:
-        partial = map_partitions(spread_by(partial, "block").sortWithinPartitions("block"), sum_blocks, _SCHEMA)
+        by_block = deal_out(partial, "block", len(targets)).sortWithinPartitions("block")
+        partial = map_partitions(by_block, sum_blocks, _SCHEMA)
     for number, sums in partial.collect():
         targets[number] += np.frombuffer(sums, types[number])
     return totals

@@ -16,7 +16,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from impasto.runtime.partitions import spread_by
+from impasto.runtime.partitions import deal_out
 
 Batches = Iterator[pa.RecordBatch]
 Derived = Iterable[tuple[pa.RecordBatch, Sequence[pa.Array]]]
@@ -68,18 +68,19 @@ def map_partitions(
 def map_cogroups(
     left: DataFrame,
     right: DataFrame,
-    keys: Sequence[str],
+    group: str,
+    groups: int,
     combine: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
 ) -> DataFrame:
-    """Call `combine` on the rows of both tables that share `keys`. The caller bounds the groups."""
+    """Call `combine` on the rows of both tables in each of `groups` numbered groups, which must be bounded."""
     ship_library(left.sparkSession)
 
     def run(left_rows, right_rows):
         _settle_worker()
         return combine(left_rows, right_rows)
 
-    left_groups, right_groups = (spread_by(side, *keys).groupBy(*keys) for side in (left, right))
+    left_groups, right_groups = (deal_out(side, group, groups).groupBy(group) for side in (left, right))
     return left_groups.cogroup(right_groups).applyInArrow(run, schema)
 
 

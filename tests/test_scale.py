@@ -110,7 +110,7 @@ def test_a_point_that_all_others_list_does_not_flood_its_block(spark):
     points[0] = 0
     index = neighbors.NeighborIndex(as_vectors(spark, points))
     assert index.edges().where("neighbor_id = 0").count() == 1199
-    blocks = embedding.Blocks(index)
+    blocks = neighbors.Pieces(index.members, embedding.BLOCK_POINTS)
     (home,) = index.located.where("sample_id = 0").select("home").first()
     assert embedding.block_links(index, blocks).where("head = 0").count() <= index.members[home] + 14 + blocks.count
 
