@@ -85,7 +85,8 @@ def _sweep(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         f"{options.side} AS side",
         "transform(frame, v -> 2 * v - 1) AS frame",
     )
-    return write_pngs(frames.quantize(noised, nearest=True), options.output, ["file_name"]).selectExpr("count(*) AS files")
+    written = write_pngs(frames.quantize(noised, nearest=True), options.output, ["file_name"])
+    return written.selectExpr("count(*) AS files")
 
 
 _ARGUMENTS = {

@@ -44,9 +44,9 @@ def lay_out(points: DataFrame) -> DataFrame:
     so one huge atlas is spread like many small ones.
     """
     usable = points.where(f"abs(x) <= {MAX_COORDINATE} AND abs(y) <= {MAX_COORDINATE}")
-    scaled = salt(usable, "sample_id").selectExpr("*", f"int(rint(x * {SCALE}D)) AS _x", f"int(rint(y * {SCALE}D)) AS _y")
-    measures = "min(_x) AS _left", "max(_x) AS _right", "min(_y) AS _top", "max(_y) AS _bottom", "collect_set(_salt) AS _salt"
-    bounds = scaled.groupBy("atlas_name").agg(*map(F.expr, measures)).withColumn("_salt", F.explode("_salt"))
+    scaled = salt(usable, "sample_id").selectExpr("*", *(f"int(rint({axis} * {SCALE}D)) AS _{axis}" for axis in "xy"))
+    extremes = map(F.expr, ["min(_x) AS _left", "max(_x) AS _right", "min(_y) AS _top", "max(_y) AS _bottom"])
+    bounds = scaled.groupBy("atlas_name").agg(*extremes, F.expr("explode(collect_set(_salt)) AS _salt"))
     return scaled.join(bounds, ["atlas_name", "_salt"]).selectExpr(
         *points.columns,
         "_x - _left AS offset_x",
@@ -59,6 +59,11 @@ def lay_out(points: DataFrame) -> DataFrame:
 class _Tile:
     """A tile being painted. Each pixel remembers the sample that it shows."""
 
+    # The columns that `as_layer` and `as_finished` fill.
+    LAYER = "pictures bigint, cells binary, colours binary, owners array<bigint>, runs array<bigint>"
+    FINISHED = """pictures bigint, covered bigint, byte_sum bigint, pixels binary,
+        shown array<bigint>, shown_pixels array<bigint>"""
+
     def __init__(self) -> None:
         self.pictures = 0
         self.covered = np.zeros(TILE * TILE, bool)
@@ -83,8 +88,6 @@ class _Tile:
         self._paint(cells, owners, np.frombuffer(row["colours"], "V3"))
         self.pictures += row["pictures"]
 
-    LAYER = "pictures bigint, cells binary, colours binary, owners array<bigint>, runs array<bigint>"
-
     def as_layer(self) -> tuple:
         """Only the covered pixels, with their owners as runs."""
         cells = np.flatnonzero(self.covered)
@@ -93,12 +96,11 @@ class _Tile:
         pixels = cells.astype(np.uint16).tobytes(), self.colours[cells].tobytes()
         return self.pictures, *pixels, owners[starts], np.diff(starts, append=len(cells))
 
-    FINISHED = "pictures bigint, covered bigint, byte_sum bigint, pixels binary, shown array<bigint>, shown_pixels array<bigint>"
-
     def as_finished(self) -> tuple:
         cells = np.flatnonzero(self.covered)
         byte_sum = self.colours[cells].view(np.uint8).sum(dtype=np.int64)
-        return self.pictures, len(cells), byte_sum, self.colours.tobytes(), *np.unique(self.owners[cells], return_counts=True)
+        shown, shown_pixels = np.unique(self.owners[cells], return_counts=True)
+        return self.pictures, len(cells), byte_sum, self.colours.tobytes(), shown, shown_pixels
 
 
 def _fold_tiles(rows: DataFrame, paste: Callable, emit: Callable, columns: str) -> DataFrame:

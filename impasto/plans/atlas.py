@@ -40,7 +40,8 @@ WITH scaled AS (
     FROM atlas_points WHERE isfinite(x) AND isfinite(y) AND abs(x) <= 1e6 AND abs(y) <= 1e6
 )
 SELECT atlas_name, sample_id, x - min(x) OVER atlas AS offset_x, y - min(y) OVER atlas AS offset_y,
-       max(x) OVER atlas - min(x) OVER atlas + 256 AS canvas_width, max(y) OVER atlas - min(y) OVER atlas + 256 AS canvas_height
+       max(x) OVER atlas - min(x) OVER atlas + 256 AS canvas_width,
+       max(y) OVER atlas - min(y) OVER atlas + 256 AS canvas_height
 FROM scaled WINDOW atlas AS (PARTITION BY atlas_name)
 """
 
@@ -69,7 +70,8 @@ def atlas_from_activations(
     """Build an atlas from stored activations and frames; give each sample's place and how much of it shows."""
     layout = _place(activation_vectors(spark, data_dir), FEATURE_WIDTH, name, seed)
     placed = checkpoint(layout.join(_latest_pictures(spark, data_dir), "sample_id", "left"))
-    tiles = atlas.export_tiles(atlas.composite(placed.where("pixels IS NOT NULL")), output_folder(spark, output, "atlas"))
+    painted = atlas.composite(placed.where("pixels IS NOT NULL"))
+    tiles = atlas.export_tiles(painted, output_folder(spark, output, "atlas"))
     return placed.join(atlas.visible_pixels(tiles), ["atlas_name", "sample_id"], "left").selectExpr(
         "sample_id", "x", "y", *PLACEMENT, "step", "side", "coalesce(visible_pixels, 0) AS visible_pixels"
     )

@@ -27,7 +27,8 @@ def batch_mse(spark: SparkSession, data_dir: Location) -> DataFrame:
 BATCH_MSE_SQL = f"""
 WITH errors AS (
     SELECT *, CASE WHEN {whole_tensor_sql("noise")} AND {whole_tensor_sql("noise_pred")}
-                   THEN list_transform(list_zip(noise_pred, noise), lambda pair: (pair[1]::DOUBLE - pair[2]) ** 2) END AS squares
+                   THEN list_transform(list_zip(noise_pred, noise), lambda pair: (pair[1]::DOUBLE - pair[2]) ** 2)
+              END AS squares
     FROM noised_examples
 )
 SELECT run_id, epoch, shard, batch, count(squares) AS examples, count(*) - count(squares) AS skipped,
@@ -55,7 +56,8 @@ def plateau_learning_rate(spark: SparkSession, data_dir: Location) -> DataFrame:
 
 PLATEAU_LEARNING_RATE_SQL = f"""
 WITH RECURSIVE epochs AS (
-    SELECT run_id, epoch, loss, row_number() OVER (PARTITION BY run_id ORDER BY epoch) AS place FROM ({EPOCH_SUMMARY_SQL})
+    SELECT run_id, epoch, loss, row_number() OVER (PARTITION BY run_id ORDER BY epoch) AS place
+    FROM ({EPOCH_SUMMARY_SQL})
 ),
 walk(run_id, place, best_loss, bad_epochs, lr) AS (
     SELECT DISTINCT run_id, 0::BIGINT, NULL::DOUBLE, 0, 1e-3 FROM epochs
@@ -64,7 +66,8 @@ walk(run_id, place, best_loss, bad_epochs, lr) AS (
            CASE WHEN improves THEN 0 ELSE (bad_epochs + 1) % 4 END,
            CASE WHEN improves OR bad_epochs < 3 THEN lr ELSE greatest(lr * 0.1, 1e-8) END
     FROM (
-        SELECT epochs.*, best_loss, bad_epochs, lr, coalesce(loss < best_loss * (1 - 1e-4), loss IS NOT NULL) AS improves
+        SELECT epochs.*, best_loss, bad_epochs, lr,
+               coalesce(loss < best_loss * (1 - 1e-4), loss IS NOT NULL) AS improves
         FROM walk JOIN epochs ON epochs.run_id = walk.run_id AND epochs.place = walk.place + 1
     )
 )

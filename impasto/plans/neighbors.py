@@ -29,10 +29,10 @@ WITH vectors AS (
     SELECT sample_id, features::DOUBLE[] AS features FROM activations
     WHERE len(features) = 64 AND len(list_filter(features, lambda v: isfinite(v))) = 64
 )
-SELECT point.sample_id, (row_number() OVER (PARTITION BY point.sample_id ORDER BY distance, other.sample_id))::INTEGER AS neighbor_rank,
-       other.sample_id AS neighbor_id, distance
+SELECT point.sample_id, (row_number() OVER nearest)::INTEGER AS neighbor_rank, other.sample_id AS neighbor_id, distance
 FROM vectors AS point JOIN vectors AS other ON point.sample_id != other.sample_id,
      LATERAL (SELECT list_distance(point.features, other.features) AS distance)
+WINDOW nearest AS (PARTITION BY point.sample_id ORDER BY distance, other.sample_id)
 QUALIFY neighbor_rank <= 14
 """
 

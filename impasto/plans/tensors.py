@@ -20,7 +20,8 @@ SECOND_LOAD_FROM = datetime(2025, 3, 1, tzinfo=UTC)
 
 TENSOR_STATUS_SQL = """
 SELECT *, CASE WHEN height IS NULL OR width IS NULL OR channels IS NULL OR pixels IS NULL THEN 'missing'
-               WHEN channels != 3 OR least(height, width) <= 0 OR len(pixels) != height::HUGEINT * width * 3 THEN 'shape'
+               WHEN channels != 3 OR least(height, width) <= 0 THEN 'shape'
+               WHEN len(pixels) != height::HUGEINT * width * 3 THEN 'shape'
                WHEN len(list_filter(pixels, lambda v: abs(v) <= 1)) < len(pixels) THEN 'range'
                ELSE 'stored' END AS status
 FROM train_tensors

@@ -95,7 +95,11 @@ def follow_epoch_losses(logs: DataFrame, output: Location) -> Follower:
 
 def follow_latest_frames(saved: DataFrame, output: Location) -> Follower:
     """Keep each sample's most advanced picture. The table decides by step, so the stream needs no state."""
-    return _upserting(frames.usable(saved), output, ["sample_id"], "step", lambda rows: frames.quantize(frames.latest(rows)))
+
+    def latest_pictures(rows: DataFrame) -> DataFrame:
+        return frames.quantize(frames.latest(rows))
+
+    return _upserting(frames.usable(saved), output, ["sample_id"], recency="step", prepare=latest_pictures)
 
 
 def serve_requests(requests: DataFrame, network: Denoiser, output: Location, seed: int = 0) -> Follower:
@@ -103,6 +107,8 @@ def serve_requests(requests: DataFrame, network: Denoiser, output: Location, see
     pictures = Folder.at(requests.sparkSession, output) / "pictures"
 
     def serve(rows: DataFrame) -> DataFrame:
-        return sampling.generate(sampling.accept_requests(rows, sampling.has_usable_side(network)), network, pictures, seed)
+        accepted = sampling.accept_requests(rows, sampling.has_usable_side(network))
+        return sampling.generate(accepted, network, pictures, seed)
 
-    return _upserting(requests.select("sample_id", "side").dropDuplicates(["sample_id"]), output, ["sample_id"], prepare=serve)
+    unseen = requests.select("sample_id", "side").dropDuplicates(["sample_id"])
+    return _upserting(unseen, output, ["sample_id"], prepare=serve)

@@ -59,10 +59,14 @@ def stream_latest_frames(spark: SparkSession, data_dir: Location, output: Locati
     return latest.selectExpr("sample_id", "step", "side", "saved_at", f"step >= {LAST_STEP} AS finished", "pixels")
 
 
-LATEST_FRAMES_SQL = f"SELECT sample_id, step, side, saved_at, step >= 999 AS finished, pixels FROM ({LATEST_PIXELS_SQL})"
+LATEST_FRAMES_SQL = f"""
+SELECT sample_id, step, side, saved_at, step >= 999 AS finished, pixels FROM ({LATEST_PIXELS_SQL})
+"""
 
 
-def stream_generate_images(spark: SparkSession, data_dir: Location, output: Location | None = None, seed: int = 0) -> DataFrame:
+def stream_generate_images(
+    spark: SparkSession, data_dir: Location, output: Location | None = None, seed: int = 0
+) -> DataFrame:
     """Serve the sampling requests as a stream. The pictures are those that `generate_images` makes."""
     requests, network = stream_table(spark, data_dir, "sample_requests"), saved_network(spark, data_dir, np.float32)
     return followers.serve_requests(requests, network, output_folder(spark, output, "served"), seed).catch_up()

@@ -85,10 +85,11 @@ def _csv_files() -> list[tuple]:
         "12,A 1",
         "13",
     ]
+    mixed = f"14,Mixed One\n15,Mixed Two,,,,,,1,2\r\n\n16,No End,,,,{'long ' * 3000},,1,3"
     return [
         ("unix.csv", "\n".join([CSV_HEADER, *unix, ""])),
         ("windows.csv", "\r\n".join([CSV_HEADER, *windows, "", ""])),
-        ("mixed [1].csv", f"{CSV_HEADER}\r\n14,Mixed One\n15,Mixed Two,,,,,,1,2\r\n\n16,No End,,,,{'long ' * 3000},,1,3"),
+        ("mixed [1].csv", f"{CSV_HEADER}\r\n{mixed}"),
         ("header only.csv", CSV_HEADER),
         ("_hidden.csv.gz", f"{CSV_HEADER}\n17,Oddly Filed\n"),
     ]
@@ -225,9 +226,10 @@ def _sample_frames(random: np.random.Generator) -> list[tuple]:
     def frame(side: int = 4) -> tuple:
         return side, random.normal(size=3 * side * side).tolist()
 
+    extremes = [-1, 0, 1, -0.0, 3e38, -3e38, 1e-30, -1e-30, 0.2, -0.6, 1.0000001, 0.99999994]
     frames = [
         *((1, step, *frame()) for step in (0, 10, 11, 998, 999)),
-        *((2, step, 2, [-1, 0, 1, -0.0, 3e38, -3e38, 1e-30, -1e-30, 0.2, -0.6, 1.0000001, 0.99999994]) for step in (20, 30)),
+        *((2, step, 2, extremes) for step in (20, 30)),
         (3, 998, *frame(8)),
         *((3, 999 + number, 4, bad) for number, bad in enumerate(_damaged([0.5] * 48))),
         *((4, step, side, [0.5] * 48) for step, side in enumerate((None, 0, -4, INT_MAX))),

@@ -73,10 +73,14 @@ def assert_same(
         assert got.keys() == wanted.keys()
         for name in wanted:
             where = {column: got[column] for column in key}
-            assert _close(got[name], wanted[name], relative, absolute), f"{name} of {where}: {got[name]!r:.300} != {wanted[name]!r:.300}"
+            assert _close(
+                got[name], wanted[name], relative, absolute
+            ), f"{name} of {where}: {got[name]!r:.300} != {wanted[name]!r:.300}"
 
 
-def assert_matches_sql(frame: DataFrame, columns: str, data_dir: Path, sql: str, key: Sequence[str], **tolerance) -> None:
+def assert_matches_sql(
+    frame: DataFrame, columns: str, data_dir: Path, sql: str, key: Sequence[str], **tolerance
+) -> None:
     expected = query(data_dir, sql)
     assert expected, "the comparison would be empty"
     assert_same(rows(frame, columns), expected, key, **tolerance)

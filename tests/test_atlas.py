@@ -35,7 +35,9 @@ def trustworthiness(layout: list[dict], points) -> float:
 
 def test_atlas_layout(spark, data_dir):
     columns = f"atlas_name string, sample_id bigint, {PLACEMENT}"
-    assert_matches_sql(jobs.atlas_layout(spark, data_dir), columns, data_dir, jobs.ATLAS_LAYOUT_SQL, ["atlas_name", "sample_id"])
+    assert_matches_sql(
+        jobs.atlas_layout(spark, data_dir), columns, data_dir, jobs.ATLAS_LAYOUT_SQL, ["atlas_name", "sample_id"]
+    )
 
 
 def test_atlas_composite(spark, data_dir, tmp_path):
@@ -52,7 +54,8 @@ def test_atlas_composite(spark, data_dir, tmp_path):
             }
             for (x, y), tile in tiles.items()
         ]
-    columns = "atlas_name string, tile_x int, tile_y int, pictures bigint, covered bigint, byte_sum bigint, pixel_sha256 string"
+    columns = """atlas_name string, tile_x int, tile_y int, pictures bigint, covered bigint,
+        byte_sum bigint, pixel_sha256 string"""
     assert_same(rows(jobs.atlas_composite(spark, data_dir, tmp_path / "tiles"), columns), expected, atlas.TILE_KEY)
     assert len(list((tmp_path / "tiles").glob("*.png"))) == len(expected)
     assert [path.name for path in tmp_path.iterdir()] == ["tiles"]
@@ -106,7 +109,9 @@ def test_atlas_from_activations(spark, data_dir, tmp_path):
     tiles, visible = plain.paint(layout, latest_pictures(data_dir))
     for row in layout:
         frame = latest.get(row["sample_id"], {})
-        assert (row["step"], row["side"], row["visible_pixels"]) == (frame.get("step"), frame.get("side"), visible[row["sample_id"]])
+        assert (row["step"], row["side"], row["visible_pixels"]) == (
+            frame.get("step"), frame.get("side"), visible[row["sample_id"]]
+        )
     assert_written(tmp_path, "stored", tiles)
 
 
@@ -119,7 +124,9 @@ def test_activation_atlas(spark, data_dir, tmp_path, caplog):
     assert_placed(layout)
     assert len(layout) < 50 or trustworthiness(layout, [row["features"] for row in layout]) >= 0.65
 
-    again = sampling.sample(result.selectExpr("sample_id", "8 AS side"), saved_network(spark, data_dir, np.float32), [993, 999])
+    again = sampling.sample(
+        result.selectExpr("sample_id", "8 AS side"), saved_network(spark, data_dir, np.float32), [993, 999]
+    )
     states = {(row["sample_id"], row["step"]): row["state"] for row in rows(again)}
     network = plain.Network.saved(table(data_dir, "model_state"))
     features = network.run([states[row["sample_id"], 993] for row in layout], [5])[1]

@@ -10,7 +10,9 @@ from tests.support.results import assert_matches_sql, keyed, rows, snapshot, tab
 
 def test_file_catalog(spark, data_dir):
     columns = "file_name string, size_bytes bigint, extension string"
-    assert_matches_sql(catalog.file_catalog(spark, data_dir), columns, data_dir, catalog.FILE_CATALOG_SQL, ["file_name"])
+    assert_matches_sql(
+        catalog.file_catalog(spark, data_dir), columns, data_dir, catalog.FILE_CATALOG_SQL, ["file_name"]
+    )
 
 
 def test_label_extract(spark, data_dir):
@@ -32,7 +34,9 @@ def test_label_filter(spark, data_dir):
 
 def test_label_distinct(spark, data_dir):
     columns = "label string, files bigint, first_file string, seen_order bigint, total_files bigint"
-    assert_matches_sql(catalog.label_distinct(spark, data_dir), columns, data_dir, catalog.LABEL_DISTINCT_SQL, ["label"])
+    assert_matches_sql(
+        catalog.label_distinct(spark, data_dir), columns, data_dir, catalog.LABEL_DISTINCT_SQL, ["label"]
+    )
 
 
 def test_clean_image_folder(spark, data_dir, tmp_path):
@@ -41,7 +45,9 @@ def test_clean_image_folder(spark, data_dir, tmp_path):
     assert_matches_sql(kept, columns, data_dir, catalog.CLEAN_IMAGE_FOLDER_SQL, ["file_name"])
 
     both_lists = [row["file_name"] for row in rows(Versions(spark, tmp_path).read())]
-    assert sorted(both_lists) == sorted(file["file_name"] for file in table(data_dir, "image_files") if plain.is_listed(file))
+    assert sorted(both_lists) == sorted(
+        file["file_name"] for file in table(data_dir, "image_files") if plain.is_listed(file)
+    )
     assert labels.duplicate_spellings(kept, [catalog.DUPLICATED_ARTIST]) == []
 
 
@@ -71,5 +77,7 @@ def test_alias_dedup(spark, data_dir, tmp_path):
 
     dropped = {row["label"] for row in rows(report) if row["dropped"]}
     images = table(data_dir, "decoded_images")
-    kept = [row for row in images if plain.label(plain.uri_file_name((row["image"] or {}).get("origin"))) not in dropped]
+    kept = [
+        row for row in images if plain.label(plain.uri_file_name((row["image"] or {}).get("origin"))) not in dropped
+    ]
     assert keyed(rows(Versions(spark, tmp_path).read()), "image_id") == keyed(kept, "image_id")

@@ -73,7 +73,9 @@ def test_fewer_vectors_than_a_neighbourhood(spark, size):
     points, ids = clusters(size, 3), list(range(size))
     graph = neighbors.nearest_neighbors(as_vectors(spark, points))
     assert_same(rows(graph), plain.neighbor_graph(ids, points), GRAPH_KEY)
-    assert_same(rows(embedding.fuzzy_union(graph)), plain.fuzzy_graph(ids, points), ["sample_a", "sample_b"], absolute=1e-4)
+    assert_same(
+        rows(embedding.fuzzy_union(graph)), plain.fuzzy_graph(ids, points), ["sample_a", "sample_b"], absolute=1e-4
+    )
     coordinates(embedding.embed(as_vectors(spark, points), 3, epochs=10, sweeps=1), ids)
 
 
@@ -119,7 +121,9 @@ def test_a_layout_repeats_and_puts_equal_vectors_in_one_place(spark, awkward_dir
 def test_wide_vectors_in_many_small_blocks_keep_their_clusters(spark, monkeypatch):
     monkeypatch.setattr(embedding, "BLOCK_POINTS", 30)
     points = clusters(400, 700, centres=12)
-    assert plain.trustworthiness(points, coordinates(embedding.embed(as_vectors(spark, points), 700), range(400))) >= 0.95
+    assert plain.trustworthiness(
+        points, coordinates(embedding.embed(as_vectors(spark, points), 700), range(400))
+    ) >= 0.95
 
 
 def test_the_similarity_curve_has_its_published_parameters():
@@ -128,7 +132,9 @@ def test_the_similarity_curve_has_its_published_parameters():
 
 def test_pca_2d(spark, data_dir):
     ids, points = plain.vectors(table(data_dir, "activations"))
-    assert np.allclose(coordinates(jobs.pca_2d(spark, data_dir), ids), principal_components(points), rtol=1e-7, atol=1e-7)
+    assert np.allclose(
+        coordinates(jobs.pca_2d(spark, data_dir), ids), principal_components(points), rtol=1e-7, atol=1e-7
+    )
 
 
 def test_principal_components_of_wide_vectors(spark):

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from impasto.kernels import pixels
 from impasto.operators import pictures
 from impasto.plans import pictures as jobs
+from impasto.sources.files import scan_pictures
 from tests.support import plain
 from tests.support.results import assert_matches_sql, assert_same, keyed, rows, table
 
@@ -33,6 +34,14 @@ def test_image_scan(spark, data_dir):
             assert row["data"] == png[:, :, {1: [0], 3: [2, 1, 0], 4: [2, 1, 0, 3]}[shape[2]]].tobytes()
 
 
+def test_jpeg_colours_come_out_blue_first_and_gray_unchanged(spark, tmp_path):
+    (tmp_path / "orange.png").write_bytes(plain.flat_jpeg([124, 86, 182], height=2, width=5))
+    (tmp_path / "gray.jpg").write_bytes(plain.flat_jpeg([70], height=3, width=1))
+    scanned = keyed(rows(scan_pictures(spark, tmp_path)), "file_name")
+    assert list(scanned["orange.png"]["data"]) == pytest.approx([50, 100, 200] * 10, abs=1)
+    assert list(scanned["gray.jpg"]["data"]) == [70] * 3
+
+
 def test_image_flatten(spark, data_dir):
     columns = """image_id bigint, origin string, file_name string, height int, width int, nchannels int, mode int,
         data_bytes bigint, is_valid boolean"""
@@ -48,7 +57,9 @@ def test_images_to_rgb(spark, data_dir):
 
 def test_normalize_images(spark, data_dir):
     columns = "image_id bigint, height int, width int, pixels array<float>"
-    assert_matches_sql(jobs.normalize_images(spark, data_dir), columns, data_dir, jobs.NORMALIZE_IMAGES_SQL, ["image_id"])
+    assert_matches_sql(
+        jobs.normalize_images(spark, data_dir), columns, data_dir, jobs.NORMALIZE_IMAGES_SQL, ["image_id"]
+    )
 
 
 def test_resize_images(spark, data_dir):
@@ -57,7 +68,9 @@ def test_resize_images(spark, data_dir):
         if picture is not None:
             resized = plain.resize(picture)
             sums = dict(zip(["sum_r", "sum_g", "sum_b"], resized.sum(axis=(0, 1))))
-            expected.append({"image_id": image_id, **sums, "pixel_sha256": hashlib.sha256(resized.tobytes()).hexdigest()})
+            expected.append(
+                {"image_id": image_id, **sums, "pixel_sha256": hashlib.sha256(resized.tobytes()).hexdigest()}
+            )
     columns = "image_id bigint, sum_r bigint, sum_g bigint, sum_b bigint, pixel_sha256 string"
     assert_same(rows(jobs.resize_images(spark, data_dir), columns), expected, ["image_id"])
 
@@ -71,7 +84,8 @@ def test_preprocess_images(spark, data_dir):
             summary = [*tensor.mean(axis=(0, 1)), np.concatenate([tensor[i, 255 - i] for i in range(256)])]
         names = "mean_r", "mean_g", "mean_b", "antidiagonal"
         expected.append({"image_id": image_id, "is_valid": picture is not None, **dict(zip(names, summary))})
-    columns = "image_id bigint, is_valid boolean, mean_r double, mean_g double, mean_b double, antidiagonal array<float>"
+    columns = """image_id bigint, is_valid boolean, mean_r double, mean_g double, mean_b double,
+        antidiagonal array<float>"""
     assert_same(rows(jobs.preprocess_images(spark, data_dir), columns), expected, ["image_id"], absolute=1e-6)
 
 

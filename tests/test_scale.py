@@ -72,7 +72,9 @@ def test_only_a_scan_of_few_splits_is_spread(spark):
 
 def test_balancing_splits_a_common_kind_and_keeps_a_rare_one_together(spark):
     source = spark.range(4000).selectExpr("id", "IF(id < 20, 'rare', 'common') AS kind")
-    placed = partitions.balance(source, "id", "kind", work="1", task_work=200).selectExpr("spark_partition_id()", "kind")
+    placed = partitions.balance(
+        source, "id", "kind", work="1", task_work=200
+    ).selectExpr("spark_partition_id()", "kind")
     sizes = Counter(placed.collect())
     assert len({task for task, _ in sizes}) == len(sizes)
     assert [size for (_, kind), size in sizes.items() if kind == "rare"] == [20]

@@ -34,7 +34,9 @@ STATED_IN_SQL = {
         ["sample_id"],
     ),
 }
-each_stream = pytest.mark.parametrize(("job", "source", "columns", "sql", "key"), STATED_IN_SQL.values(), ids=STATED_IN_SQL)
+each_stream = pytest.mark.parametrize(
+    ("job", "source", "columns", "sql", "key"), STATED_IN_SQL.values(), ids=STATED_IN_SQL
+)
 
 
 def deliveries(data_dir, name: str, target, parts: int = 3):
@@ -55,7 +57,9 @@ def test_a_stream_gives_its_batch_result(spark, data_dir, job, source, columns,
 
 
 @each_stream
-def test_a_stream_survives_disorder_stops_and_a_crash(spark, awkward_dir, tmp_path, monkeypatch, job, source, columns, sql, key):
+def test_a_stream_survives_disorder_stops_and_a_crash(
+    spark, awkward_dir, tmp_path, monkeypatch, job, source, columns, sql, key
+):
     upsert = KeyedTable.upsert
 
     def upsert_and_crash(self, added):
@@ -108,4 +112,6 @@ def test_stream_generate_images(spark, generated_dir, tmp_path):
     assert_same(rows(served.drop("pixels")), rows(batch.drop("pixels")), ["sample_id"], absolute=1e-4)
     assert written.keys() == {row["file_name"] for row in rows(served)}
     for row in rows(served):
-        assert plain.decode_png((tmp_path / "out" / "pictures" / row["file_name"]).read_bytes()).tobytes() == row["pixels"]
+        assert plain.decode_png(
+            (tmp_path / "out" / "pictures" / row["file_name"]).read_bytes()
+        ).tobytes() == row["pixels"]
