@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from impasto.kernels.embedding import memberships, relax, similarity_curve
 from impasto.operators.components import sketch
-from impasto.operators.neighbors import FINGERPRINT, NEIGHBORHOOD, NeighborIndex, Pieces, with_fingerprint
+from impasto.operators.neighbors import FINGERPRINT, MIN_CELLS, NEIGHBORHOOD, NeighborIndex, Pieces, with_fingerprint
 from impasto.runtime.partitions import salt
 from impasto.runtime.tasks import Derived, derive, from_matrix, map_cogroups, to_matrix, uniform_chunks, value_counts
 from impasto.runtime.workspace import checkpoint
@@ -75,7 +75,9 @@ def block_links(index: NeighborIndex, blocks: Pieces) -> DataFrame:
     An edge pulls both ends if they share a block or both list each other, and else only the end that
     lists it. So a point that a third of all others list adds one row per block, not one per edge.
     """
-    pairs = fuzzy_union(index.edges(GRAPH_RECALL), index.neighbors + 1, carry=["home", "neighbor_home"])
+    # Among few cells, finding out how far to search would cost more than searching exactly.
+    recall = GRAPH_RECALL if len(index.cells) > 2 * MIN_CELLS else 1
+    pairs = fuzzy_union(index.edges(recall), index.neighbors + 1, carry=["home", "neighbor_home"])
     edges = pairs.selectExpr("weight", "size(directions) = 1 AS one_way", "inline(directions)").selectExpr(
         "*",
         f"{blocks.number('home', 'sample_id')} AS near",
@@ -164,8 +166,7 @@ def embed(
     narrow = sketch(vectors.select("sample_id", "features"), width, SKETCH_WIDTH, seed)
     salted = checkpoint(salt(with_fingerprint(narrow), "sample_id"))
     measures = "min(sample_id) AS sample_id", "first(features) AS features", "collect_set(_salt) AS salts"
-    distinct = checkpoint(salted.groupBy(FINGERPRINT).agg(*map(F.expr, measures)))
-    index = NeighborIndex(distinct, neighborhood, seed)
+    index = NeighborIndex(salted.groupBy(FINGERPRINT).agg(*map(F.expr, measures)), neighborhood, seed)
     blocks = Pieces(index.members, BLOCK_POINTS)
     links, positions = block_links(index, blocks), _first_positions(index, blocks)
 
@@ -178,6 +179,6 @@ def embed(
         if number % SWEEPS_PER_CHECKPOINT == SWEEPS_PER_CHECKPOINT - 1 or number == sweeps:
             positions = checkpoint(positions)
 
-    placed = positions.where(f"role = {_MEMBER}").join(distinct, "sample_id")
+    placed = positions.where(f"role = {_MEMBER}").join(index.vectors, "sample_id")
     placed = placed.selectExpr(*FINGERPRINT, "explode(salts) AS _salt", "double(x) AS x", "double(y) AS y")
     return salted.join(placed, [*FINGERPRINT, "_salt"]).select("sample_id", "x", "y")

@@ -19,11 +19,14 @@ def shared_folder(spark: SparkSession) -> Folder:
     may not, because its executors could not read each other's disks.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not configured and not context.master.startswith("local"):
+    configured, in_use = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir()
+    if configured:
+        if not (in_use or "").startswith(Folder.at(spark, configured).uri.rstrip("/") + "/"):
+            context.setCheckpointDir(configured)
+    elif in_use is None:
+        if not context.master.startswith("local"):
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="impasto-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="impasto-"))
     return Folder(context.getCheckpointDir())
 
 

@@ -20,7 +20,8 @@ class KeyedTable:
 
     So an upsert costs what its own rows cost, is atomic, and can be repeated or arrive out of order
     without changing the outcome. After `compact_after` upserts the current rows are written out
-    whole, and reading starts from there. Keys must not be null; a null recency is the oldest.
+    whole, and reading starts from there. Keys must not be null, a null recency is the oldest, and
+    rows of equal key and recency are taken for copies.
     """
 
     def __init__(

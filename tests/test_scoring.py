@@ -125,6 +125,7 @@ def test_without_usable_examples_nothing_is_updated(spark, tmp_path):
         (Architecture((3, 2), (5, 3, 4)), 2, 1),
         (Architecture((3, 4, 5, 6), (7, 9, 6)), 16, 3),
         (Architecture((3, 40, 70), (4, 4, 4)), 12, 2),
+        (Architecture((3, 130), (4, 4, 4)), 6, 2),
     ],
 )
 def test_networks_of_other_depths_and_widths(architecture, side, examples):
