@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from itertools import groupby
-from operator import itemgetter
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from impasto.runtime.partitions import deal_out
-from impasto.runtime.tasks import Batches, map_partitions, records
+from impasto.runtime.tasks import Batches, map_partitions
 
 # Partial sums travel in blocks of this many values, so that no task has to add up whole arrays.
-BLOCK_VALUES = 1 << 18
+BLOCK_VALUES = 1 << 16
 
 # Up to this many bytes of partial sums are fetched directly. More are first added up by a shuffle.
 DIRECT_BYTES = 64 << 20
@@ -54,13 +53,15 @@ def sum_arrays(
             yield _row(number, block)
 
     def sum_blocks(batches: Batches) -> Batches:
-        for number, parts in groupby(records(batches), itemgetter("block")):
-            yield _row(number, sum(np.frombuffer(part["sums"], types[number]) for part in parts))
+        sums = {}
+        for batch in batches:
+            for number, part in zip(batch["block"].to_pylist(), batch["sums"]):
+                sums[number] = sums.get(number, 0) + np.frombuffer(part.as_buffer(), types[number])
+        yield from starmap(_row, sums.items())
 
     partial = map_partitions(frame, sum_partition, _SCHEMA)
     if tasks is None or tasks * sum(array.nbytes for array in totals) > DIRECT_BYTES:
-        by_block = deal_out(partial, "block", len(targets)).sortWithinPartitions("block")
-        partial = map_partitions(by_block, sum_blocks, _SCHEMA)
+        partial = map_partitions(deal_out(partial, "block", len(targets)), sum_blocks, _SCHEMA)
     for number, sums in partial.collect():
         targets[number] += np.frombuffer(sums, types[number])
     return totals

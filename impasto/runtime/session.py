@@ -10,12 +10,18 @@ from pyspark.sql import SparkSession
 # A file stream looks up the files of each micro-batch again, by default with one task per file.
 FEW_LISTING_TASKS = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "64"}
 
+# Every task buffers an Arrow batch several times over, and rows of tensors fill the default 64 MB.
+SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
+# A write into a few partition folders keeps a file open in each, instead of sorting its tensors first.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "5"}
+
 SETTINGS = {
     **FEW_LISTING_TASKS,
+    **SMALL_ARROW_BATCHES,
+    **UNSORTED_WRITES,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # A row can be close to a megabyte, so batches are limited by bytes well before the row limit.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Training runs one short Python job per update, and these two shorten each of them.
     "spark.python.unix.domain.socket.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from impasto.runtime.folders import Folder, Location
+from impasto.runtime.session import UNSORTED_WRITES, defaults
 
 MARKER = "_SUCCESS"
 
@@ -52,7 +53,8 @@ class Versions:
         """Write `frame` as the next version, in Parquet."""
         version = self.upcoming(tag)
         options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", **(options or {})}
-        frame.write.options(**options).parquet(version.uri, partitionBy=list(partition_by) or None)
+        with defaults(frame.sparkSession, UNSORTED_WRITES if partition_by else {}):
+            frame.write.options(**options).parquet(version.uri, partitionBy=list(partition_by) or None)
         return version
 
     def require_latest(self) -> Folder:

@@ -6,10 +6,10 @@ by setting `spark.sql.streaming.stateStore.providerClass` to the RocksDB provide
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -19,6 +19,7 @@ from impasto.operators import frames, labels, losses, sampling
 from impasto.operators.pictures import TENSOR_SIDE
 from impasto.runtime.folders import Folder, Location
 from impasto.runtime.partitions import cores, shuffle_partitions
+from impasto.runtime.session import FEW_LISTING_TASKS, UNSORTED_WRITES, defaults
 from impasto.runtime.tasks import ship_library
 from impasto.sources.keyed import KeyedTable
 from impasto.sources.tensor_tables import INGESTED_SCHEMA, PACKED_OPTIONS, ingest_rows
@@ -28,21 +29,28 @@ _MICRO_BATCH = "micro_batch"
 
 @dataclass(frozen=True)
 class Follower:
-    """A stream and the table it feeds. Its progress lies in `output` beside that table, so a follower
-    made anew on the same folder resumes with no row lost or repeated."""
+    """A stream and the table it feeds.
 
+    Its progress lies in `output` beside that table, so a follower made anew on the same folder resumes
+    with no row lost or repeated.
+    """
+
+    spark: SparkSession
     writer: DataStreamWriter
     output: Folder
     read: Callable[[], DataFrame]
+    sink_settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new input `every` so often, such as '1 minute'; without that, stop once caught up."""
         writer = self.writer.option("checkpointLocation", (self.output / "progress").uri)
-        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+        with defaults(self.spark, self.sink_settings):
+            return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived so far, and return the table."""
-        self.start().awaitTermination()
+        with defaults(self.spark, FEW_LISTING_TASKS | UNSORTED_WRITES):
+            self.start().awaitTermination()
         return self.read()
 
 
@@ -63,7 +71,7 @@ def _upserting(
         table.upsert(prepare(rows).selectExpr("*", f"{number}L AS {_MICRO_BATCH}"))
 
     writer = stream.writeStream.outputMode("update").foreachBatch(upsert)
-    return Follower(writer, output, lambda: table.read().drop(_MICRO_BATCH))
+    return Follower(spark, writer, output, lambda: table.read().drop(_MICRO_BATCH))
 
 
 def follow_pictures(pictures: DataFrame, output: Location, side: int = TENSOR_SIDE) -> Follower:
@@ -76,7 +84,9 @@ def follow_pictures(pictures: DataFrame, output: Location, side: int = TENSOR_SI
     table = output / "table"
     rows = ingest_rows(pictures.coalesce(max(cores(pictures), shuffle_partitions(pictures))), side)
     writer = rows.writeStream.format("parquet").partitionBy("status").options(path=table.uri, **PACKED_OPTIONS)
-    return Follower(writer, output, lambda: spark.read.schema(INGESTED_SCHEMA).parquet(table.uri))
+    # The file sink takes Parquet's own options from the session, not from the writer.
+    settings = {key: value for key, value in PACKED_OPTIONS.items() if key.startswith("parquet.")}
+    return Follower(spark, writer, output, lambda: spark.read.schema(INGESTED_SCHEMA).parquet(table.uri), settings)
 
 
 def follow_label_counts(files: DataFrame, output: Location) -> Follower:

@@ -16,6 +16,7 @@ from impasto.plans import batching, catalog, diffusion
 from impasto.plans.frames import usable_frames
 from impasto.plans.training import training_tensors
 from impasto.runtime import partitions, reduction
+from impasto.runtime.session import defaults
 from impasto.runtime.tasks import map_partitions
 from impasto.runtime.workspace import shared_folder
 from impasto.sources.checkpoints import RunFolder
@@ -117,6 +118,12 @@ def test_a_point_that_all_others_list_does_not_flood_its_block(spark):
     assert embedding.block_links(index, blocks).where("head = 0").count() <= index.members[home] + 14 + blocks.count
 
 
+def test_a_job_leaves_the_session_as_it_was_and_respects_its_choices(spark):
+    with defaults(spark, {"spark.sql.shuffle.partitions": "3", "parquet.page.size": "5"}):
+        assert (spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("parquet.page.size")) == ("8", "5")
+    assert spark.conf.get("parquet.page.size", None) is None
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

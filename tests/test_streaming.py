@@ -76,8 +76,9 @@ def test_a_stream_survives_disorder_stops_and_a_crash(
     assert_matches_sql(job(spark, tmp_path / "in", tmp_path / "out"), columns, awkward_dir, sql, key)
 
 
-def test_stream_ingest_images(spark, data_dir):
-    batch, streamed = tensors.ingest_image_folder(spark, data_dir), jobs.stream_ingest_images(spark, data_dir)
+def test_stream_ingest_images(spark, data_dir, tmp_path):
+    batch, streamed = tensors.ingest_image_folder(spark, data_dir), jobs.stream_ingest_images(spark, data_dir, tmp_path)
+    assert max(pq.read_metadata(path).row_group(0).num_rows for path in (tmp_path / "table").rglob("*.parquet")) <= 16
     assert streamed.dtypes == batch.dtypes
     assert_same(rows(streamed), rows(batch), ["file_name"])
 
