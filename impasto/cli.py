@@ -23,7 +23,7 @@ from impasto.runtime.workspace import checkpoint
 from impasto.sources.checkpoints import RunFolder
 from impasto.sources.csv_files import read_csv
 from impasto.sources.files import scan_pictures, write_pngs
-from impasto.sources.versions import Versions
+from impasto.sources.versions import Versions, mark_complete
 
 
 def _preview(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -73,6 +73,7 @@ def _atlas(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     tiles = checkpoint(atlas.composite(sample_and_place(requests, network, options.side, options.name, options.seed)))
     atlas.export_tiles(tiles, folder)
     listing = overviews.export(overviews.shrink(tiles), folder)
+    mark_complete(folder)
     return listing.selectExpr(f"concat('{folder.name}/', file_name) AS file_name", "width", "height", "shrink")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # The text before the last underscore that a digit follows.
 LABEL_PATTERN = "(?s)^(.+)_[0-9]"
 
-_REPLACEMENT_CHARACTER = "�"
+_REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 
 
 def artist_label(file_name: str = "file_name") -> Column:

@@ -19,7 +19,7 @@ from impasto.kernels.architecture import Architecture, Shape
 from impasto.kernels.denoiser import Denoiser
 from impasto.kernels.optimizer import Plateau, TrainingState
 from impasto.runtime.folders import Folder, Location
-from impasto.sources.versions import MARKER, Versions
+from impasto.sources.versions import Versions, mark_complete
 
 MOMENTS = ("exp_avg", "exp_avg_sq")
 PROGRESS = ("epochs_done", "updates_done", "lr", "best_loss", "bad_epochs")
@@ -162,7 +162,7 @@ class RunFolder:
         for name, table in tables.items():
             with version.open_output(name) as file:
                 pq.write_table(table, file, compression="none", use_dictionary=False)
-        version.open_output(MARKER).close()
+        mark_complete(version)
 
     def save(self, state: TrainingState, history: Sequence[dict] = ()) -> list[dict]:
         """Add a checkpoint, leaving earlier ones as they are. Returns the history as it was saved."""

@@ -26,18 +26,25 @@ IMAGE_SCHEMA = """image struct<
 # a tensor file worth keeping.
 SPLITS_PER_TASK = 8
 
+# Hadoop cannot read a file with a colon in its name. As in Cygwin, a private-use character stands in.
+_COLON_ON_DISK = "\uf03a"
+
+
+def _with_colons(name: str) -> str:
+    return f"replace({name}, '{_COLON_ON_DISK}', ':')"
+
 
 def list_files(spark: SparkSession, folder: Location) -> DataFrame:
     """`file_name`, `size_bytes` and `extension` of a folder's files. No file is opened."""
     files = spark.read.format("binaryFile").load(Folder.at(spark, folder).pattern)
-    names = files.selectExpr("substring_index(path, '/', -1) AS file_name", "length AS size_bytes")
+    names = files.selectExpr(f"substring_index({_with_colons('path')}, '/', -1) AS file_name", "length AS size_bytes")
     return merge_splits(names.where(is_listed()), SPLITS_PER_TASK).withColumn("extension", extension())
 
 
 def _named_pictures(scan: DataFrame) -> DataFrame:
     """Name and size come from the file's metadata, so filters on them apply before it is decoded."""
     return scan.select(
-        uri_file_name("_metadata.file_name").alias("file_name"),
+        uri_file_name(_with_colons("_metadata.file_name")).alias("file_name"),
         F.expr("_metadata.file_size AS size_bytes"),
         "image.height",
         "image.width",
@@ -112,6 +119,6 @@ def list_packed(archive: DataFrame) -> DataFrame:
 def unpack(archive: DataFrame, folder: Location | None = None) -> Folder:
     """Restore a packed folder, by default in the shared folder: Spark decodes pictures only from files."""
     folder = output_folder(archive.sparkSession, folder, "unpacked")
-    files = spread(archive.select("file_name", "content"))
+    files = spread(archive.selectExpr(f"replace(file_name, ':', '{_COLON_ON_DISK}') AS file_name", "content"))
     write_files(files, folder, lambda batch: (cell.as_buffer() for cell in batch["content"]), ["file_name"])
     return folder

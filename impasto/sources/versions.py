@@ -20,6 +20,11 @@ MARKER = "_SUCCESS"
 _VERSION_NAME = re.compile(r"v([0-9]{8})(-[a-z]+)?")
 
 
+def mark_complete(version: Folder) -> None:
+    """Put a version that was not written by Spark into force."""
+    version.open_output(MARKER).close()
+
+
 class Versions:
     """The versions of one output. One writer at a time may add to them."""
 
