@@ -12,10 +12,18 @@ from functools import cached_property
 from urllib.parse import quote
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds `location`, and the location as a path in it."""
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(context._jsc.hadoopConfiguration()), path
+
+
 @dataclass(frozen=True)
 class Folder:
     """A fully qualified folder, which means the same place to Spark and to Python on any node."""
@@ -27,9 +35,7 @@ class Folder:
         """Resolve a path as Spark does, against the session's default file system."""
         if isinstance(location, Folder):
             return location
-        context = spark.sparkContext
-        path = context._jvm.org.apache.hadoop.fs.Path(os.fspath(location))
-        system = path.getFileSystem(context._jsc.hadoopConfiguration())
+        system, path = hadoop_path(spark, os.fspath(location))
         return cls(system.makeQualified(path).toString())
 
     def __truediv__(self, name: str) -> Folder:

@@ -16,6 +16,9 @@ SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 # A write into a few partition folders keeps a file open in each, instead of sorting its tensors first.
 UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "5"}
 
+# Once a table is written, nothing reads the shuffles behind it. They need not wait for garbage collection.
+EARLY_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 SETTINGS = {
     **FEW_LISTING_TASKS,
     **SMALL_ARROW_BATCHES,

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import gc
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -42,16 +40,6 @@ def ship_library(spark: SparkSession) -> None:
     _supplied_contexts.add(context)
 
 
-@cache
-def _settle_worker() -> None:
-    """Remove two costs that a reused Python worker would otherwise pay again and again."""
-    # A full garbage collection follows every task. It need not walk the imported libraries.
-    gc.collect()
-    gc.freeze()
-    # Once it has freed a block this large, glibc reuses smaller ones instead of mapping new pages.
-    np.empty(30 << 20, np.uint8)
-
-
 def map_partitions(
     frame: DataFrame, transform: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
@@ -59,7 +47,6 @@ def map_partitions(
     ship_library(frame.sparkSession)
 
     def run(batches: Batches) -> Batches:
-        _settle_worker()
         return transform(batch for batch in batches if batch.num_rows)
 
     return frame.mapInArrow(run, schema)
@@ -77,7 +64,6 @@ def map_cogroups(
     ship_library(left.sparkSession)
 
     def run(left_rows, right_rows):
-        _settle_worker()
         return combine(left_rows, right_rows)
 
     left_groups, right_groups = (deal_out(side, group, groups).groupBy(group) for side in (left, right))
@@ -113,6 +99,26 @@ def slices(batch: pa.RecordBatch, rows: int) -> Batches:
     return (batch.slice(start, rows) for start in range(0, batch.num_rows, rows))
 
 
+def whole_groups(batches: Batches, key: str, rows: int) -> Batches:
+    """Recut batches that are sorted by `key` into pieces of about `rows` rows, never within a group.
+
+    The key must be a number that is never null, and the groups must be bounded.
+    """
+    held, count, last = [], 0, None
+    for batch in batches:
+        keys, start = batch[key].to_numpy(), 0
+        while start < len(keys):
+            if count >= rows and keys[start] != last:
+                yield pa.concat_batches(held)
+                held, count = [], 0
+            last = keys[min(start + max(1, rows - count), len(keys)) - 1]
+            end = int(keys.searchsorted(last, "right"))
+            held.append(batch.slice(start, end - start))
+            count, start = count + end - start, end
+    if held:
+        yield pa.concat_batches(held)
+
+
 def uniform_chunks(
     batch: pa.RecordBatch, sizes: np.ndarray, budget: int = CHUNK_VALUES
 ) -> Iterator[tuple[int, pa.RecordBatch]]:

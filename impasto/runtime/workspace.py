@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from impasto.runtime.folders import Folder, Location
+from impasto.runtime.folders import Folder, Location, hadoop_path
+from impasto.runtime.session import EARLY_SHUFFLE_CLEANUP, defaults
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -49,9 +52,35 @@ def checkpoint_and_measure(frame: DataFrame, **measures: str) -> tuple[DataFrame
     return saved, {name: measured.get(name) or 0 for name in measures}
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but as Parquet: readers prune columns, and joins see the true size."""
+def session_scratch(spark: SparkSession, prefix: str) -> Folder:
+    """A new folder in the shared one, for data that a lazy result reads. It goes when the application ends."""
+    folder = shared_folder(spark).unused(prefix)
+    system, path = hadoop_path(spark, folder.uri)
+    system.mkdirs(path)
+    system.deleteOnExit(path)
+    return folder
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Folder]:
+    """A new folder in the shared one, which is removed with all it holds when the `with` block ends."""
+    folder = shared_folder(spark).unused("scratch")
+    system, path = hadoop_path(spark, folder.uri)
+    system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        system.delete(path, True)
+
+
+def materialize(frame: DataFrame, within: Folder | None = None) -> DataFrame:
+    """Like `checkpoint`, but as Parquet: readers prune columns, and joins see the true size.
+
+    The table lasts as long as the `scratch` folder `within`, or else as long as the application. The
+    shuffle files that led to it are released at once.
+    """
     spark = frame.sparkSession
-    folder = shared_folder(spark).unused("table")
-    frame.write.parquet(folder.uri)
+    folder = (within or session_scratch(spark, "result")).unused("table")
+    with defaults(spark, EARLY_SHUFFLE_CLEANUP):
+        frame.write.parquet(folder.uri)
     return spark.read.schema(frame.schema).parquet(folder.pattern)
