@@ -5,72 +5,84 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from impasto.functions.tensors import channels_first
 from impasto.kernels.architecture import Architecture
 from impasto.kernels.optimizer import TrainingState
-from impasto.operators import atlas, diffusion, frames, overviews, sampling
-from impasto.operators.pictures import TENSOR_SIDE, preprocess
+from impasto.operators import atlas, overviews, sampling
+from impasto.operators.pictures import TENSOR_SIDE, audit
 from impasto.operators.training import Training
 from impasto.plans.artists import preview
 from impasto.plans.atlas import sample_and_place
 from impasto.plans.end_to_end import Project
+from impasto.plans.sweeps import export_sweeps
 from impasto.runtime.folders import Folder
 from impasto.runtime.session import open_session
 from impasto.runtime.workspace import checkpoint
 from impasto.sources.checkpoints import RunFolder
 from impasto.sources.csv_files import read_csv
-from impasto.sources.files import scan_pictures, write_pngs
+from impasto.sources.files import decode_pictures, read_folder
 from impasto.sources.versions import Versions, mark_complete
 
 
 def _preview(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Show the first records and the inferred schema of CSV metadata."""
-    return preview(read_csv(spark, options.csv))
+    return preview(read_csv(read_folder(spark, options.csv)))
 
 
-def _ingested(spark: SparkSession, options: argparse.Namespace, settings: Training) -> Project:
-    project = Project(spark, options.pictures, options.project, settings)
+def _audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Count the files of a picture folder by their true format, their encoding and whether they are sound."""
+    files = decode_pictures(read_folder(spark, options.pictures), audit)
+    return files.groupBy("status", "format", "colour", "bits").count()
+
+
+def _settings(spark: SparkSession, options: argparse.Namespace) -> Training:
+    """The settings that the project's run has saved, or else the defaults, with those of the command line."""
+    saved = Training.saved_in(RunFolder(spark, Folder.at(spark, options.project) / "run")) or Training()
+    return replace(saved, **{name: value for name, value in vars(options).items() if name in vars(saved) and value is not None})
+
+
+def _ingested(spark: SparkSession, options: argparse.Namespace, keep_checkpoints: int | None = None) -> Project:
+    project = Project(read_folder(spark, options.pictures), options.project, _settings(spark, options), keep_checkpoints)
     project.ingest(list(project.clean(options.duplicate)))
     return project
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Clean a picture folder and store its tensors, unless the project has them already."""
-    return _ingested(spark, options, Training(side=options.side)).table.files().groupBy("status").count()
+    return _ingested(spark, options).table.files().groupBy("status").count()
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Ingest a picture folder and train the denoiser on it, continuing from the project's last checkpoint."""
-    settings = Training(
-        options.side, options.epochs, workers=options.workers, reset_rate=options.reset_rate, seed=options.seed
-    )
-    project = _ingested(spark, options, settings)
-    project.train(TrainingState.fresh(Architecture.scaled(options.depth, options.width), options.seed))
+    project = _ingested(spark, options, options.keep_checkpoints)
+    project.train(TrainingState.fresh(Architecture.scaled(options.depth, options.width), project.settings.seed))
     return project.run.history().select("epoch", "tensors", "workers", "loss", "lr", "epoch_seconds", "total_seconds")
 
 
 def _trained(spark: SparkSession, options: argparse.Namespace) -> tuple:
-    """The project's folder, its latest network, and the requests that the options ask for."""
-    project = Folder.at(spark, options.project)
+    """The project's folder, its latest network, its settings, and the requests that the options ask for."""
+    project, settings = Folder.at(spark, options.project), _settings(spark, options)
     network = RunFolder(spark, project / "run").network()
-    network.architecture.require_side(options.side)
-    return project, network, spark.range(options.count).selectExpr("id AS sample_id", f"{options.side} AS side")
+    network.architecture.require_side(settings.side)
+    requests = spark.range(options.count).selectExpr("id AS sample_id", f"{settings.side} AS side")
+    return project, network, settings, requests
 
 
 def _generate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Sample new pictures into the project's folder `samples`."""
-    project, network, requests = _trained(spark, options)
-    return sampling.generate(requests, network, project / "samples", options.seed).select("file_name")
+    project, network, settings, requests = _trained(spark, options)
+    return sampling.generate(requests, network, project / "samples", settings.seed, settings.schedule).select("file_name")
 
 
 def _atlas(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Sample new pictures and arrange them by their activations, in the project's folder `atlases`."""
-    project, network, requests = _trained(spark, options)
+    project, network, settings, requests = _trained(spark, options)
     folder = Versions(spark, project / "atlases").upcoming()
-    tiles = checkpoint(atlas.composite(sample_and_place(requests, network, options.side, options.name, options.seed)))
+    placed = sample_and_place(requests, network, settings.side, options.name, settings.seed, settings.schedule)
+    tiles = checkpoint(atlas.composite(placed))
     atlas.export_tiles(tiles, folder)
     listing = overviews.export(overviews.shrink(tiles), folder)
     mark_complete(folder)
@@ -79,15 +91,8 @@ def _atlas(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _sweep(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Write pictures at every tenth noise level, to see what the denoiser is asked to undo."""
-    tensors = preprocess(scan_pictures(spark, options.pictures), options.side, on_invalid="drop")
-    planes = tensors.select("file_name", channels_first("pixels").alias("pixels"))
-    noised = diffusion.sweep(planes, ["file_name"], seed=options.seed).selectExpr(
-        "format_string('%s-%03d.png', file_name, t) AS file_name",
-        f"{options.side} AS side",
-        "transform(frame, v -> 2 * v - 1) AS frame",
-    )
-    written = write_pngs(frames.quantize(noised, nearest=True), options.output, ["file_name"])
-    return written.selectExpr("count(*) AS files")
+    files, side = read_folder(spark, options.pictures), options.side or TENSOR_SIDE
+    return export_sweeps(files, options.output, side, options.seed or 0).selectExpr("count(*) AS files")
 
 
 _ARGUMENTS = {
@@ -96,21 +101,28 @@ _ARGUMENTS = {
     "project": {"help": "the folder for tensors, checkpoints, samples and atlases"},
     "output": {"help": "the folder for the PNG files"},
     "--duplicate": {"action": "append", "default": [], "help": "part of the name of an artist who is filed twice"},
-    "--side": {"type": int, "default": TENSOR_SIDE, "help": "the side of tensors and samples"},
-    "--epochs": {"type": int, "default": Training.epochs, "help": "the epochs to reach, earlier ones included"},
-    "--workers": {"type": int, "help": "batches per update; by default what the cluster can serve"},
-    "--reset-rate": {"action": "store_true", "help": "continue at the starting rate, not the checkpoint's"},
+    "--side": {"type": int, "help": f"the side of tensors and samples; by default the run's, or {TENSOR_SIDE}"},
+    "--epochs": {"type": int, "help": "the epochs to reach, earlier ones included"},
+    "--workers": {"type": int, "help": "batches per update; by default one per core of the cluster"},
+    "--warmup-updates": {"type": int, "help": "the first updates, over which the rate rises to its full value"},
+    "--keep-checkpoints": {"type": int, "help": "how many of this call's checkpoints stay; by default all"},
+    "--reset-rate": {"action": "store_true", "default": None, "help": "continue at the starting rate"},
     "--depth": {"type": int, "default": 5, "help": "the encoders of a new network"},
     "--width": {"type": int, "default": 64, "help": "the channels of a new network's first encoder"},
     "--count": {"type": int, "default": 10, "help": "the pictures to sample"},
     "--name": {"default": "activations", "help": "the atlas's name"},
-    "--seed": {"type": int, "default": 0, "help": "the seed of all random draws"},
+    "--seed": {"type": int, "help": "the seed of all random draws; by default the run's, or 0"},
 }
 
 _COMMANDS = {
     "preview": (_preview, "csv"),
+    "audit": (_audit, "pictures"),
     "ingest": (_ingest, "pictures project --duplicate --side"),
-    "train": (_train, "pictures project --duplicate --side --epochs --workers --reset-rate --depth --width --seed"),
+    "train": (
+        _train,
+        "pictures project --duplicate --side --epochs --workers --warmup-updates --reset-rate --keep-checkpoints"
+        " --depth --width --seed",
+    ),
     "generate": (_generate, "project --count --side --seed"),
     "atlas": (_atlas, "project --count --side --name --seed"),
     "sweep": (_sweep, "pictures output --side --seed"),

@@ -13,10 +13,24 @@ from impasto.kernels.layers import Backward, convolve, dense, downsample, upsamp
 # The longest wavelength of the sinusoidal encoding, divided by 2 pi.
 ENCODING_BASE = 10000
 
+# From predicted and true noise: the loss of each value, and its derivative by the prediction.
+Loss = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+
 
 def encoding_frequencies(width: int) -> np.ndarray:
     """The angular frequencies of a sinusoidal encoding of `width` values, falling from 1."""
-    return ENCODING_BASE ** (-np.arange(0, width, 2) / width)
+    # NumPy's own power differs in its last bit between processors, which a large timestep magnifies.
+    return np.array([math.pow(ENCODING_BASE, -index / width) for index in range(0, width, 2)])
+
+
+def squared_error(prediction: np.ndarray, noise: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    error = prediction - noise
+    return np.square(error), 2 * error
+
+
+def absolute_error(prediction: np.ndarray, noise: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    error = prediction - noise
+    return np.abs(error), np.sign(error)
 
 
 def to_planes(rows: np.ndarray) -> np.ndarray:
@@ -105,11 +119,17 @@ class Denoiser:
         return prediction, bottleneck
 
     def add_gradient(
-        self, total: np.ndarray, x: np.ndarray, t: np.ndarray, noise: np.ndarray, scale: np.ndarray
+        self,
+        total: np.ndarray,
+        x: np.ndarray,
+        t: np.ndarray,
+        noise: np.ndarray,
+        scale: np.ndarray,
+        loss: Loss = squared_error,
     ) -> np.ndarray:
-        """Add the gradient of sum(scale * squared error) to `total`; return each example's squared error."""
+        """Add the gradient of sum(scale * loss) to `total`; return each example's summed loss."""
         tape, sums = {}, self.architecture.split(total)
-        error = self.predict(x, self.time_shifts(t, tape), tape)[0] - noise
+        losses, slopes = loss(self.predict(x, self.time_shifts(t, tape), tape)[0], noise)
 
         def back(slope: np.ndarray, *layers: str) -> np.ndarray:
             for name in layers:
@@ -127,7 +147,7 @@ class Denoiser:
             by_time.append(back(slope.sum(axis=(1, 2)), f"{block}.time_proj"))
             return back(slope, f"{block}.{stack}.2", f"{block}.{stack}.0")
 
-        slope = back(error * (2 * scale).astype(error.dtype), "output")
+        slope = back(slopes * scale.astype(slopes.dtype), "output")
         for block in reversed(self.architecture.decoders):
             slope = back_block(slope, block, "up_cnn")
             by_skip.append(slope)
@@ -135,7 +155,7 @@ class Denoiser:
         for block in reversed(self.architecture.encoders):
             slope = back_block(slope + by_skip.pop(), block, "cnn")
         back(sum(by_time), "time_embed.mlp.2", "time_embed.mlp.0")
-        return np.square(error).sum(axis=(0, 1, 2), dtype=np.float64)
+        return losses.sum(axis=(0, 1, 2), dtype=np.float64)
 
 
 class RepeatedDenoiser(Denoiser):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import struct
 import zlib
+from collections.abc import Iterable
 from functools import lru_cache
 from itertools import product
 
@@ -15,7 +16,7 @@ _BAND = 32
 # Multiples of one over this are exact in float64, and so are the sums of their products with levels.
 _EXACT_DENOMINATOR = 1 << 16
 
-_PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
+PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 
 
 def to_rgb(data: bytes, height: int, width: int) -> np.ndarray:
@@ -96,12 +97,13 @@ def encode_png(rgb: bytes, width: int) -> bytes:
     filtered = np.full((len(rows), 3 * width + 1), 2, np.uint8)
     filtered[:, 1:] = rows
     filtered[1:, 1:] -= rows[:-1]
-    chunks = (
-        b"IHDR" + struct.pack(">IIBBBBB", width, len(rows), 8, 2, 0, 0, 0),
-        b"IDAT" + zlib.compress(filtered, 3),
-        b"IEND",
-    )
-    return _PNG_SIGNATURE + b"".join(
-        struct.pack(">I", len(chunk) - 4) + chunk + struct.pack(">I", zlib.crc32(chunk))
-        for chunk in chunks
-    )
+    header = struct.pack(">IIBBBBB", width, len(rows), 8, 2, 0, 0, 0)
+    # Looking only for runs is several times faster than a full search, and about as good on filtered rows.
+    packer = zlib.compressobj(strategy=zlib.Z_RLE)
+    return png_file([b"IHDR" + header, b"IDAT" + packer.compress(filtered) + packer.flush()])
+
+
+def png_file(chunks: Iterable[bytes]) -> bytes:
+    """A PNG file of chunks that are each given as type and body."""
+    framed = (struct.pack(">I", len(chunk) - 4) + chunk + struct.pack(">I", zlib.crc32(chunk)) for chunk in (*chunks, b"IEND"))
+    return PNG_SIGNATURE + b"".join(framed)

@@ -6,6 +6,7 @@ partitioning. Put the epoch among those columns to draw afresh in every epoch.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -83,6 +84,30 @@ def sweep(
     return derive(keyed, compute, "t bigint, frame array<float>", ["pixels", "noise_key"])
 
 
+def sweep_pictures(
+    tensors: DataFrame, identity: Sequence[str], stride: int = 10, seed: int = 0, schedule: Schedule = COSINE
+) -> DataFrame:
+    """`sweep` for square tensors, with each frame rounded down to 8-bit `pixels` before it leaves the task.
+
+    `antidiagonal` has the bytes of the pixels from the top right corner to the bottom left one.
+    """
+    levels = schedule.arrays(tensors.sparkSession)
+
+    def compute(batch: pa.RecordBatch) -> Derived:
+        for rows, clean, noise in _noise_chunks(batch, "pixels"):
+            side = math.isqrt(len(clean) // 3)
+            for t in range(0, schedule.timesteps, stride):
+                # The small excess keeps float32's rounding from taking a level off a picture without noise.
+                frames = np.clip(add_noise(clean.T, noise.T, t, levels) * 127.5 + 127.501, 0, 255)
+                pictures = frames.astype(np.uint8).reshape(-1, side, side, 3)
+                crossings = pictures[:, np.arange(side), np.arange(side)[::-1]]
+                packed = (pa.array(map(np.ndarray.tobytes, parts), pa.binary()) for parts in (pictures, crossings))
+                yield rows, [pa.repeat(t, rows.num_rows), *packed]
+
+    keyed = with_noise_key(tensors, identity, seed)
+    return derive(keyed, compute, "t bigint, pixels binary, antidiagonal binary", ["pixels", "noise_key"])
+
+
 def step_back(examples: DataFrame, identity: Sequence[str], seed: int = 0, schedule: Schedule = COSINE) -> DataFrame:
     """Replace `x_t` and `noise_pred` by one denoising step: its mean `mu` and the drawn `x_next`."""
     levels = schedule.arrays(examples.sparkSession)

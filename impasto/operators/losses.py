@@ -21,7 +21,7 @@ EPOCH_MEASURES = {
     "loss": "avg(loss)",
     "weighted_loss": """sum(loss * batch_size) FILTER (WHERE batch_size > 0)
                         / sum(batch_size) FILTER (WHERE batch_size > 0 AND loss IS NOT NULL)""",
-    "workers": "count(DISTINCT shard)",
+    "workers": "bigint(size(collect_set(shard)))",
     "images": "sum(IF(batch_size > 0, batch_size, 0))",
     "first_logged_at": "min(logged_at)",
     "last_logged_at": "max(logged_at)",

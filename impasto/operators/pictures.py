@@ -183,3 +183,19 @@ def profile(pictures: DataFrame, side: int = TENSOR_SIDE) -> DataFrame:
             "widths[1] AS width_p99",
         )
     )
+
+
+def audit(decoded: DataFrame) -> DataFrame:
+    """Each decoded file's `format` and `status`: 'sound', 'damaged', or 'foreign' if it is neither JPEG nor PNG.
+
+    A sound one also has its size, its encoding, and its channel means from 0 to 255.
+    """
+    summed = _convert(decoded, np.asarray, None, [CHANNEL_SUMS], "keep")
+    described = "height", "width", "colour", "bits", "progressive", "subsampled"
+    return summed.selectExpr(
+        "file_name",
+        "format",
+        "CASE WHEN format = 'other' THEN 'foreign' WHEN sum_r IS NULL THEN 'damaged' ELSE 'sound' END AS status",
+        *(f"IF(sum_r IS NULL, NULL, {name}) AS {name}" for name in described),
+        *(f"sum_{channel} / height / width AS mean_{channel}" for channel in "rgb"),
+    )

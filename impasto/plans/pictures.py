@@ -12,7 +12,7 @@ from impasto.functions.tensors import is_valid_image
 from impasto.operators import labels, pictures
 from impasto.runtime.folders import Location
 from impasto.runtime.partitions import spread
-from impasto.sources.files import scan_pictures, unpack
+from impasto.sources.files import decode_pictures, list_packed
 from impasto.sources.tables import read_table
 
 FLAT_IMAGES_SQL = """
@@ -25,6 +25,10 @@ FROM (SELECT image_id, scanned_at, image.*, string_split(image.origin, '/')[-1]
 """
 
 
+def picture_files(spark: SparkSession, data_dir: Location) -> DataFrame:
+    return list_packed(read_table(spark, data_dir, "image_files"))
+
+
 def flat_images(spark: SparkSession, data_dir: Location) -> DataFrame:
     return pictures.flatten(read_table(spark, data_dir, "decoded_images"))
 
@@ -36,7 +40,12 @@ def _bare_pictures(spark: SparkSession, data_dir: Location) -> DataFrame:
 
 def image_scan(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Decode the picture folder into one row of raw pixels per file."""
-    return scan_pictures(spark, unpack(read_table(spark, data_dir, "image_files")))
+    return decode_pictures(picture_files(spark, data_dir))
+
+
+def image_folder_audit(spark: SparkSession, data_dir: Location) -> DataFrame:
+    """Check the picture folder before training: each file's true format and encoding, soundness and mean colour."""
+    return decode_pictures(picture_files(spark, data_dir), pictures.audit)
 
 
 def image_flatten(spark: SparkSession, data_dir: Location) -> DataFrame:

@@ -52,7 +52,7 @@ def evaluate_denoiser(spark: SparkSession, data_dir: Location, levels_per_row: i
     """The denoiser's loss by range of timesteps, which shows at what noise levels it is weak."""
     network = saved_network(spark, data_dir)
     examples = scorable_examples(spark, data_dir, network.architecture, "noise")
-    errors = scoring.squared_errors(examples, {"error": network})
+    errors = scoring.summed_losses(examples, {"error": network})
     return errors.groupBy(F.expr(f"t - t % {levels_per_row} AS t_from")).agg(
         F.expr("count(*) AS examples"),
         F.expr("sum(value_count) AS value_count"),
@@ -60,7 +60,7 @@ def evaluate_denoiser(spark: SparkSession, data_dir: Location, levels_per_row: i
     )
 
 
-def _by_entry(spark: SparkSession, architecture: Architecture, vectors: Mapping[str, np.ndarray]) -> DataFrame:
+def by_entry(spark: SparkSession, architecture: Architecture, vectors: Mapping[str, np.ndarray]) -> DataFrame:
     """One row per entry of the network, with its part of each of the flat vectors."""
     columns = {name: [part.ravel() for part in architecture.split(vector).values()] for name, vector in vectors.items()}
     return spark.createDataFrame(pa.table({"entry": list(architecture.shapes), **columns}))
@@ -70,7 +70,7 @@ def loss_gradient(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The gradient of the loss over all logged examples, per entry of the network. No examples, no rows."""
     network = saved_network(spark, data_dir)
     mean = mean_gradient(scorable_examples(spark, data_dir, network.architecture, "noise"), network)
-    entries = _by_entry(spark, network.architecture, {"gradient": mean.gradient})
+    entries = by_entry(spark, network.architecture, {"gradient": mean.gradient})
     return entries.select(
         "*",
         F.sqrt(sum_of_squares("gradient")).alias("gradient_norm"),
@@ -86,7 +86,7 @@ def optimizer_step(spark: SparkSession, data_dir: Location, output: Location | N
     mean = mean_gradient(examples, state.network.astype(np.float64))
     state, change = state.updated(mean.gradient)
     vectors = {"weight_change": change, "exp_avg": state.exp_avg, "exp_avg_sq": state.exp_avg_sq}
-    report = _by_entry(spark, state.architecture, vectors).selectExpr("*", f"{state.updates_done}L AS updates_done")
+    report = by_entry(spark, state.architecture, vectors).selectExpr("*", f"{state.updates_done}L AS updates_done")
     if not mean.examples:
         return report.limit(0)
     RunFolder(spark, output_folder(spark, output, "run")).save(state)

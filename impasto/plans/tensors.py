@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from impasto.functions.tensors import channels_first, is_valid_image, sum_of_squares
-from impasto.plans.pictures import flat_images
+from impasto.plans.pictures import flat_images, picture_files
 from impasto.runtime.folders import Location
 from impasto.runtime.workspace import output_folder
-from impasto.sources.files import scan_pictures, unpack
 from impasto.sources.tables import read_table
 from impasto.sources.tensor_tables import IngestedFolder, ScannedTensors, ingest_report, sound_tensors, store_tensors
 
@@ -35,7 +34,7 @@ def stored_tensors(spark: SparkSession, data_dir: Location) -> DataFrame:
 def ingest_image_folder(spark: SparkSession, data_dir: Location, output: Location | None = None) -> DataFrame:
     """Turn the picture folder into a Parquet table of 256x256 tensors, and report on every file."""
     table = IngestedFolder(spark, output_folder(spark, output, "tensors"))
-    table.write(scan_pictures(spark, unpack(read_table(spark, data_dir, "image_files"))))
+    table.write(picture_files(spark, data_dir))
     return ingest_report(table.files())
 
 

@@ -45,6 +45,10 @@ class Folder:
     def name(self) -> str:
         return self.uri.rpartition("/")[2]
 
+    @property
+    def parent(self) -> Folder:
+        return Folder(self.uri.rpartition("/")[0])
+
     @property
     def pattern(self) -> str:
         """The URI as Spark's readers want it: they would take brackets and stars for wildcards."""
@@ -62,6 +66,20 @@ class Folder:
         entries = system.get_file_info(fs.FileSelector(path, allow_not_found=True))
         return sorted(entry.base_name for entry in entries)
 
+    def files(self) -> Iterator[tuple[str, int]]:
+        """The name and size of each file in the folder itself, in any order."""
+        system, path = self._opened
+        if isinstance(system, fs.LocalFileSystem):
+            # Unlike Arrow's listing, this one never holds the whole folder.
+            return ((entry.name, entry.stat().st_size) for entry in os.scandir(path) if entry.is_file())
+        return ((entry.base_name, entry.size) for entry in system.get_file_info(fs.FileSelector(path)) if entry.is_file)
+
+    def file_size(self) -> int | None:
+        """The size of the file that stands here in place of a folder, if there is one."""
+        system, path = self._opened
+        entry = system.get_file_info(path)
+        return entry.size if entry.is_file else None
+
     def has(self, name: str) -> bool:
         system, path = self._opened
         return system.get_file_info(f"{path}/{name}").type != fs.FileType.NotFound
@@ -83,6 +101,11 @@ class Folder:
         system, path = self._opened
         system.move(f"{path}/{name}", f"{path}/{new_name}")
 
+    def remove(self) -> None:
+        """Delete the folder with all it holds. This is only for one that the running job has made."""
+        system, path = self._opened
+        system.delete_dir(path)
+
     def unused(self, prefix: str) -> Folder:
         """A subfolder under a name that nothing else has. It is not created."""
         return self / f"{prefix}-{uuid.uuid4().hex}"
@@ -94,8 +117,7 @@ class Folder:
         try:
             yield folder
         finally:
-            system, path = folder._opened
-            system.delete_dir(path)
+            folder.remove()
 
 
 Location = str | os.PathLike | Folder

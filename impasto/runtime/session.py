@@ -16,6 +16,15 @@ SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 # A write into a few partition folders keeps a file open in each, instead of sorting its tensors first.
 UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "5"}
 
+# A stream's state lies on disk, and a micro-batch saves only its changes.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 # Once a table is written, nothing reads the shuffles behind it. They need not wait for garbage collection.
 EARLY_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -15,11 +15,17 @@ from impasto.runtime.session import EARLY_SHUFFLE_CLEANUP, defaults
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+def _remove_on_exit(spark: SparkSession, folder: Folder) -> None:
+    system, path = hadoop_path(spark, folder.uri)
+    system.mkdirs(path)
+    system.deleteOnExit(path)
+
+
 def shared_folder(spark: SparkSession) -> Folder:
     """This application's part of the folder that `spark.checkpoint.dir` names.
 
-    A session on a single machine may leave the setting out and gets a temporary folder. A cluster
-    may not, because its executors could not read each other's disks.
+    A session on a single machine may leave the setting out and gets a folder that ends with the
+    application. A cluster may not, because its executors could not read each other's disks.
     """
     context = spark.sparkContext
     configured, in_use = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir()
@@ -29,7 +35,9 @@ def shared_folder(spark: SparkSession) -> Folder:
     elif in_use is None:
         if not context.master.startswith("local"):
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="impasto-"))
+        temporary = Folder(f"file:{tempfile.mkdtemp(prefix='impasto-')}")
+        _remove_on_exit(spark, temporary)
+        context.setCheckpointDir(temporary.uri)
     return Folder(context.getCheckpointDir())
 
 
@@ -55,9 +63,7 @@ def checkpoint_and_measure(frame: DataFrame, **measures: str) -> tuple[DataFrame
 def session_scratch(spark: SparkSession, prefix: str) -> Folder:
     """A new folder in the shared one, for data that a lazy result reads. It goes when the application ends."""
     folder = shared_folder(spark).unused(prefix)
-    system, path = hadoop_path(spark, folder.uri)
-    system.mkdirs(path)
-    system.deleteOnExit(path)
+    _remove_on_exit(spark, folder)
     return folder
 
 
@@ -84,3 +90,17 @@ def materialize(frame: DataFrame, within: Folder | None = None) -> DataFrame:
     with defaults(spark, EARLY_SHUFFLE_CLEANUP):
         frame.write.parquet(folder.uri)
     return spark.read.schema(frame.schema).parquet(folder.pattern)
+
+
+def concatenate(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more tables of one schema, whose plans must not all be held at once.
+
+    Each but the last is written to a table that lasts as long as the application.
+    """
+    parts, folder = iter(parts), None
+    last = next(parts)
+    for part in parts:
+        folder = folder or session_scratch(last.sparkSession, "parts")
+        last.write.mode("append").parquet(folder.uri)
+        last = part
+    return last if folder is None else last.sparkSession.read.schema(last.schema).parquet(folder.pattern).union(last)

@@ -6,6 +6,7 @@ for single numbers. Checkpoints written here repeat those numbers in a double co
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 
@@ -53,6 +54,7 @@ HISTORY_SCHEMA = pa.schema(
 )
 
 _WEIGHTS, _OPTIMIZER, _HISTORY = "weights.parquet", "optimizer.parquet", "history.parquet"
+_SETTINGS = "settings.parquet"
 
 
 def _of_kind(table: pa.Table, kind: str) -> pa.Table:
@@ -110,14 +112,20 @@ def load_architecture(model_state: DataFrame) -> Architecture:
     return Architecture.of(_shapes(model_state.where("kind = 'model'").select("entry", "shape").toArrow()))
 
 
+def _fetch(model_state: DataFrame, kinds: list[str]) -> pa.Table:
+    """The rows of some kinds, once the shapes have shown that the network is of a size that may be fetched."""
+    load_architecture(model_state)
+    return model_state.where(model_state["kind"].isin(kinds)).toArrow()
+
+
 def load_network(model_state: DataFrame) -> Denoiser:
     """The saved network; depth and widths follow from its weights. Fails if they are incomplete."""
-    return _to_network(model_state.where("kind = 'model'").toArrow())
+    return _to_network(_fetch(model_state, ["model"]))
 
 
 def load_state(model_state: DataFrame) -> TrainingState:
     """The saved network with its moments and progress. Fails if entries are missing or do not fit."""
-    return _to_state(model_state.toArrow())
+    return _to_state(_fetch(model_state, ["model", *MOMENTS, "progress"]))
 
 
 def _tensor_rows(kind: str, views: Mapping[str, np.ndarray]) -> pa.Table:
@@ -147,12 +155,16 @@ def _read(version: Folder, name: str) -> pa.Table:
 class RunFolder:
     """What a training run saves: `checkpoints/` after every epoch, and the final `weights/`.
 
-    A checkpoint holds the weights, the optimizer's state and the run's history so far. It counts
-    only once all three are written, so a stop at any moment leaves the one before in force.
+    A checkpoint holds the weights, the optimizer's state, the run's settings and its history so far. It
+    counts only once all are written, so a stop at any moment leaves the one before in force.
+
+    All checkpoints stay, unless `keep` limits how many do. That only removes ones that this object saved.
     """
 
-    def __init__(self, spark: SparkSession, location: Location):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, location: Location, keep: int | None = None):
+        if keep is not None and keep < 1:
+            raise ValueError("A run must keep at least its last checkpoint")
+        self.spark, self.keep, self._saved = spark, keep, []
         folder = Folder.at(spark, location)
         self.checkpoints = Versions(spark, folder / "checkpoints")
         self.weights = Versions(spark, folder / "weights")
@@ -164,16 +176,20 @@ class RunFolder:
                 pq.write_table(table, file, compression="none", use_dictionary=False)
         mark_complete(version)
 
-    def save(self, state: TrainingState, history: Sequence[dict] = ()) -> list[dict]:
-        """Add a checkpoint, leaving earlier ones as they are. Returns the history as it was saved."""
+    def save(self, state: TrainingState, history: Sequence[dict] = (), settings: Mapping | None = None) -> list[dict]:
+        """Add a checkpoint. Returns the history as it was saved."""
         version = self.checkpoints.upcoming()
         history = [{"version": version.name, **epoch} for epoch in history]
         tables = {
             _WEIGHTS: _tensor_rows("model", state.network.weights),
             _OPTIMIZER: _optimizer_rows(state),
             _HISTORY: pa.Table.from_pylist(history, HISTORY_SCHEMA),
+            _SETTINGS: pa.table({"settings": [json.dumps(settings)]}),
         }
         self.write_version(version, tables)
+        self._saved.append(version)
+        if self.keep and len(self._saved) > self.keep:
+            self._saved.pop(0).remove()
         return history
 
     def save_weights(self, network: Denoiser) -> None:
@@ -187,6 +203,13 @@ class RunFolder:
         state = _to_state(pa.concat_tables([_read(version, _WEIGHTS), _read(version, _OPTIMIZER)]))
         return state, _read(version, _HISTORY).to_pylist()
 
+    def settings(self) -> dict | None:
+        """The settings that were saved with the last complete checkpoint, if any were."""
+        version = self.checkpoints.latest()
+        if version is None or not version.has(_SETTINGS):
+            return None
+        return json.loads(_read(version, _SETTINGS)["settings"][0].as_py())
+
     def network(self, epoch: int | None = None) -> Denoiser:
         """The network saved after `epoch`, or by default that of the last complete checkpoint."""
         version = self.checkpoints.require_latest()

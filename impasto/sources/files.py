@@ -1,77 +1,120 @@
-"""Folders of files: listing them, decoding their pictures, and writing files from a table."""
+"""Folders of files: listing and reading them in tasks, decoding their pictures, and writing files from a table.
+
+A table of files has `file_name`, `size_bytes` and `content`, whether `read_folder` or `list_packed` made it.
+"""
 
 from __future__ import annotations
 
-import re
+import logging
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from impasto.functions.names import extension, is_listed, uri_file_name
+from impasto.functions.names import is_listed, uri_file_name
+from impasto.kernels.formats import Encoding, examine
 from impasto.kernels.pixels import encode_png
 from impasto.runtime.folders import Folder, Location
-from impasto.runtime.partitions import merge_splits, spread
+from impasto.runtime.partitions import merge_splits, spread_by
 from impasto.runtime.tasks import Batches, map_partitions
-from impasto.runtime.workspace import checkpoint, output_folder
+from impasto.runtime.workspace import checkpoint, concatenate, session_scratch
+from impasto.sources.shelves import shelve, slot_of_scanned_file
 from impasto.sources.tables import EVERY_FILE_ONCE
 
-IMAGE_SCHEMA = """image struct<
-    origin: string, height: int, width: int, nChannels: int, mode: int, data: binary>"""
+logger = logging.getLogger(__name__)
 
 # Spark packs about 32 small files into a split. Eight such splits make a task worth starting, and
 # a tensor file worth keeping.
 SPLITS_PER_TASK = 8
 
-# Hadoop cannot read a file with a colon in its name. As in Cygwin, a private-use character stands in.
-_COLON_ON_DISK = "\uf03a"
-
+PICTURE_COLUMNS = ["file_name", "height", "width", "nchannels", "mode", "data"]
 
-def _with_colons(name: str) -> str:
-    return f"replace({name}, '{_COLON_ON_DISK}', ':')"
+_ENCODING = "format string, colour string, bits int, progressive boolean, subsampled boolean"
 
 
-def list_files(spark: SparkSession, folder: Location) -> DataFrame:
-    """`file_name`, `size_bytes` and `extension` of a folder's files. No file is opened."""
-    files = spark.read.format("binaryFile").load(Folder.at(spark, folder).pattern)
-    names = files.selectExpr(f"substring_index({_with_colons('path')}, '/', -1) AS file_name", "length AS size_bytes")
-    return merge_splits(names.where(is_listed()), SPLITS_PER_TASK).withColumn("extension", extension())
+def read_folder(spark: SparkSession, location: Location) -> DataFrame:
+    """The files of a folder, or a single file. Empty files, hidden names and subfolders do not count.
 
+    A task streams the names into the shared folder. Files are opened only by a query that uses `content`.
+    """
+    folder = Folder.at(spark, location)
+    single = None if (size := folder.file_size()) is None else [(folder.name, size)]
+    folder = folder.parent if single else folder
 
-def _named_pictures(scan: DataFrame) -> DataFrame:
-    """Name and size come from the file's metadata, so filters on them apply before it is decoded."""
-    return scan.select(
-        uri_file_name(_with_colons("_metadata.file_name")).alias("file_name"),
-        F.expr("_metadata.file_size AS size_bytes"),
-        "image.height",
-        "image.width",
-        F.expr("image.nChannels AS nchannels"),
-        "image.mode",
-        "image.data",
-    ).where(is_listed())
+    def list_names(batches: Batches) -> Batches:
+        for _ in batches:
+            for found in batched(single or folder.files(), 10_000):
+                yield pa.record_batch(list(zip(*found)), ["file_name", "size_bytes"])
 
+    def read(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for names in columns:
+            for name in names.to_pylist():
+                with folder.open_input(name) as file:
+                    yield pa.array([file.read()], pa.binary())
 
-def scan_pictures(spark: SparkSession, folder: Location) -> DataFrame:
-    """Decode every file of a folder by its content, whatever its extension.
+    names = map_partitions(spark.range(1, numPartitions=1), list_names, "file_name string, size_bytes bigint")
+    listed = checkpoint(spread_by(names.where(is_listed()), "file_name"))
+    return listed.withColumn("content", F.arrow_udf(read, "binary")("file_name"))
 
-    Columns are `file_name`, `height`, `width`, `nchannels`, `mode` and `data` (gray, BGR or BGRA
-    bytes, rows from the top). A file that cannot be decoded has -1 in the numbers and no data.
-    """
-    scan = spark.read.format("image").load(Folder.at(spark, folder).pattern)
-    return merge_splits(_named_pictures(scan).drop("size_bytes"), SPLITS_PER_TASK)
 
+def stream_folder(spark: SparkSession, location: Location, max_files_per_trigger: int = 1_000_000) -> DataFrame:
+    """`read_folder` for an inbox that is still filling. No file is passed over for being old.
 
-def stream_pictures(spark: SparkSession, folder: Location, max_files_per_trigger: int = 1_000_000) -> DataFrame:
-    """`scan_pictures` for a folder that is still filling. No file is passed over for being old."""
-    reader = spark.readStream.format("image").schema(IMAGE_SCHEMA)
-    folder = Folder.at(spark, folder)
+    Spark's file stream remembers every name, so a very large collection should arrive packed in a table.
+    """
+    folder = Folder.at(spark, location)
+    reader = spark.readStream.format("binaryFile").schema("length bigint, content binary")
     scan = reader.options(maxFilesPerTrigger=max_files_per_trigger, **EVERY_FILE_ONCE).load(folder.pattern)
-    depth = len(re.findall("[^/]+", folder.uri))
+    depth = len([part for part in folder.uri.split("/") if part])
     outside_subfolders = scan.where(f"regexp_count(_metadata.file_path, '[^/]+') = {depth + 1}")
-    return _named_pictures(outside_subfolders).drop("size_bytes")
+    name = uri_file_name("_metadata.file_name").alias("file_name")
+    return outside_subfolders.select(name, F.col("length").alias("size_bytes"), "content").where(is_listed())
+
+
+def list_packed(archive: DataFrame) -> DataFrame:
+    """The listed files of a folder that is packed in a table of `file_name` and `content`."""
+    return archive.withColumn("size_bytes", F.expr("bigint(octet_length(content))")).where(is_listed())
+
+
+def decode_groups(files: DataFrame, within: Folder, report: bool = False) -> Iterator[DataFrame]:
+    """`decode_pictures`, one bounded group of files at a time, for as long as the scratch folder `within` lasts."""
+    shelves = shelve(files, within, examine, _ENCODING)
+    if report:
+        unusable, example = shelves.manifest.where("slot IS NULL").selectExpr("count(*)", "min(file_name)").first()
+        if unusable:
+            logger.warning("%d files are cut off or neither JPEG nor PNG, such as %r", unusable, example)
+    # Gray of fewer than 8 bits comes out of the decoder as three equal channels.
+    widened = "colour = 'gray' AND nChannels = 3"
+    for paths, listed in shelves.groups():
+        scan = files.sparkSession.read.format("image").load(paths).select(slot_of_scanned_file(), "image.*")
+        decoded = (
+            merge_splits(scan, SPLITS_PER_TASK)
+            .join(listed, "slot")
+            .selectExpr(
+                *("file_name", "height", "width"),
+                *(f"IF({widened}, 1, nChannels) AS nchannels", f"IF({widened}, 0, mode) AS mode"),
+                f"IF({widened}, unhex(regexp_replace(hex(data), '(..)....', '$1')), data) AS data",
+                *Encoding._fields,
+            )
+        )
+        yield decoded.union(listed.where("slot IS NULL").selectExpr("file_name", *["-1"] * 4, "X''", *Encoding._fields))
+
+
+def decode_pictures(
+    files: DataFrame, then: Callable[[DataFrame], DataFrame] = lambda rows: rows.select(PICTURE_COLUMNS), report: bool = False
+) -> DataFrame:
+    """Decode every file as JPEG or PNG by its content, whatever its name, without shuffling any pixels.
+
+    Columns are `file_name`, `height`, `width`, `nchannels`, `mode` and `data` (gray, BGR or BGRA bytes, rows
+    from the top). A file of another format, or one that is cut off or damaged, has -1 in the numbers and no
+    data, and is counted in a warning if `report` is set. `then` transforms the pictures row by row as they
+    are decoded, and also sees the fields of each file's `Encoding`.
+    """
+    return concatenate(map(then, decode_groups(files, session_scratch(files.sparkSession, "pictures"), report)))
 
 
 def write_files(
@@ -109,16 +152,3 @@ def write_pngs(
         return map(encode_png, (cell.as_buffer() for cell in batch["pixels"]), batch[width].to_pylist())
 
     return write_files(pictures, folder, encode, keep or pictures.columns)
-
-
-def list_packed(archive: DataFrame) -> DataFrame:
-    """The listed files of a folder that is packed in a table of `file_name` and `content`."""
-    return archive.withColumn("size_bytes", F.expr("bigint(octet_length(content))")).where(is_listed())
-
-
-def unpack(archive: DataFrame, folder: Location | None = None) -> Folder:
-    """Restore a packed folder, by default in the shared folder: Spark decodes pictures only from files."""
-    folder = output_folder(archive.sparkSession, folder, "unpacked")
-    files = spread(archive.selectExpr(f"replace(file_name, ':', '{_COLON_ON_DISK}') AS file_name", "content"))
-    write_files(files, folder, lambda batch: (cell.as_buffer() for cell in batch["content"]), ["file_name"])
-    return folder

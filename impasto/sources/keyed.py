@@ -7,9 +7,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from impasto.operators.ranking import greatest_per_key, rank_per_key
+from impasto.operators.ranking import rank_per_key
 from impasto.runtime.folders import Folder, Location
-from impasto.runtime.workspace import materialize
+from impasto.runtime.partitions import broadcast_if_few
+from impasto.runtime.workspace import checkpoint_and_measure
 from impasto.sources.versions import Versions
 
 _WHOLE = "whole"
@@ -63,19 +64,29 @@ class KeyedTable:
             return rows
         rows = rows.withColumn("_file", F.expr("_metadata.file_name"))
         ranked = rank_per_key(rows, self.keys, [*self.recency, "_file"], "_rank")
-        superseded = materialize(ranked.where("_rank > 1").select(*self.keys, "_file"))
-        current = rows.join(superseded, [*self.keys, "_file"], "left_anti")
+        superseded = ranked.where("_rank > 1").select(*self.keys, "_file")
+        current = rows.join(broadcast_if_few(superseded, superseded.count()), [*self.keys, "_file"], "left_anti")
         return current.select(rows.columns[:-1])
 
     def changes(self, candidates: DataFrame) -> DataFrame:
-        """The candidates that an upsert would make current, so that others need not be processed."""
-        newest = greatest_per_key(candidates, self.keys, self.recency)
-        parts = self._parts()
-        if not parts:
-            return newest
-        recency = f"struct({', '.join(self.recency)})"
-        held = self._rows(parts).groupBy(self.keys).agg(F.expr(f"max({recency}) AS _held"))
-        return newest.join(held, self.keys, "left").where(f"_held IS NULL OR {recency} > _held").drop("_held")
+        """The candidates that an upsert would make current, so that others need not be processed.
+
+        Only keys are ranked, so wide rows stay put while few of them lose and none is a copy.
+        """
+        recency, identity = (f"struct({', '.join(columns)})" for columns in (self.recency, [*self.keys, *self.recency]))
+        rivals = candidates.selectExpr(*self.keys, *self.recency, "false AS _held")
+        if parts := self._parts():
+            rivals = rivals.union(self._rows(parts).selectExpr(*self.keys, *self.recency, "true"))
+        versions = rivals.groupBy(*self.keys, *self.recency).agg(F.expr("max(_held) AS _held"), F.expr("count_if(NOT _held) AS _new"))
+        newest = rivals.groupBy(self.keys).agg(F.expr(f"max({recency}) AS _newest"))
+        judged = versions.where("_new > 0").join(newest, self.keys)
+        judged = judged.selectExpr(f"{identity} AS _identity", f"_held OR {recency} < _newest AS _loses", "_new")
+        judged, tally = checkpoint_and_measure(
+            judged.where("_loses OR _new > 1"), losers="count_if(_loses)", copied="count_if(NOT _loses)"
+        )
+        losers = broadcast_if_few(judged.where("_loses"), tally["losers"])
+        winners = candidates.join(losers, F.expr(f"{identity} = _identity"), "left_anti")
+        return winners.dropDuplicates(self.keys) if tally["copied"] else winners
 
     def upsert(self, rows: DataFrame) -> None:
         """Add `rows`, which hold each key at most once."""

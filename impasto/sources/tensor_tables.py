@@ -13,6 +13,8 @@ from impasto.operators.pictures import CHANNEL_MEANS, CORNER_MEAN, PACKED, TENSO
 from impasto.runtime.folders import Location
 from impasto.runtime.partitions import spread
 from impasto.runtime.tasks import Derived, derive, from_matrix, to_matrix, uniform_chunks, value_counts
+from impasto.runtime.workspace import scratch
+from impasto.sources.files import PICTURE_COLUMNS, decode_groups
 from impasto.sources.keyed import KeyedTable
 from impasto.sources.versions import Versions, replace_table
 
@@ -39,7 +41,7 @@ INGESTED_SCHEMA = """file_name string, height int, width int, side int, pixels b
 
 def ingest_rows(pictures: DataFrame, side: int = TENSOR_SIDE) -> DataFrame:
     """Scanned files in `INGESTED_SCHEMA`: 'stored' with a tensor, or 'rejected' with only a name."""
-    described = pictures.withColumn("is_valid", is_valid_image())
+    described = pictures.select(PICTURE_COLUMNS).withColumn("is_valid", is_valid_image())
     tensors = preprocess(described, side, [PACKED, CHANNEL_MEANS, CORNER_MEAN], on_invalid="keep")
     return tensors.selectExpr(
         "file_name",
@@ -67,15 +69,17 @@ class IngestedFolder:
         self.versions = Versions(spark, location)
         self.side = side
 
-    def write(self, pictures: DataFrame) -> None:
-        """Decode, convert and write in one pass, with no shuffle, in place of any earlier output."""
-        self.versions.publish(ingest_rows(pictures, self.side), ["status"], PACKED_OPTIONS)
+    def write(self, files: DataFrame) -> None:
+        """Decode, convert and write a table of files, with no shuffle, in place of any earlier output."""
+        with scratch(files.sparkSession) as folder:
+            groups = (ingest_rows(pictures, self.side) for pictures in decode_groups(files, folder))
+            self.versions.publish(groups, ["status"], PACKED_OPTIONS)
 
-    def write_once(self, scan: Callable[[], DataFrame]) -> bool:
-        """Write unless a complete output exists, in which case `scan` is not even called."""
+    def write_once(self, files: Callable[[], DataFrame]) -> bool:
+        """Write unless a complete output exists, in which case `files` is not even called."""
         missing = self.versions.latest() is None
         if missing:
-            self.write(scan())
+            self.write(files())
         return missing
 
     def files(self) -> DataFrame:

@@ -7,7 +7,7 @@ that stops midway leaves the earlier output in force. Nothing is ever deleted he
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -21,7 +21,7 @@ _VERSION_NAME = re.compile(r"v([0-9]{8})(-[a-z]+)?")
 
 
 def mark_complete(version: Folder) -> None:
-    """Put a version that was not written by Spark into force."""
+    """Put a version into force."""
     version.open_output(MARKER).close()
 
 
@@ -50,16 +50,18 @@ class Versions:
 
     def publish(
         self,
-        frame: DataFrame,
+        rows: DataFrame | Iterable[DataFrame],
         partition_by: Sequence[str] = (),
         options: Mapping[str, str] | None = None,
         tag: str | None = None,
     ) -> Folder:
-        """Write `frame` as the next version, in Parquet."""
+        """Write a table, or its parts one after another, as the next version in Parquet."""
         version = self.upcoming(tag)
-        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", **(options or {})}
-        with defaults(frame.sparkSession, UNSORTED_WRITES if partition_by else {}):
-            frame.write.options(**options).parquet(version.uri, partitionBy=list(partition_by) or None)
+        options = {**(options or {}), "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+        for part in [rows] if isinstance(rows, DataFrame) else rows:
+            with defaults(part.sparkSession, UNSORTED_WRITES if partition_by else {}):
+                part.write.options(**options).parquet(version.uri, "append", list(partition_by) or None)
+        mark_complete(version)
         return version
 
     def require_latest(self) -> Folder:

@@ -1,13 +1,13 @@
 """Streams that keep a table up to date. No row is dropped for coming late, so none has a watermark.
 
-Their state therefore grows with the distinct keys. On a cluster, keep it out of the executors' heap
-by setting `spark.sql.streaming.stateStore.providerClass` to the RocksDB provider.
+Their state therefore grows with the distinct keys. It is kept in RocksDB, off the executors' heap, unless
+the session names another `spark.sql.streaming.stateStore.providerClass`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +18,11 @@ from impasto.kernels.denoiser import Denoiser
 from impasto.operators import frames, labels, losses, sampling
 from impasto.operators.pictures import TENSOR_SIDE
 from impasto.runtime.folders import Folder, Location
-from impasto.runtime.partitions import cores, shuffle_partitions
-from impasto.runtime.session import FEW_LISTING_TASKS, UNSORTED_WRITES, defaults
+from impasto.runtime.session import FEW_LISTING_TASKS, STATE_ON_DISK, defaults
 from impasto.runtime.tasks import ship_library
 from impasto.sources.keyed import KeyedTable
-from impasto.sources.tensor_tables import INGESTED_SCHEMA, PACKED_OPTIONS, ingest_rows
+from impasto.sources.tensor_tables import INGESTED_SCHEMA, IngestedFolder
+from impasto.sources.versions import Versions
 
 _MICRO_BATCH = "micro_batch"
 
@@ -39,17 +39,16 @@ class Follower:
     writer: DataStreamWriter
     output: Folder
     read: Callable[[], DataFrame]
-    sink_settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new input `every` so often, such as '1 minute'; without that, stop once caught up."""
         writer = self.writer.option("checkpointLocation", (self.output / "progress").uri)
-        with defaults(self.spark, self.sink_settings):
+        with defaults(self.spark, STATE_ON_DISK):
             return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived so far, and return the table."""
-        with defaults(self.spark, FEW_LISTING_TASKS | UNSORTED_WRITES):
+        with defaults(self.spark, FEW_LISTING_TASKS):
             self.start().awaitTermination()
         return self.read()
 
@@ -74,19 +73,26 @@ def _upserting(
     return Follower(spark, writer, output, lambda: table.read().drop(_MICRO_BATCH))
 
 
-def follow_pictures(pictures: DataFrame, output: Location, side: int = TENSOR_SIDE) -> Follower:
-    """Append each arriving picture's tensor to a table, and set undecodable files aside.
+def follow_pictures(files: DataFrame, output: Location, side: int = TENSOR_SIDE) -> Follower:
+    """Append the tensor of each arriving file to a table, and set undecodable files aside.
 
-    Spark's file sink lists the files of each micro-batch in a log, so every row counts exactly once.
+    A micro-batch is ingested into a folder of its own unless that is complete, so every file counts exactly once.
     """
-    spark = pictures.sparkSession
+    spark = files.sparkSession
+    ship_library(spark)
     output = Folder.at(spark, output)
     table = output / "table"
-    rows = ingest_rows(pictures.coalesce(max(cores(pictures), shuffle_partitions(pictures))), side)
-    writer = rows.writeStream.format("parquet").partitionBy("status").options(path=table.uri, **PACKED_OPTIONS)
-    # The file sink takes Parquet's own options from the session, not from the writer.
-    settings = {key: value for key, value in PACKED_OPTIONS.items() if key.startswith("parquet.")}
-    return Follower(spark, writer, output, lambda: spark.read.schema(INGESTED_SCHEMA).parquet(table.uri), settings)
+
+    def ingest(arrived: DataFrame, number: int) -> None:
+        IngestedFolder(spark, table / f"batch-{number}", side).write_once(lambda: arrived)
+
+    def read() -> DataFrame:
+        versions = filter(None, (Versions(spark, table / name).latest() for name in table.names()))
+        paths = [version.pattern for version in versions]
+        rows = spark.read.schema(INGESTED_SCHEMA).option("recursiveFileLookup", True).parquet(*paths)
+        return rows.withColumn("status", F.expr("IF(side IS NULL, 'rejected', 'stored')"))
+
+    return Follower(spark, files.select("file_name", "content").writeStream.foreachBatch(ingest), output, read)
 
 
 def follow_label_counts(files: DataFrame, output: Location) -> Follower:

@@ -15,17 +15,16 @@ from impasto.plans.losses import EPOCH_SUMMARY_SQL
 from impasto.plans.scoring import saved_network
 from impasto.runtime.folders import Location
 from impasto.runtime.workspace import output_folder
-from impasto.sources.files import list_packed, stream_pictures, unpack
-from impasto.sources.tables import read_table, stream_table
+from impasto.sources.files import list_packed
+from impasto.sources.tables import stream_table
 from impasto.sources.tensor_tables import ingest_report
 from impasto.streaming import followers
 
 
 def stream_ingest_images(spark: SparkSession, data_dir: Location, output: Location | None = None) -> DataFrame:
     """Ingest the picture folder as a stream of arriving files, and report on every file."""
-    output = output_folder(spark, output, "ingest-stream")
-    inbox = unpack(read_table(spark, data_dir, "image_files"), output / "inbox")
-    return ingest_report(followers.follow_pictures(stream_pictures(spark, inbox), output).catch_up())
+    files = list_packed(stream_table(spark, data_dir, "image_files"))
+    return ingest_report(followers.follow_pictures(files, output_folder(spark, output, "ingest-stream")).catch_up())
 
 
 def stream_label_counts(spark: SparkSession, data_dir: Location, output: Location | None = None) -> DataFrame:

@@ -33,7 +33,7 @@ def test_from_paintings_to_samples_and_an_atlas(run, pictures, tmp_path):
     project = tmp_path / "project"
     assert run("ingest", pictures, project, "--duplicate=Ana", "--side=8") == [["rejected", "1"], ["stored", "2"]]
     run("train", pictures, project, "--side=8", "--epochs=1", "--depth=2", "--width=4")
-    history = run("train", pictures, project, "--side=8", "--epochs=2", "--depth=2", "--width=4", "--reset-rate")
+    history = run("train", pictures, project, "--epochs=2", "--reset-rate")
     assert [row[:2] for row in history] == [["1", "2"], ["2", "2"]]
 
     assert run("generate", project, "--count=2", "--side=12") == [["progress0.png"], ["progress1.png"]]
@@ -41,10 +41,14 @@ def test_from_paintings_to_samples_and_an_atlas(run, pictures, tmp_path):
     with pytest.raises(ValueError, match="multiples of 4"):
         run("generate", project, "--side=10")
 
-    ((file_name, width, height, _),) = run("atlas", project, "--count=5", "--side=8", "--name=first")
+    ((file_name, width, height, _),) = run("atlas", project, "--count=5", "--name=first")
     assert plain.picture_shape((project / "atlases" / file_name).read_bytes()) == (int(height), int(width), 3)
 
 
+def test_audit(run, pictures):
+    assert run("audit", pictures) == [["foreign", "other", "NULL", "NULL", "1"], ["sound", "png", "rgb", "8", "3"]]
+
+
 def test_preview(run, tmp_path):
     (tmp_path / "artists.csv").write_text("id,name\n10,Cy\n9,Ana\n")
     assert run("preview", tmp_path / "artists.csv") == [["1", "9", "Ana"], ["2", "10", "Cy"]]

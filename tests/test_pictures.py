@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from impasto.kernels import pixels
 from impasto.operators import pictures
 from impasto.plans import pictures as jobs
-from impasto.sources.files import scan_pictures
+from impasto.sources.files import decode_pictures, read_folder
 from tests.support import plain
 from tests.support.results import assert_matches_sql, assert_same, keyed, rows, table
 
@@ -37,7 +37,7 @@ def test_image_scan(spark, data_dir):
 def test_jpeg_colours_come_out_blue_first_and_gray_unchanged(spark, tmp_path):
     (tmp_path / "orange.png").write_bytes(plain.flat_jpeg([124, 86, 182], height=2, width=5))
     (tmp_path / "gray.jpg").write_bytes(plain.flat_jpeg([70], height=3, width=1))
-    scanned = keyed(rows(scan_pictures(spark, tmp_path)), "file_name")
+    scanned = keyed(rows(decode_pictures(read_folder(spark, tmp_path))), "file_name")
     assert list(scanned["orange.png"]["data"]) == pytest.approx([50, 100, 200] * 10, abs=1)
     assert list(scanned["gray.jpg"]["data"]) == [70] * 3
 
