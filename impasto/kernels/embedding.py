@@ -68,9 +68,11 @@ def relax(
     """Move the first `movable` of the complex64 `positions`, for one epoch per learning rate.
 
     Each of the `(head, tail, weight)` edges is sampled by its weight. It then pulls its head towards
-    its tail, and pushes the head away from a few points drawn from `crowd`.
+    its tail, and pushes the head away from a few points drawn from `crowd`. An edge whose weight is above 1
+    stands for several, and pulls that many times as hard.
     """
     (heads, tails, weights), (a, b) = edges, curve
+    strengths = np.maximum(weights, 1)
     for rate in rates:
         sampled = np.flatnonzero(random.random(len(weights), np.float32) < weights)
         pushed = heads[sampled].repeat(NEGATIVE_SAMPLES)
@@ -83,4 +85,5 @@ def relax(
             gaps = positions[tails[half]] - positions[heads[half]]
             squares = np.square(gaps.real) + np.square(gaps.imag) + 1e-12
             power = a * squares**b
-            _nudge(positions, movable, heads[half], gaps * (2 * b * power / (squares * (1 + power))), 2 * rate)
+            pulls = gaps * (2 * b * strengths[half] * power / (squares * (1 + power)))
+            _nudge(positions, movable, heads[half], pulls, 2 * rate)

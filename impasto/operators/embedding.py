@@ -1,13 +1,13 @@
 """UMAP on Spark: a weighted neighbour graph, and a layout in which neighbours stay neighbours.
 
-The layout is optimized block by block. Blocks are bounded pieces of the neighbour search's cells, so
+The layout is optimized block by block. Blocks are bounded runs of a random-projection tree, so
 most edges stay inside one. In a sweep each block moves its own points for many epochs while all
 others hold still, and then one shuffle tells every block the new positions that concern it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
 from functools import partial
 
 import numpy as np
@@ -16,169 +16,176 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from impasto.kernels.embedding import memberships, relax, similarity_curve
-from impasto.operators.components import sketch
-from impasto.operators.neighbors import FINGERPRINT, MIN_CELLS, NEIGHBORHOOD, NeighborIndex, Pieces, with_fingerprint
-from impasto.runtime.partitions import salt
+from impasto.operators.components import SUBSPACE, principal_plane, sketch_rows
+from impasto.operators.descent import RECALL, NeighborDescent
+from impasto.operators.neighbors import FINGERPRINT, NEIGHBORHOOD, with_fingerprint
+from impasto.runtime.partitions import broadcast_if_few, salt
 from impasto.runtime.tasks import Derived, derive, from_matrix, map_cogroups, to_matrix, uniform_chunks, value_counts
-from impasto.runtime.workspace import checkpoint
+from impasto.runtime.workspace import checkpoint, checkpoint_and_measure
 
 MIN_DIST = 0.1
 
-# Wider vectors are sketched down to this many values before their neighbours are sought.
-SKETCH_WIDTH = 512
-
-# The share of true neighbours that the layout's graph is meant to have.
-GRAPH_RECALL = 0.96
+# The epochs of a layout, and the sweeps into which they are split. Blocks hear of each other once per sweep.
+EPOCHS, SWEEPS = 200, 5
 
 BLOCK_POINTS = 16_384
 
 # Each point is shown to this many other blocks per sweep, as a sample of the crowd to keep away from.
 AUDIENCE = 7
 
-# The first layout spreads nine points in ten over a disc of this radius.
-START_RADIUS = 10.0
+# The root mean square distance of the first layout's points from its centre.
+START_RADIUS = 7.0
 
 SWEEPS_PER_CHECKPOINT = 8
 
-_POSITIONS = "block int, sample_id bigint, x float, y float, role tinyint"
-_MEMBER, _NEIGHBOR, _BYSTANDER = range(3)
-
+_POSITIONS = "block int, sample_id bigint, x float, y float, role tinyint, weight float"
+_MEMBER, _NEIGHBOR, _PULL, _BYSTANDER = range(4)
 
-def fuzzy_union(edges: DataFrame, neighborhood: int = NEIGHBORHOOD, carry: Sequence[str] = ()) -> DataFrame:
-    """Turn directed edges into one `weight` per pair of `sample_a` below `sample_b`.
 
-    The weight is the chance that either direction holds. With columns to `carry`, `directions` lists
-    them for the one or two edges that made the pair.
-    """
-    fields = ", ".join(["distance", "neighbor_id", *carry])
-    listed = edges.groupBy("sample_id").agg(F.expr(f"sort_array(collect_list(struct({fields}))) AS edges"))
+def _weighted_pairs(edges: DataFrame, neighborhood: int) -> DataFrame:
+    """`fuzzy_union` with the `listers`: the one or two ends that have the other among their neighbours."""
+    listed = edges.groupBy("sample_id").agg(F.expr("sort_array(collect_list(struct(distance, neighbor_id))) AS edges"))
 
     def compute(batch: pa.RecordBatch) -> Derived:
         for _, rows in uniform_chunks(batch, value_counts(batch["distances"])):
             yield rows, [from_matrix(memberships(to_matrix(rows["distances"]), neighborhood))]
 
-    listed = listed.selectExpr("*", "edges.distance AS distances")
+    listed = listed.selectExpr("sample_id", "edges.neighbor_id AS ids", "edges.distance AS distances")
     weighted = derive(listed, compute, "weights array<double>", drops=["distances"])
-    directed = weighted.selectExpr("sample_id", "inline(arrays_zip(edges, weights)) AS (edge, weight)").select(
-        "sample_id", "edge.*", "weight"
-    )
-    measures = [F.expr("sum(weight) - IF(count(*) > 1, min(weight) * max(weight), 0) AS weight")]
-    if carry:
-        measures.append(F.expr(f"collect_list(struct(sample_id, neighbor_id, {', '.join(carry)})) AS directions"))
+    directed = weighted.selectExpr("sample_id", "inline(arrays_zip(ids, weights)) AS (neighbor_id, weight)")
     ends = F.expr("least(sample_id, neighbor_id) AS sample_a"), F.expr("greatest(sample_id, neighbor_id) AS sample_b")
-    return directed.groupBy(*ends).agg(*measures)
+    return directed.groupBy(*ends).agg(
+        F.expr("sum(weight) - IF(count(*) > 1, min(weight) * max(weight), 0) AS weight"),
+        F.expr("array_distinct(array(min(sample_id), max(sample_id))) AS listers"),
+    )
+
+
+def fuzzy_union(edges: DataFrame, neighborhood: int = NEIGHBORHOOD) -> DataFrame:
+    """Turn directed edges into one `weight` per pair of `sample_a` below `sample_b`.
+
+    The weight is the chance that either direction holds.
+    """
+    return _weighted_pairs(edges, neighborhood).drop("listers")
 
 
-def block_links(index: NeighborIndex, blocks: Pieces) -> DataFrame:
+def block_links(graph: NeighborDescent, homes: DataFrame, recall: float = RECALL) -> DataFrame:
     """What each `block` must know: the edges that pull its points, and which `watcher` needs which point.
 
-    An edge pulls both ends if they share a block or both list each other, and else only the end that
-    lists it. So a point that a third of all others list adds one row per block, not one per edge.
+    Every edge pulls both ends. Where only its head lists it and its tail lies in the block `far`, the head's
+    block sums up all such pulls on that tail. So a point that all others list gets one pull per block.
     """
-    # Among few cells, finding out how far to search would cost more than searching exactly.
-    recall = GRAPH_RECALL if len(index.cells) > 2 * MIN_CELLS else 1
-    pairs = fuzzy_union(index.edges(recall), index.neighbors + 1, carry=["home", "neighbor_home"])
-    edges = pairs.selectExpr("weight", "size(directions) = 1 AS one_way", "inline(directions)").selectExpr(
-        "*",
-        f"{blocks.number('home', 'sample_id')} AS near",
-        f"{blocks.number('neighbor_home', 'neighbor_id')} AS far",
+    pairs = _weighted_pairs(graph.edges(recall), graph.neighbors + 1)
+    edges = (
+        pairs.selectExpr("*", "explode(listers) AS head")
+        .selectExpr("head", "IF(head = sample_a, sample_b, sample_a) AS tail", "weight", "size(listers) = 1 AS one_way")
+        .join(broadcast_if_few(homes.toDF("head", "near"), graph.size), "head")
+        .join(broadcast_if_few(homes.toDF("tail", "far"), graph.size), "tail")
     )
     links = edges.selectExpr(
-        """stack(3, near, sample_id, neighbor_id, float(weight), NULL,
-                    IF(near = far AND one_way, near, NULL), neighbor_id, sample_id, float(weight), NULL,
-                    nullif(far, near), neighbor_id, NULL, NULL, near
-           ) AS (block, head, tail, weight, watcher)"""
+        """stack(3, near, head, tail, float(weight), IF(one_way, nullif(far, near), NULL), NULL,
+                    IF(near = far AND one_way, near, NULL), tail, head, float(weight), NULL, NULL,
+                    nullif(far, near), tail, NULL, NULL, NULL, near
+           ) AS (block, head, tail, weight, far, watcher)"""
     )
     return checkpoint(links.where("block IS NOT NULL").distinct())
 
 
-def _first_positions(index: NeighborIndex, blocks: Pieces) -> DataFrame:
-    """Start from the principal plane of the index's sample, with outliers kept from dominating it."""
-    centre = np.median(index.sample, axis=0).astype(np.float64)
-    centred = index.sample - centre
-    lengths = np.linalg.norm(centred, axis=1, keepdims=True)
-    axes = np.zeros((2, index.width))
-    leading = np.linalg.svd(centred / np.maximum(lengths, np.median(lengths) or 1), full_matrices=False).Vh[:2]
-    axes[: len(leading)] = leading
-    axes *= START_RADIUS / (np.quantile(np.linalg.norm(centred @ axes.T, axis=1), 0.9) or 1)
+def _first_positions(graph: NeighborDescent, homes: DataFrame) -> DataFrame:
+    """Start from the principal plane of all vectors, with outliers drawn in so that they do not dominate it."""
+    centre, seed = np.median(graph.probe_sketches, axis=0).astype(np.float64), graph.seed
+    radius = np.median(np.linalg.norm(graph.probe_sketches - centre, axis=1)) or 1
 
     def compute(batch: pa.RecordBatch) -> Derived:
-        plane = np.clip((to_matrix(batch["features"]) - centre) @ axes.T, -2 * START_RADIUS, 2 * START_RADIUS)
-        yield batch, [pa.array(values) for values in plane.T.astype(np.float32)]
+        centred = np.pad(to_matrix(batch["features"]) - centre, [(0, 0), (0, len(centre) == 1)])
+        drawn_in = centred / np.maximum(np.linalg.norm(centred, axis=1, keepdims=True), radius)
+        yield batch, [from_matrix(sketch_rows(drawn_in.astype(np.float32), SUBSPACE, seed))]
 
-    placed = derive(index.located, compute, "x float, y float", drops=["features"])
-    block = blocks.number("home", "sample_id")
-    return placed.selectExpr(f"{block} AS block", "sample_id", "x", "y", f"{_MEMBER}Y AS role")
+    tamed = checkpoint(derive(graph.sketches, compute, "features array<float>", drops=["features"]))
+    plane = principal_plane(tamed, min(max(2, len(centre)), SUBSPACE)).join(broadcast_if_few(homes, graph.size), "sample_id")
+    plane, measured = checkpoint_and_measure(plane, radius="sqrt(avg(x * x + y * y))")
+    # Rounding hides the last bits of sums, which depend on the order of rows.
+    scaled = (f"float(rint({axis} * {START_RADIUS / (measured['radius'] or 1) * 256}D) / 256) AS {axis}" for axis in "xy")
+    return plane.selectExpr("block", "sample_id", *scaled, f"{_MEMBER}Y AS role", "0F AS weight")
 
 
 def _sweep(
     points: pa.Table, links: pa.Table, rates: np.ndarray, curve: tuple, blocks: int, size: int, seeds: tuple
 ) -> pa.Table:
-    """Move one block's members, and address their new positions to the blocks that need them."""
+    """Move one block's members, and address their new positions and summed pulls to the blocks that need them."""
     block = points["block"][0].as_py()
     random = np.random.default_rng([*seeds, block])
-    points = points.sort_by([("role", "ascending"), ("sample_id", "ascending")])
+    points = points.sort_by([(name, "ascending") for name in ("role", "sample_id", "x", "y")])
     ids = points["sample_id"].to_numpy()
     positions = (points["x"].to_numpy() + 1j * points["y"].to_numpy()).astype(np.complex64)
-    members, linked = np.searchsorted(points["role"].to_numpy(), [_NEIGHBOR, _BYSTANDER])
+    members, linked, pulling = np.searchsorted(points["role"].to_numpy(), [_NEIGHBOR, _PULL, _BYSTANDER])
     by_id = np.argsort(ids[:linked])
 
     def rows_of(column: pa.ChunkedArray) -> np.ndarray:
         return by_id[np.searchsorted(ids[:linked], column.to_numpy(), sorter=by_id)]
 
+    edges = links.filter(links["tail"].is_valid()).sort_by([("head", "ascending"), ("tail", "ascending")])
     if len(rates):
-        edges = links.filter(links["tail"].is_valid()).sort_by([("head", "ascending"), ("tail", "ascending")])
         # The crowd holds members and bystanders in the proportion in which they stand for all points.
-        bystanders = np.arange(linked, len(ids))
+        bystanders, summed = np.arange(pulling, len(ids)), points[linked:pulling]
         own = round(len(bystanders) * members / (size - members)) if len(bystanders) else members
         crowd = np.concatenate([np.resize(random.permutation(members), own), bystanders])
-        pulls = rows_of(edges["head"]), rows_of(edges["tail"]), edges["weight"].to_numpy()
-        relax(positions, members, pulls, crowd, rates, curve, random)
+        single_pulls = rows_of(edges["head"]), rows_of(edges["tail"]), edges["weight"].to_numpy()
+        summed_pulls = rows_of(summed["sample_id"]), np.arange(linked, pulling), summed["weight"].to_numpy()
+        relax(positions, members, tuple(map(np.concatenate, zip(single_pulls, summed_pulls))), crowd, rates, curve, random)
+
+    outward = edges.filter(edges["far"].is_valid())
+    pulled, firsts, numbers = np.unique(outward["tail"].to_numpy(), return_index=True, return_inverse=True)
+    strengths, centres = np.bincount(numbers, outward["weight"].to_numpy()), np.zeros(len(pulled), complex)
+    np.add.at(centres, numbers, outward["weight"].to_numpy() * positions[rows_of(outward["head"])])
 
     watched = links.filter(links["watcher"].is_valid())
     audience = min(AUDIENCE, blocks - 1)
     turns = (random.integers(blocks, size=(members, 1)) + np.arange(audience)) % max(1, blocks - 1)
-    mail = {
+
+    def letters(role: int, addressees: np.ndarray, about: np.ndarray, places: np.ndarray, weights=0) -> pa.Table:
+        weights = np.broadcast_to(np.float32(weights), len(about))
+        columns = np.int32(addressees), about, np.float32(places.real), np.float32(places.imag), np.full(len(about), role, np.int8)
+        return pa.table([*columns, weights.copy()], ["block", "sample_id", "x", "y", "role", "weight"])
+
+    shown = {
         _MEMBER: (np.full(members, block), np.arange(members)),
         _NEIGHBOR: (watched["watcher"].to_numpy(), rows_of(watched["head"])),
         _BYSTANDER: (((block + 1 + turns) % blocks).ravel(), np.arange(members).repeat(audience)),
     }
-    addressees, rows = map(np.concatenate, zip(*mail.values()))
-    roles = np.repeat(np.int8(list(mail)), [len(sent) for _, sent in mail.values()])
-    columns = addressees.astype(np.int32), ids[rows], positions.real[rows], positions.imag[rows], roles
-    return pa.table(list(columns), ["block", "sample_id", "x", "y", "role"])
+    pulls = letters(_PULL, outward["far"].to_numpy()[firsts], pulled, centres / np.maximum(strengths, 1e-30), strengths)
+    return pa.concat_tables([pulls, *(letters(role, to, ids[rows], positions[rows]) for role, (to, rows) in shown.items())])
 
 
 def embed(
     vectors: DataFrame,
-    width: int,
     neighborhood: int = NEIGHBORHOOD,
     min_dist: float = MIN_DIST,
-    epochs: int = 200,
-    sweeps: int | None = None,
+    epochs: int = EPOCHS,
+    sweeps: int = SWEEPS,
+    recall: float = RECALL,
     seed: int = 0,
 ) -> DataFrame:
-    """`sample_id`, `x` and `y` for `features` of `width` finite values. The same seed gives the same layout.
+    """`sample_id`, `x` and `y` for finite `features` of one length. The same seed gives the same layout.
 
-    Equal vectors are laid out as one point and share its position. The `epochs` are split into
-    `sweeps`, by default into more the more blocks have to agree.
+    The method is the same at every size and width: a neighbour graph with at least `recall` on the full
+    vectors, and `epochs` split into `sweeps`. Equal vectors are laid out as one point and share its position.
     """
-    narrow = sketch(vectors.select("sample_id", "features"), width, SKETCH_WIDTH, seed)
-    salted = checkpoint(salt(with_fingerprint(narrow), "sample_id"))
+    salted = checkpoint(salt(with_fingerprint(vectors.select("sample_id", "features")), "sample_id"))
     measures = "min(sample_id) AS sample_id", "first(features) AS features", "collect_set(_salt) AS salts"
-    index = NeighborIndex(salted.groupBy(FINGERPRINT).agg(*map(F.expr, measures)), neighborhood, seed)
-    blocks = Pieces(index.members, BLOCK_POINTS)
-    links, positions = block_links(index, blocks), _first_positions(index, blocks)
+    graph = NeighborDescent(salted.groupBy(FINGERPRINT).agg(*map(F.expr, measures)), neighborhood, seed)
+    block_points = max(1, math.ceil(graph.size / max(1, math.ceil(graph.size / BLOCK_POINTS))))
+    blocks = max(1, math.ceil(graph.size / block_points))
+    homes = graph.places.selectExpr("sample_id", f"int(place div {block_points}) AS block")
+    links, positions = block_links(graph, homes, recall), _first_positions(graph, homes)
 
-    sweeps, curve = sweeps or max(4, blocks.count.bit_length()), similarity_curve(min_dist)
-    rates = np.linspace(1, 0, epochs, endpoint=False) ** 2
+    rates, curve = np.linspace(1, 0, epochs, endpoint=False) ** 2, similarity_curve(min_dist)
     # The first sweep has no epochs: it only sends out the starting positions.
     for number, its_rates in enumerate([rates[:0], *np.array_split(rates, sweeps)]):
-        move = partial(_sweep, rates=its_rates, curve=curve, blocks=blocks.count, size=index.size, seeds=(seed, number))
-        positions = map_cogroups(positions, links, "block", blocks.count, move, _POSITIONS)
+        move = partial(_sweep, rates=its_rates, curve=curve, blocks=blocks, size=graph.size, seeds=(seed, number))
+        positions = map_cogroups(positions, links, "block", blocks, move, _POSITIONS)
         if number % SWEEPS_PER_CHECKPOINT == SWEEPS_PER_CHECKPOINT - 1 or number == sweeps:
             positions = checkpoint(positions)
 
-    placed = positions.where(f"role = {_MEMBER}").join(index.vectors, "sample_id")
+    placed = positions.where(f"role = {_MEMBER}").join(graph.vectors, "sample_id")
     placed = placed.selectExpr(*FINGERPRINT, "explode(salts) AS _salt", "double(x) AS x", "double(y) AS y")
     return salted.join(placed, [*FINGERPRINT, "_salt"]).select("sample_id", "x", "y")

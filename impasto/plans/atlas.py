@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from impasto.kernels.denoiser import Denoiser
 from impasto.operators import atlas, frames, overviews, sampling
 from impasto.operators.embedding import embed
-from impasto.plans.frames import LAST_STEP, usable_frames
-from impasto.plans.neighbors import FEATURE_WIDTH, activation_vectors
+from impasto.operators.schedules import COSINE, Schedule
+from impasto.plans.frames import usable_frames
+from impasto.plans.neighbors import activation_vectors
 from impasto.plans.scoring import saved_network
 from impasto.runtime.folders import Location
 from impasto.runtime.workspace import checkpoint, materialize, output_folder
@@ -23,8 +24,8 @@ def _latest_pictures(spark: SparkSession, data_dir: Location) -> DataFrame:
     return frames.quantize(frames.latest(usable_frames(spark, data_dir)))
 
 
-def _place(vectors: DataFrame, width: int, name: str, seed: int) -> DataFrame:
-    return checkpoint(atlas.lay_out(embed(vectors, width, seed=seed).withColumn("atlas_name", F.lit(name))))
+def _place(vectors: DataFrame, name: str, seed: int) -> DataFrame:
+    return checkpoint(atlas.lay_out(embed(vectors, seed=seed).withColumn("atlas_name", F.lit(name))))
 
 
 def atlas_layout(spark: SparkSession, data_dir: Location) -> DataFrame:
@@ -68,7 +69,7 @@ def atlas_from_activations(
     spark: SparkSession, data_dir: Location, output: Location | None = None, name: str = "activations", seed: int = 0
 ) -> DataFrame:
     """Build an atlas from stored activations and frames; give each sample's place and how much of it shows."""
-    layout = _place(activation_vectors(spark, data_dir), FEATURE_WIDTH, name, seed)
+    layout = _place(activation_vectors(spark, data_dir), name, seed)
     placed = checkpoint(layout.join(_latest_pictures(spark, data_dir), "sample_id", "left"))
     painted = atlas.composite(placed.where("pixels IS NOT NULL"))
     tiles = atlas.export_tiles(painted, output_folder(spark, output, "atlas"))
@@ -77,16 +78,18 @@ def atlas_from_activations(
     )
 
 
-def sample_and_place(requests: DataFrame, network: Denoiser, side: int, name: str, seed: int = 0) -> DataFrame:
+def sample_and_place(
+    requests: DataFrame, network: Denoiser, side: int, name: str, seed: int = 0, schedule: Schedule = COSINE
+) -> DataFrame:
     """Sample the requests of one `side`, and lay their pictures out by their activations, ready to paint.
 
     Picture and activations come from one run. Requests of other sides are reported and left out,
     since their activations have another length.
     """
     accepted = sampling.accept_requests(requests, sampling.has_usable_side(network) & F.expr(f"side <=> {side}"))
-    sampled = sampling.sample(accepted, network, [LAST_STEP], capture_at=sampling.ATLAS_TIMESTEP, seed=seed)
+    sampled = sampling.sample(accepted, network, [schedule.timesteps - 1], sampling.ATLAS_TIMESTEP, seed, schedule)
     samples = materialize(frames.quantize(sampled, "state"))
-    return _place(samples, network.architecture.feature_width(side), name, seed).join(samples, "sample_id")
+    return _place(samples, name, seed).join(samples, "sample_id")
 
 
 def activation_atlas(

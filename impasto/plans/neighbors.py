@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from impasto.functions.tensors import is_finite_vector
 from impasto.operators.components import principal_plane
-from impasto.operators.embedding import GRAPH_RECALL, embed, fuzzy_union
+from impasto.operators.descent import RECALL, NeighborDescent
+from impasto.operators.embedding import embed, fuzzy_union
 from impasto.operators.neighbors import nearest_neighbors
 from impasto.runtime.folders import Location
 from impasto.sources.tables import read_table
@@ -37,9 +38,9 @@ QUALIFY neighbor_rank <= 14
 """
 
 
-def knn_graph_approx(spark: SparkSession, data_dir: Location, recall: float = GRAPH_RECALL, seed: int = 0) -> DataFrame:
+def knn_graph_approx(spark: SparkSession, data_dir: Location, recall: float = RECALL, seed: int = 0) -> DataFrame:
     """14 near others for each vector, of which about the share `recall` or more are its true nearest."""
-    return nearest_neighbors(activation_vectors(spark, data_dir), recall=recall, seed=seed)
+    return NeighborDescent(activation_vectors(spark, data_dir), seed=seed).edges(recall)
 
 
 def fuzzy_neighbor_graph(spark: SparkSession, data_dir: Location) -> DataFrame:
@@ -49,7 +50,7 @@ def fuzzy_neighbor_graph(spark: SparkSession, data_dir: Location) -> DataFrame:
 
 def project_2d(spark: SparkSession, data_dir: Location, seed: int = 0) -> DataFrame:
     """A UMAP layout of the vectors."""
-    return embed(activation_vectors(spark, data_dir), FEATURE_WIDTH, seed=seed)
+    return embed(activation_vectors(spark, data_dir), seed=seed)
 
 
 def pca_2d(spark: SparkSession, data_dir: Location) -> DataFrame:

@@ -10,19 +10,21 @@ import pytest
 from pyspark import TaskContext
 
 from impasto.kernels.optimizer import TrainingState
-from impasto.operators import embedding, frames, neighbors, training
+from impasto.operators import descent, embedding, feeding, frames, neighbors, training
 from impasto.operators.losses import summarize_epochs
-from impasto.plans import batching, catalog, diffusion
+from impasto.operators.schedules import COSINE
+from impasto.plans import artists, batching, catalog, diffusion
 from impasto.plans.frames import usable_frames
+from impasto.plans.pictures import flat_images, picture_files
 from impasto.plans.training import training_tensors
 from impasto.runtime import partitions, reduction
 from impasto.runtime.session import defaults
 from impasto.runtime.tasks import map_partitions
-from impasto.runtime.workspace import shared_folder
+from impasto.runtime.workspace import materialize, scratch, shared_folder
 from impasto.sources.checkpoints import RunFolder
-from impasto.sources.files import scan_pictures, unpack
+from impasto.sources.files import decode_pictures
 from impasto.sources.tables import read_table
-from impasto.sources.tensor_tables import IngestedFolder, ingest_report, ingest_rows
+from impasto.sources.tensor_tables import IngestedFolder, ScannedTensors, ingest_report, ingest_rows
 from tests.support import awkward
 from tests.support.results import as_vectors, plan
 
@@ -31,6 +33,11 @@ def read_columns(frame) -> str:
     return " ".join(re.findall("ReadSchema: (.*)", plan(frame)))
 
 
+def shuffled_columns(frame) -> list[list[str]]:
+    """The columns that pass through each shuffle of a plan."""
+    return [re.findall(r"(\w+)#", columns) for columns in re.findall(r"\) Exchange\nInput (.*)", plan(frame))]
+
+
 def test_scans_read_only_the_columns_they_need(spark, awkward_dir):
     assert "content" not in read_columns(catalog.file_catalog(spark, awkward_dir))
     assert read_columns(catalog.label_extract(spark, awkward_dir)) == "struct<file_name:string>"
@@ -40,15 +47,38 @@ def test_scans_read_only_the_columns_they_need(spark, awkward_dir):
 
 
 def test_ingest_shuffles_nothing_and_its_report_reads_no_tensor(spark, generated_dir, tmp_path):
-    pictures = scan_pictures(spark, unpack(read_table(spark, generated_dir, "image_files")))
-    assert "Exchange" not in plan(ingest_rows(pictures))
+    pictures = decode_pictures(picture_files(spark, generated_dir))
+    assert shuffled_columns(ingest_rows(pictures)) == []
     table = IngestedFolder(spark, tmp_path, side=4)
-    table.write(pictures)
+    table.write(picture_files(spark, generated_dir))
     assert "pixels" not in read_columns(ingest_report(table.files()))
     files = [pq.read_metadata(path) for path in tmp_path.rglob("*.parquet")]
     assert max(file.row_group(0).num_rows for file in files) == 16 < max(file.num_rows for file in files)
 
 
+def test_rescans_are_ranked_without_their_pixels(spark, awkward_dir, tmp_path, monkeypatch):
+    # The one split of this table then fills the cluster, as the many of a large table would.
+    monkeypatch.setattr(partitions, "cores", lambda frame: 1)
+    assert "data" not in sum(shuffled_columns(artists.artist_mean_colour(spark, awkward_dir)), [])
+    scans = flat_images(spark, awkward_dir).where("origin IS NOT NULL")
+    assert shuffled_columns(ScannedTensors(spark, tmp_path).changes(scans)) == []
+
+
+def test_training_shuffles_its_tensors_once_and_never_joins_or_rewrites_them(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(feeding, "CACHED_VALUES_PER_TASK", 0)
+    feed = feeding.Feed(training_tensors(spark, awkward_dir), "tensor_id", 192, 16, 5, seed=0)
+    assert len(shuffled_columns(feed.shards())) == 1 and "Join" not in plan(feed.shards())
+    updates = [(plan(rows), frozenset(rows.inputFiles())) for rows in feed.updates(range(1, 4), COSINE)]
+    assert len(updates) == 6 and len({files for _, files in updates}) == 1
+    assert not any(re.search("Exchange|Join", text) or "PushedFilters: [In(cell" not in text for text, _ in updates)
+
+
+def test_scratch_tables_end_with_their_block(spark):
+    with scratch(spark) as folder:
+        assert materialize(spark.range(3), folder).count() == 3 and folder.names()
+    assert not shared_folder(spark).has(folder.name)
+
+
 def test_an_epoch_is_ordered_without_a_single_task_or_a_broadcast(spark, awkward_dir):
     text = plan(batching.epoch_shuffle(spark, awkward_dir))
     assert "SinglePartition" not in text and "Broadcast" not in text
@@ -108,14 +138,13 @@ def test_copies_and_far_clusters_cause_few_visits(spark, monkeypatch):
     assert np.mean(list(visits.values())) < 3
 
 
-def test_a_point_that_all_others_list_does_not_flood_its_block(spark):
+def test_a_point_that_all_others_list_feels_all_their_pulls_without_flooding_its_block(spark):
     points = np.random.default_rng(0).standard_normal((1200, 64))
     points[0] = 0
-    index = neighbors.NeighborIndex(as_vectors(spark, points))
-    assert index.edges().where("neighbor_id = 0").count() == 1199
-    blocks = neighbors.Pieces(index.members, embedding.BLOCK_POINTS)
-    (home,) = index.located.where("sample_id = 0").select("home").first()
-    assert embedding.block_links(index, blocks).where("head = 0").count() <= index.members[home] + 14 + blocks.count
+    graph = descent.NeighborDescent(as_vectors(spark, points))
+    links = embedding.block_links(graph, graph.places.selectExpr("sample_id", "int(place div 100) AS block"))
+    direct, summed = (links.where(condition).count() for condition in ("head = 0 AND tail > 0", "tail = 0 AND far >= 0"))
+    assert direct <= 100 + 14 and direct + summed == 1199
 
 
 def test_a_job_leaves_the_session_as_it_was_and_respects_its_choices(spark):
@@ -153,14 +182,14 @@ def test_training_ends_alike_when_tasks_fail_and_cached_rows_are_lost(spark, awk
 
     undisturbed, sum_gradients = train("undisturbed"), training.sum_gradients
 
-    def sum_with_losses(rows, network, chunks, tasks):
+    def sum_with_losses(rows, network, chunks, **options):
         def failing_chunks(batch):
             yield from chunks(batch)
             if TaskContext.get().attemptNumber() == 0:
                 raise RuntimeError("lost")
 
         spark.catalog.clearCache()
-        return sum_gradients(rows, network, failing_chunks, tasks)
+        return sum_gradients(rows, network, failing_chunks, **options)
 
     monkeypatch.setattr(training, "sum_gradients", sum_with_losses)
     assert np.array_equal(train("disturbed"), undisturbed)
