@@ -186,6 +186,8 @@ def exact_duplicates(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFra
     """
     grace = _Grace(shared_folder(docs.sparkSession), table_bytes)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
+    # A task that is run again after a loss must fold its rows as before, in whatever order they now arrive.
+    texts = texts.sortWithinPartitions("doc_id", "text")
     folded = map_partitions(
         texts, lambda batches: _as_batches(_fold_copies(batches, table_bytes), _RECORD), from_arrow_schema(_RECORD)
     )
