@@ -11,6 +11,7 @@ from impasto.llm.corpus import per_text
 from impasto.llm.words import NOT_NEWLINE, Words, byte_class
 from impasto.runtime.partitions import broadcast_if_few
 from impasto.runtime.tasks import from_matrix, to_matrix
+from impasto.runtime.workspace import checkpoint_and_measure
 
 # The most labelled rows that a model is fitted on.
 SAMPLE_ROWS = 50_000
@@ -94,7 +95,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
         .where(F.col("label").isin(0, 1))
         .join(docs.select("doc_id"), "doc_id", "left_semi")
     )
-    chosen = agreed.orderBy(F.xxhash64("doc_id")).limit(sample_rows)
+    agreed, measured = checkpoint_and_measure(agreed, rows="count(*)")
+    # Only a little more than the sample is gathered for the cut, however many labels there are.
+    likely = F.xxhash64("doc_id") / 2.0**64 + 0.5 <= (1.1 * sample_rows + 100) / max(1, measured["rows"])
+    chosen = agreed.where(likely).orderBy(F.xxhash64("doc_id")).limit(sample_rows)
     labelled = docs.select("doc_id", "text").join(broadcast_if_few(chosen, sample_rows), "doc_id")
     described = per_text(labelled, lambda texts: [from_matrix(_feature_matrix(texts))], "features array<double>")
     examples = labelled.withColumns(described).select("features", "label")
