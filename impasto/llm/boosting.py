@@ -47,7 +47,8 @@ def _apply(tree: Tree, features: np.ndarray) -> np.ndarray:
 def _as_sql(tree: Tree, features: Sequence[str]) -> str:
     if not isinstance(tree, Split):
         return f"{tree!r}D"
-    return f"if({features[tree.feature]} <= {tree.bound}, {_as_sql(tree.low, features)}, {_as_sql(tree.high, features)})"
+    low, high = _as_sql(tree.low, features), _as_sql(tree.high, features)
+    return f"if({features[tree.feature]} <= {tree.bound}, {low}, {high})"
 
 
 @dataclass(frozen=True)
@@ -81,7 +82,9 @@ class BoostedTrees:
         return BoostedTrees(self.trees, *weights.tolist())
 
 
-def fit_trees(features: np.ndarray, labels: np.ndarray, trees: int = 30, depth: int = 4, rate: float = 0.4) -> BoostedTrees:
+def fit_trees(
+    features: np.ndarray, labels: np.ndarray, trees: int = 30, depth: int = 4, rate: float = 0.4
+) -> BoostedTrees:
     """Boost the logistic loss with Newton steps. `features` are integers from 0, one row per example."""
     grown, margin = [], np.zeros(len(labels))
     for _ in range(trees):

@@ -32,7 +32,11 @@ MAX_FILE_BYTES = 64 << 20
 # The more text a chunk has, the fewer of its words are distinct.
 _CHUNK_BYTES = 4 << 20
 
-_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 
 
 def _byte_letters() -> list[str]:
@@ -148,8 +152,12 @@ class Vocabulary:
     def readable(self, decoded: pa.StringArray) -> pa.StringArray:
         """Turn the result of `decode` into the normalized text, with one space between its pieces."""
         values = {ord(letter): value for value, letter in enumerate(_byte_letters())}
-        texts = (" ".join(word.replace(" ", "") for word in f"{text} ".split(f"{self.word_end} ")) for text in decoded.to_pylist())
-        return pa.array([text.translate(values).encode("latin-1").decode(errors="replace").rstrip(" ") for text in texts], pa.string())
+
+        def restore(tokens: str) -> str:
+            words = (word.replace(" ", "") for word in f"{tokens} ".split(f"{self.word_end} "))
+            return " ".join(words).translate(values).encode("latin-1").decode(errors="replace").rstrip(" ")
+
+        return pa.array(map(restore, decoded.to_pylist()), pa.string())
 
 
 def _packed(ids: pa.ListArray) -> pa.BinaryArray:

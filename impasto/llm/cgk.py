@@ -189,7 +189,8 @@ class ItemIndex:
         times = np.ones(len(words), int)
         times[places] = random.integers(0, 3, len(places))
         copy, changed = np.repeat(words, times), offsets_of(times)[places[times[places] > 0]]
-        before, copy[changed], after = np.split(random.integers(1 << 63, size=len(changed) + 16, dtype=np.uint64), [8, -8])
+        strangers = random.integers(1 << 63, size=len(changed) + 16, dtype=np.uint64)
+        before, copy[changed], after = np.split(strangers, [8, -8])
         return np.concatenate([before, copy, after])
 
     def _candidates(self, texts: Sequences, walks: list[_Walk]) -> np.ndarray:

@@ -58,9 +58,10 @@ def as_replies(turns: DataFrame) -> DataFrame:
     """
     role = F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role")
     said = F.struct(F.isnull("turn").alias("unplaced"), "turn", role, whole_text().alias("text"))
-    numbered = number_sorted(turns.select(F.struct("conv_id").alias("tree"), said.alias("said")), "said", "place", ["tree"])
-    return numbered.selectExpr(
-        "tree.conv_id", "place AS message_id", "nullif(place - 1, -1) AS parent_id", "said.role", "said.text", "0D AS score"
+    rows = turns.select(F.struct("conv_id").alias("tree"), said.alias("said"))
+    return number_sorted(rows, "said", "place", ["tree"]).selectExpr(
+        *("tree.conv_id", "place AS message_id", "nullif(place - 1, -1) AS parent_id"),
+        *("said.role", "said.text", "0D AS score"),
     )
 
 
@@ -112,13 +113,14 @@ def format_conversations(messages: DataFrame, branches: int | None = 1, part_tur
     piece, keys = F.concat("opener", "body", "closer"), ["conv_id", "branch", "part"]
     end = F.sum(F.length(piece)).over(Window.partitionBy(keys).orderBy("position")) - F.length("closer")
     span = F.struct((end - F.length("body")).alias("start"), end.alias("end"))
+    in_order = F.sort_array(F.collect_list(F.struct("position", piece.alias("piece"))))
     return (
         turns.withColumn("span", F.when(F.col("learnt"), span))
         .groupBy(keys)
         .agg(
             F.first("path_score").alias("path_score"),
             F.count("*").alias("n_turns"),
-            F.array_join(F.sort_array(F.collect_list(F.struct("position", piece.alias("piece")))).piece, "").alias("formatted"),
+            F.array_join(in_order.piece, "").alias("formatted"),
             F.sort_array(F.collect_list("span")).alias("loss_spans"),
         )
     )

@@ -63,7 +63,7 @@ def connected_components(edges: DataFrame, within: Folder, run_edges: int = RUN_
         # Both sides are stored tables, so adaptive execution can split the rows of a popular parent.
         parents = materialize(parents.withColumnRenamed("node", "parent"), within)
         raised = stars.join(parents, "parent", "left")
-        unsettled = raised.where("above IS NOT NULL").select("parent").union(parents.where("parents > 1").select("parent"))
-        if unsettled.isEmpty():
+        chained, forked = raised.where("above IS NOT NULL"), parents.where("parents > 1")
+        if chained.select("parent").union(forked.select("parent")).isEmpty():
             return stars
         edges = raised.select("node", F.coalesce("above", "parent").alias("parent"))

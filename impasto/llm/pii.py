@@ -51,7 +51,10 @@ class Generator:
 # Possessive repeats and anchored starts keep the patterns linear and their stacks flat on very long runs.
 GENERATORS = (
     Generator(
-        "email", "at_sign", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "true"
+        "email",
+        "at_sign",
+        r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+        "true",
     ),
     Generator("ip", "digit", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _OCTETS),
     Generator("card", "digit", r"[0-9](?:[ -]?[0-9])++", f"length({_DIGITS}) BETWEEN 13 AND 19 AND {_LUHN}"),

@@ -64,7 +64,8 @@ def made_up_examples(spark: SparkSession, rows: int = 5000, seed: int = 0) -> Da
         f"named_struct('kind', '{kind}', 'shapes', {_array(shapes)}, 'leads', {_array(leads)})"
         for kind, shapes, leads in families
     )
-    letter = """CASE mark WHEN '#' THEN string(pmod(xxhash64(i, id), 10)) WHEN '?' THEN chr(97 + pmod(xxhash64(i, id), 26))
+    letter = """CASE mark WHEN '#' THEN string(pmod(xxhash64(i, id), 10))
+        WHEN '?' THEN chr(97 + pmod(xxhash64(i, id), 26))
         WHEN '~' THEN lower(hex(pmod(xxhash64(i, id), 16))) ELSE mark END"""
     span = "named_struct('kind', kind, 'start', length(lead), 'end', length(lead) + length(value))"
     return (

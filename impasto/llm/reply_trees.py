@@ -59,7 +59,8 @@ def best_paths(links: DataFrame, branches: int | None) -> DataFrame:
         )
         paths = materialize(paths, folder)
         for power, table in enumerate(tables[:-1]):
-            earlier = paths.join(table.where("above IS NOT NULL"), "node")
-            earlier = earlier.selectExpr("above AS node", "branch", "path_score", f"position - {1 << power} AS position")
+            earlier = paths.join(table.where("above IS NOT NULL"), "node").selectExpr(
+                "above AS node", "branch", "path_score", f"position - {1 << power} AS position"
+            )
             paths = paths.unionByName(materialize(earlier, folder))
         return materialize(paths)

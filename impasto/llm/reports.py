@@ -8,7 +8,7 @@ can be compared without keeping their texts. The tables are `documents` (`doc_id
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from hashlib import sha256
 from itertools import batched, groupby
 from operator import itemgetter
@@ -20,7 +20,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from impasto.llm import bpe, chat, decontamination, exact_dedup, licenses, pii, quality, secret_scan, simhash, substrings
+from impasto.llm import (
+    bpe,
+    chat,
+    decontamination,
+    exact_dedup,
+    licenses,
+    pii,
+    quality,
+    secret_scan,
+    simhash,
+    substrings,
+)
 from impasto.llm.additive_model import AdditiveModel
 from impasto.llm.pii_examples import made_up_examples
 from impasto.runtime.folders import Folder, Location
@@ -110,7 +121,8 @@ windows AS (
     SELECT *, CASE WHEN count(*) OVER ahead = 35 THEN md5(string_agg(word, ' ') OVER ahead) END AS passage
     FROM words WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)),
 counted AS (SELECT *, count(passage) OVER (PARTITION BY passage) > 1 AS repeated FROM windows),
-marked AS (SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS removed FROM counted)
+marked AS (
+    SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS removed FROM counted)
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
     sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
 FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id
@@ -148,7 +160,7 @@ def contaminated_documents(spark: SparkSession, data_dir: Location) -> DataFrame
         "contaminated",
         "bigint(size(quotes)) AS n_matches",
         "coalesce(array_max(quotes.similarity), 0D) AS similarity",
-        "array_join(transform(quotes, quote -> concat_ws(':', quote.item_id, quote.first_word, quote.end_word)), ',') AS spans",
+        "array_join(transform(quotes, q -> concat_ws(':', q.item_id, q.first_word, q.end_word)), ',') AS spans",
     )
 
 
@@ -174,16 +186,17 @@ def conversation_digests(turns: DataFrame, part_turns: int = chat.PART_TURNS) ->
     schema = StructType([formatted.schema["conv_id"], *StructType.fromDDL(columns)])
     arrow_schema = to_arrow_schema(schema)
 
-    def digest(conv_id: int | None, parts: Sequence[dict]) -> tuple:
+    def digest(conv_id: int | None, parts: Iterable[dict]) -> tuple:
         said, learnt, n_turns, loss_chars, formatted_chars = sha256(), sha256(), 0, 0, 0
         for part in parts:
-            read = [f"{role}\n{text}\n" for role, text in chat.parse_turns(part["formatted"])]
-            masked = "".join(chat.unescape(part["formatted"][span["start"] : span["end"]]) for span in part["loss_spans"])
+            written = part["formatted"]
+            read = [f"{role}\n{text}\n" for role, text in chat.parse_turns(written)]
+            masked = "".join(chat.unescape(written[span["start"] : span["end"]]) for span in part["loss_spans"])
             said.update("".join(read).encode())
             learnt.update(masked.encode())
             n_turns += len(read)
             loss_chars += len(masked)
-            formatted_chars += len(part["formatted"])
+            formatted_chars += len(written)
         return conv_id, n_turns, said.hexdigest(), loss_chars, learnt.hexdigest(), formatted_chars
 
     def read_back(batches: Batches) -> Batches:

@@ -83,13 +83,13 @@ def find_secrets(
         return cut_at(TEXT, rule.pattern, candidate)
 
     accepted = " ".join(f"WHEN {source} THEN {rule.long_enough('span.value')}" for source, rule in enumerate(rules))
-    kinds = ", ".join(literal(rule.kind) for rule in rules)
+    kind = f"array({', '.join(literal(rule.kind) for rule in rules)})[span.rule]"
     for step in (
         f"array({', '.join(map(verified, rules))})",
         located("spans"),
         f"filter(spans, span -> CASE span.source {accepted} END)",
         "sort_array(transform(spans, span -> named_struct('start', span.start, 'rule', span.source, 'end', span.end)))",
-        f"transform(spans, span -> named_struct('kind', array({kinds})[span.rule], 'start', span.start, 'end', span.end))",
+        f"transform(spans, span -> named_struct('kind', {kind}, 'start', span.start, 'end', span.end))",
     ):
         docs = docs.withColumn("spans", F.expr(step))
     return docs.drop(key, satisfied).withColumn("redacted", F.expr(redacted(TEXT, "spans")))

@@ -190,7 +190,8 @@ def _remove_intervals(batches: Batches) -> Batches:
             # One unused place after each text keeps the intervals of neighbouring texts from merging.
             firsts = words.offsets + np.arange(len(texts) + 1)
             shifts = np.repeat(firsts[:-1], pc.list_value_length(lists).fill_null(0).to_numpy())
-            opened, closed = (np.bincount(side.to_numpy() + shifts, minlength=firsts[-1]) for side in lists.flatten().flatten())
+            sides = (side.to_numpy() + shifts for side in lists.flatten().flatten())
+            opened, closed = (np.bincount(side, minlength=firsts[-1]) for side in sides)
             starts, ends = np.flatnonzero(np.diff(np.cumsum(opened - closed) > 0, prepend=False)).reshape(-1, 2).T
             owners = firsts.searchsorted(starts, "right") - 1
             # A cut takes the white space after its last word along, up to the next word or the end of the text.

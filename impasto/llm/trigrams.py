@@ -36,7 +36,9 @@ class Query:
 
     def holds(self, present: Column) -> Column:
         """Whether the query holds for the array of the trigrams that a text has."""
-        tests = (F.array_contains(present, term) if isinstance(term, str) else term.holds(present) for term in self.terms)
+        tests = (
+            F.array_contains(present, term) if isinstance(term, str) else term.holds(present) for term in self.terms
+        )
         return reduce(and_ if self.needs_all else or_, tests, F.lit(self.needs_all))
 
 
@@ -123,12 +125,16 @@ def trigram_query(pattern: str) -> Query:
     return _as_query(_analyse(parsed))
 
 
+def _escaped(letter: str) -> str:
+    return rf"\x{ord(letter):02x}"
+
+
 def _prefix_tree(words: list[str]) -> str:
     """A pattern for sorted words of one length that looks at each character once."""
     if not words[0]:
         return ""
-    branches = groupby(words, lambda word: word[0])
-    return f"(?:{'|'.join(rf'\x{ord(first):02x}' + _prefix_tree([word[1:] for word in same]) for first, same in branches)})"
+    tails = {first: [word[1:] for word in same] for first, same in groupby(words, lambda word: word[0])}
+    return f"(?:{'|'.join(_escaped(first) + _prefix_tree(rest) for first, rest in tails.items())})"
 
 
 def trigram_postings(docs: DataFrame, vocabulary: Collection[str] | None = None) -> DataFrame:
@@ -140,7 +146,7 @@ def trigram_postings(docs: DataFrame, vocabulary: Collection[str] | None = None)
     if vocabulary is None:
         pattern = "(?=([ -~]{3}))"
     else:
-        letters = ("".join(sorted({rf"\x{ord(letter):02x}" for letter in place})) for place in zip(*vocabulary))
+        letters = ("".join(map(_escaped, sorted(set(place)))) for place in zip(*vocabulary))
         pattern = f"(?i)(?={''.join(f'[{place}]' for place in letters)})(?=({_prefix_tree(sorted(vocabulary))}))"
     found = F.array_distinct(F.regexp_extract_all("text", F.lit(pattern), 1))
     return keyed(docs).select(F.explode(F.array_distinct(F.transform(found, F.lower))).alias("trigram"), ROW_KEY)
