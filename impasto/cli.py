@@ -41,11 +41,13 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _settings(spark: SparkSession, options: argparse.Namespace) -> Training:
     """The settings that the project's run has saved, or else the defaults, with those of the command line."""
     saved = Training.saved_in(RunFolder(spark, Folder.at(spark, options.project) / "run")) or Training()
-    return replace(saved, **{name: value for name, value in vars(options).items() if name in vars(saved) and value is not None})
+    given = {name: value for name, value in vars(options).items() if name in vars(saved) and value is not None}
+    return replace(saved, **given)
 
 
 def _ingested(spark: SparkSession, options: argparse.Namespace, keep_checkpoints: int | None = None) -> Project:
-    project = Project(read_folder(spark, options.pictures), options.project, _settings(spark, options), keep_checkpoints)
+    files = read_folder(spark, options.pictures)
+    project = Project(files, options.project, _settings(spark, options), keep_checkpoints)
     project.ingest(list(project.clean(options.duplicate)))
     return project
 
@@ -74,7 +76,8 @@ def _trained(spark: SparkSession, options: argparse.Namespace) -> tuple:
 def _generate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Sample new pictures into the project's folder `samples`."""
     project, network, settings, requests = _trained(spark, options)
-    return sampling.generate(requests, network, project / "samples", settings.seed, settings.schedule).select("file_name")
+    samples = sampling.generate(requests, network, project / "samples", settings.seed, settings.schedule)
+    return samples.select("file_name")
 
 
 def _atlas(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

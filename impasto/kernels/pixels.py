@@ -105,5 +105,5 @@ def encode_png(rgb: bytes, width: int) -> bytes:
 
 def png_file(chunks: Iterable[bytes]) -> bytes:
     """A PNG file of chunks that are each given as type and body."""
-    framed = (struct.pack(">I", len(chunk) - 4) + chunk + struct.pack(">I", zlib.crc32(chunk)) for chunk in (*chunks, b"IEND"))
+    framed = ((len(chunk) - 4).to_bytes(4) + chunk + zlib.crc32(chunk).to_bytes(4) for chunk in (*chunks, b"IEND"))
     return PNG_SIGNATURE + b"".join(framed)

@@ -101,13 +101,38 @@ def _first_positions(graph: NeighborDescent, homes: DataFrame) -> DataFrame:
         yield batch, [from_matrix(sketch_rows(drawn_in.astype(np.float32), SUBSPACE, seed))]
 
     tamed = checkpoint(derive(graph.sketches, compute, "features array<float>", drops=["features"]))
-    plane = principal_plane(tamed, min(max(2, len(centre)), SUBSPACE)).join(broadcast_if_few(homes, graph.size), "sample_id")
+    plane = principal_plane(tamed, min(max(2, len(centre)), SUBSPACE))
+    plane = plane.join(broadcast_if_few(homes, graph.size), "sample_id")
     plane, measured = checkpoint_and_measure(plane, radius="sqrt(avg(x * x + y * y))")
+    scale = START_RADIUS / (measured["radius"] or 1)
     # Rounding hides the last bits of sums, which depend on the order of rows.
-    scaled = (f"float(rint({axis} * {START_RADIUS / (measured['radius'] or 1) * 256}D) / 256) AS {axis}" for axis in "xy")
+    scaled = (f"float(rint({axis} * {scale * 256}D) / 256) AS {axis}" for axis in "xy")
     return plane.selectExpr("block", "sample_id", *scaled, f"{_MEMBER}Y AS role", "0F AS weight")
 
 
+def _letters(
+    role: int, addressees: np.ndarray, about: np.ndarray, places: np.ndarray, weights: np.ndarray | float = 0
+) -> pa.Table:
+    columns = {
+        "block": addressees.astype(np.int32),
+        "sample_id": about,
+        "x": places.real.astype(np.float32),
+        "y": places.imag.astype(np.float32),
+        "role": np.full(len(about), role, np.int8),
+        "weight": np.full(len(about), weights, np.float32),
+    }
+    return pa.table(columns)
+
+
+def _summed_pulls(edges: pa.Table, heads: np.ndarray) -> pa.Table:
+    """One letter per tail of `edges`, with their total weight and the weighted centre of their `heads`."""
+    tails, firsts, numbers = np.unique(edges["tail"].to_numpy(), return_index=True, return_inverse=True)
+    weights, centres = edges["weight"].to_numpy(), np.zeros(len(tails), complex)
+    totals = np.bincount(numbers, weights)
+    np.add.at(centres, numbers, weights * heads)
+    return _letters(_PULL, edges["far"].to_numpy()[firsts], tails, centres / np.maximum(totals, 1e-30), totals)
+
+
 def _sweep(
     points: pa.Table, links: pa.Table, rates: np.ndarray, curve: tuple, blocks: int, size: int, seeds: tuple
 ) -> pa.Table:
@@ -131,29 +156,20 @@ def _sweep(
         crowd = np.concatenate([np.resize(random.permutation(members), own), bystanders])
         single_pulls = rows_of(edges["head"]), rows_of(edges["tail"]), edges["weight"].to_numpy()
         summed_pulls = rows_of(summed["sample_id"]), np.arange(linked, pulling), summed["weight"].to_numpy()
-        relax(positions, members, tuple(map(np.concatenate, zip(single_pulls, summed_pulls))), crowd, rates, curve, random)
+        pulls = tuple(map(np.concatenate, zip(single_pulls, summed_pulls)))
+        relax(positions, members, pulls, crowd, rates, curve, random)
 
     outward = edges.filter(edges["far"].is_valid())
-    pulled, firsts, numbers = np.unique(outward["tail"].to_numpy(), return_index=True, return_inverse=True)
-    strengths, centres = np.bincount(numbers, outward["weight"].to_numpy()), np.zeros(len(pulled), complex)
-    np.add.at(centres, numbers, outward["weight"].to_numpy() * positions[rows_of(outward["head"])])
-
     watched = links.filter(links["watcher"].is_valid())
     audience = min(AUDIENCE, blocks - 1)
     turns = (random.integers(blocks, size=(members, 1)) + np.arange(audience)) % max(1, blocks - 1)
-
-    def letters(role: int, addressees: np.ndarray, about: np.ndarray, places: np.ndarray, weights=0) -> pa.Table:
-        weights = np.broadcast_to(np.float32(weights), len(about))
-        columns = np.int32(addressees), about, np.float32(places.real), np.float32(places.imag), np.full(len(about), role, np.int8)
-        return pa.table([*columns, weights.copy()], ["block", "sample_id", "x", "y", "role", "weight"])
-
     shown = {
         _MEMBER: (np.full(members, block), np.arange(members)),
         _NEIGHBOR: (watched["watcher"].to_numpy(), rows_of(watched["head"])),
         _BYSTANDER: (((block + 1 + turns) % blocks).ravel(), np.arange(members).repeat(audience)),
     }
-    pulls = letters(_PULL, outward["far"].to_numpy()[firsts], pulled, centres / np.maximum(strengths, 1e-30), strengths)
-    return pa.concat_tables([pulls, *(letters(role, to, ids[rows], positions[rows]) for role, (to, rows) in shown.items())])
+    mail = [_letters(role, addressees, ids[rows], positions[rows]) for role, (addressees, rows) in shown.items()]
+    return pa.concat_tables([*mail, _summed_pulls(outward, positions[rows_of(outward["head"])])])
 
 
 def embed(

@@ -52,7 +52,9 @@ def map_partitions(
     return frame.mapInArrow(run, schema)
 
 
-def map_groups(frame: DataFrame, group: str, groups: int, transform: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+def map_groups(
+    frame: DataFrame, group: str, groups: int, transform: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
     """Call `transform` on the rows of each of `groups` numbered groups, which must be bounded."""
     ship_library(frame.sparkSession)
     return deal_out(frame, group, groups).groupBy(group).applyInArrow(lambda rows: transform(rows), schema)

@@ -105,7 +105,9 @@ def decode_groups(files: DataFrame, within: Folder, report: bool = False) -> Ite
 
 
 def decode_pictures(
-    files: DataFrame, then: Callable[[DataFrame], DataFrame] = lambda rows: rows.select(PICTURE_COLUMNS), report: bool = False
+    files: DataFrame,
+    then: Callable[[DataFrame], DataFrame] = lambda rows: rows.select(PICTURE_COLUMNS),
+    report: bool = False,
 ) -> DataFrame:
     """Decode every file as JPEG or PNG by its content, whatever its name, without shuffling any pixels.
 

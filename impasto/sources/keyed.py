@@ -77,7 +77,9 @@ class KeyedTable:
         rivals = candidates.selectExpr(*self.keys, *self.recency, "false AS _held")
         if parts := self._parts():
             rivals = rivals.union(self._rows(parts).selectExpr(*self.keys, *self.recency, "true"))
-        versions = rivals.groupBy(*self.keys, *self.recency).agg(F.expr("max(_held) AS _held"), F.expr("count_if(NOT _held) AS _new"))
+        versions = rivals.groupBy(*self.keys, *self.recency).agg(
+            F.expr("max(_held) AS _held"), F.expr("count_if(NOT _held) AS _new")
+        )
         newest = rivals.groupBy(self.keys).agg(F.expr(f"max({recency}) AS _newest"))
         judged = versions.where("_new > 0").join(newest, self.keys)
         judged = judged.selectExpr(f"{identity} AS _identity", f"_held OR {recency} < _newest AS _loses", "_new")

@@ -47,7 +47,8 @@ class Shelves:
 
         There is always a group, if only an empty one.
         """
-        groups = batched((row.shelf for row in self.manifest.select("shelf").distinct().toLocalIterator()), GROUP_SHELVES)
+        names = (row.shelf for row in self.manifest.select("shelf").distinct().toLocalIterator())
+        groups = batched(names, GROUP_SHELVES)
         shelves = next(groups, None) or [self.folder.unused("empty").create().name]
         while shelves:
             listed = broadcast_if_few(self.manifest.where(F.col("shelf").isin(*shelves)), len(shelves) * SHELF_FILES)
@@ -68,7 +69,9 @@ class Shelves:
         return found.join(self.manifest, "slot").select("file_name", "size_bytes")
 
 
-def shelve(files: DataFrame, within: Folder, prepare: Prepare = lambda content: ((), content), notes: str = "") -> Shelves:
+def shelve(
+    files: DataFrame, within: Folder, prepare: Prepare = lambda content: ((), content), notes: str = ""
+) -> Shelves:
     """Lay out the `content` of `files` in the scratch folder `within`. `notes` declares what `prepare` notes.
 
     Every attempt of a task fills shelves of its own, so those of a failed one are simply never read.
