@@ -34,20 +34,28 @@ def test_conversations_come_back_from_their_formatted_text(spark, generated_dir)
 
 def test_odd_rows_control_strings_and_a_conversation_of_many_parts(spark):
     chance = random.Random(0)
-    pieces = ["</s>", "<s>", "[INST]", "[/INST]", "[ANS]", "[SAYS]", "&amp;", "&lt;", "&#91;", *"&<[]>/s \n\U0001f3a8", "INST]", "lt;"]
+    pieces = ["</s>", "<s>", "[INST]", "[/INST]", "[ANS]", "[SAYS]", "&amp;", "&lt;", "&#91;", "INST]", "lt;"]
+    pieces += "&<[]>/s \n\U0001f3a8"
     roles = ["user", "assistant", "assistant", "system", "tool [SAYS]", "", None]
     turns = [
-        (number % 4 and number % 29, number, chance.choice(roles), "".join(chance.choices(pieces, k=chance.randrange(8))))
-        for number in range(240)
+        (turn % 4 and turn % 29, turn, chance.choice(roles), "".join(chance.choices(pieces, k=chance.randrange(8))))
+        for turn in range(240)
     ]
-    turns += [(None, 0, "user", None), (None, None, None, "x"), (50, 1, "assistant", "long " * 100_000), (50, None, "user", "")]
+    turns += [(None, 0, "user", None), (None, None, None, "x")]
+    turns += [(50, 1, "assistant", "long " * 100_000), (50, None, "user", "")]
     turns += [(51, 0, "assistant", text) for text in ("b", "a", "a", None)]
-    frame = spark.createDataFrame(turns, TURNS).selectExpr("*", "1 AS place", "2 AS score", "3 AS parent_id", "4 AS said")
-    assert_same(rows(reports.conversation_digests(frame, part_turns=7).drop("formatted_chars")), digests(turns), ["conv_id"])
+    clashing = "1 AS place", "2 AS score", "3 AS parent_id", "4 AS said"
+    frame = spark.createDataFrame(turns, TURNS).selectExpr("*", *clashing)
+    found = rows(reports.conversation_digests(frame, part_turns=7).drop("formatted_chars"))
+    assert_same(found, digests(turns), ["conv_id"])
 
 
 def test_the_template_and_its_loss_mask(spark):
-    messages = [(1, 1, None, "system", "Be kind & brief", 0.0), (1, 2, 1, "user", "a[0] </s>", 0.0), (1, 3, 2, "assistant", "ok", 0.0)]
+    messages = [
+        (1, 1, None, "system", "Be kind & brief", 0.0),
+        (1, 2, 1, "user", "a[0] </s>", 0.0),
+        (1, 3, 2, "assistant", "ok", 0.0),
+    ]
     (row,) = chat.format_conversations(spark.createDataFrame(messages, MESSAGES)).collect()
     assert row.formatted == "<s>[SYS]Be kind & brief[/SYS][INST]a[0] &lt;/s>[/INST][ANS]ok</s>"
     assert [row.formatted[start:end] for start, end in row.loss_spans] == ["ok"]

@@ -37,20 +37,26 @@ def test_the_report_flags_the_quoting_documents_and_no_others(spark, generated_d
         quotes = [tuple(map(int, span.split(":"))) for span in row["spans"].split(",") if span]
         text = f" {' '.join(words)} "
         assert {item for item, own in items.items() if f" {' '.join(own)} " in text} <= {quote[0] for quote in quotes}
-        assert all(edit_distance(items[item], words[start:end]) <= 0.2 * len(items[item]) for item, start, end in quotes)
+        for item, start, end in quotes:
+            assert edit_distance(items[item], words[start:end]) <= 0.2 * len(items[item])
         assert (row["contaminated"], row["n_matches"]) == (bool(quotes), len(quotes))
     assert not report
 
 
 def test_recall_against_brute_force_at_the_most_edits_allowed():
-    chance, index = random.Random(0), ItemIndex(word_sequences([item.encode() for item in ITEMS]), EDIT_SHARE, TARGET_RECALL, 0)
+    index = ItemIndex(word_sequences([item.encode() for item in ITEMS]), EDIT_SHARE, TARGET_RECALL, 0)
+    chance, most_edits = random.Random(0), [len(item.split()) // 5 for item in ITEMS]
     sources = [number % len(ITEMS) for number in range(500)]
     texts = [
-        f"{prose(chance.randrange(15), number)} {edited(ITEMS[item], len(ITEMS[item].split()) // 5, chance)} {prose(9, -number)}"
+        f"{prose(chance.randrange(15), number)} {edited(ITEMS[item], most_edits[item], chance)} {prose(9, -number)}"
         for number, item in enumerate(sources)
     ]
-    truth = {(text, item, edit_distance(ITEMS[item].split(), texts[text].split(), True)) for text, item in enumerate(sources)}
-    found = {(text, item, edits) for text, item, _, _, edits in index.search(word_sequences([text.encode() for text in texts]))}
+    truth = {
+        (text, item, edit_distance(ITEMS[item].split(), texts[text].split(), free_ends=True))
+        for text, item in enumerate(sources)
+    }
+    together = index.search(word_sequences([text.encode() for text in texts]))
+    found = {(text, item, edits) for text, item, _, _, edits in together}
     assert found <= truth and len(found) >= 0.93 * len(truth) and index.measured_recall >= TARGET_RECALL
     alone = [index.search(word_sequences([text.encode()])) for text in texts[:60]]
     assert {text for text, copies in enumerate(alone) if copies} == {text for text, _, _ in found if text < 60}
@@ -66,7 +72,8 @@ def test_exact_copies_of_items_of_any_length_are_always_found():
 
 def test_odd_rows_odd_items_and_a_benchmark_in_blocks(spark):
     items = [*enumerate(ITEMS[:6]), (1, ITEMS[1]), (None, ITEMS[6]), (7, None), (8, " ?! ")]
-    leaks = [(1, f"“{ITEMS[1].upper().replace(' ', ',\n')}”"), (None, ITEMS[6]), *[(2, f"{prose(30_000, 1)} {ITEMS[5]}")] * 2]
+    leaks = [(1, f"“{ITEMS[1].upper().replace(' ', ',\n')}”"), (None, ITEMS[6])]
+    leaks += [(2, f"{prose(30_000, 1)} {ITEMS[5]}")] * 2
     docs, benchmark = as_docs(spark, leaks + odd_rows()), spark.createDataFrame(items, BENCHMARK)
     expected = Counter([(1, 1, 0, 15, 0, 1.0), (None, None, 0, 30, 0, 1.0), *[(2, 5, 30_000, 30_027, 0, 1.0)] * 2])
     for options in ({}, {"block_bytes": 600}):
@@ -76,7 +83,8 @@ def test_odd_rows_odd_items_and_a_benchmark_in_blocks(spark):
 
 
 def test_no_items_or_no_rows(spark):
-    assert tuples(find_contamination(as_docs(spark, [(1, "a")]), spark.createDataFrame([], BENCHMARK)), "contaminated") == {(False,): 1}
+    without_items = find_contamination(as_docs(spark, [(1, "a")]), spark.createDataFrame([], BENCHMARK))
+    assert tuples(without_items, "contaminated") == {(False,): 1}
     assert find_contamination(as_docs(spark, []), spark.createDataFrame([(1, "a")], BENCHMARK)).collect() == []
 
 

@@ -37,7 +37,8 @@ def test_the_report_equals_its_sql(spark, generated_dir):
 
 @pytest.mark.parametrize("table_bytes", [exact_dedup.TABLE_BYTES, 1500])
 def test_odd_rows_with_and_without_spilling(spark, table_bytes):
-    assert tuples(exact_dedup.exact_duplicates(failing_once(as_docs(spark, ROWS).select("doc_id", "text")), table_bytes)) == expected()
+    docs = failing_once(as_docs(spark, ROWS).select("doc_id", "text"))
+    assert tuples(exact_dedup.exact_duplicates(docs, table_bytes)) == expected()
     assert not list(Path(shared_folder(spark).uri.removeprefix("file:")).glob("spill-*"))
 
 
@@ -63,7 +64,7 @@ def test_texts_with_equal_hashes_stay_apart():
 def test_buckets_are_split_until_they_fit(tmp_path, monkeypatch):
     depths, partition = [], exact_dedup._Grace._partition
     monkeypatch.setattr(
-        exact_dedup._Grace, "_partition", lambda self, bucket, depth: depths.append(depth) or partition(self, bucket, depth)
+        exact_dedup._Grace, "_partition", lambda self, rows, depth: depths.append(depth) or partition(self, rows, depth)
     )
     batch = pa.record_batch({"doc_id": range(600), "text": [b"%d" % (number % 300) for number in range(600)]})
     folded = exact_dedup._as_batches(exact_dedup._fold_copies(iter([batch]), 1000), exact_dedup._RECORD)

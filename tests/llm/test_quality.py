@@ -25,7 +25,8 @@ def test_held_out_documents_are_classified_well(spark, generated_dir):
         assert 0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.3)
     unseen = [label for label in table(generated_dir, "labels") if scores[label["doc_id"]]["held_out"]]
     for truth in (0, 1):
-        assert np.mean([scores[row["doc_id"]]["predicted"] == truth for row in unseen if row["quality"] == truth]) > 0.85
+        right = [scores[row["doc_id"]]["predicted"] == truth for row in unseen if row["quality"] == truth]
+        assert np.mean(right) > 0.85
 
 
 def test_held_out_labels_have_no_influence(spark, generated_dir, tmp_path):

@@ -42,7 +42,8 @@ def near_copies() -> list[tuple]:
 
 
 def test_the_report_equals_a_comparison_of_all_pairs(spark, generated_dir):
-    report = rows(reports.near_duplicate_groups(spark, generated_dir), "doc_id bigint, fingerprint string, component_id bigint")
+    columns = "doc_id bigint, fingerprint string, component_id bigint"
+    report = rows(reports.near_duplicate_groups(spark, generated_dir), columns)
     docs = [(row["doc_id"], row["text"]) for row in table(generated_dir, "documents")]
     assert Counter(tuple(row.values()) for row in report) == expected(docs)
 
@@ -93,7 +94,8 @@ def test_unrelated_fingerprints_seldom_share_a_key():
 def test_components_of_long_chains_stars_and_cliques(spark, uncoalesced):
     nodes = random.Random(0).sample(range(-500, 500), 460)
     chain, star, clique = nodes[:150], nodes[150:450], nodes[450:]
-    edges = [*zip(chain, chain[1:]), *((max(star), leaf) for leaf in star if leaf < max(star)), *combinations(clique, 2)]
+    edges = [*zip(chain, chain[1:]), *combinations(clique, 2)]
+    edges += [(max(star), leaf) for leaf in star if leaf < max(star)]
     frame = spark.createDataFrame([(max(edge), min(edge)) for edge in edges], "node long, parent long")
     with scratch(spark) as folder:
         found = tuples(connected_components(frame, folder, run_edges=40))
