@@ -143,7 +143,7 @@ def test_a_point_that_all_others_list_feels_all_their_pulls_without_flooding_its
     points[0] = 0
     graph = descent.NeighborDescent(as_vectors(spark, points))
     links = embedding.block_links(graph, graph.places.selectExpr("sample_id", "int(place div 100) AS block"))
-    direct, summed = (links.where(condition).count() for condition in ("head = 0 AND tail > 0", "tail = 0 AND far >= 0"))
+    direct, summed = links.where("head = 0 AND tail > 0").count(), links.where("tail = 0 AND far >= 0").count()
     assert direct <= 100 + 14 and direct + summed == 1199
 
 
