@@ -99,14 +99,13 @@ def sampled_recall(edges, points: np.ndarray) -> float:
     return np.mean([edge["distance"] <= reach[edge["sample_id"]] * (1 + 1e-9) for edge in found])
 
 
-def test_the_approximate_search_grows_about_linearly_in_one_diffuse_cluster(spark, monkeypatch):
-    monkeypatch.setattr(descent, "LEAF_ROWS", 256)
+def test_the_approximate_search_grows_about_linearly_in_one_diffuse_cluster(spark):
     compared = []
-    for size in (2500, 10_000):
+    for size in (5000, 20_000):
         points = clusters(size, 32, centres=1)
         graph = descent.NeighborDescent(as_vectors(spark, points))
         assert 0.92 <= sampled_recall(graph.edges(), points) < 1
-        compared.append(graph.compared)
+        compared.append(graph.compared.value)
     assert compared[1] <= 6 * compared[0]
 
 
