@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
@@ -32,6 +33,8 @@ MAX_FILE_BYTES = 64 << 20
 # The more text a chunk has, the fewer of its words are distinct.
 _CHUNK_BYTES = 4 << 20
 
+_DECODED_ROWS = 256
+
 _NORMALIZERS = [
     {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
@@ -197,8 +200,10 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, readable: bool = False) -
     ship_library(encoded.sparkSession)
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def compute(ids: pa.Array) -> pa.Array:
-        texts = shared.value.decode(ids)
-        return shared.value.readable(texts) if readable else texts
+    def compute(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in columns:
+            for start in range(0, len(ids), _DECODED_ROWS):
+                texts = shared.value.decode(ids[start : start + _DECODED_ROWS])
+                yield shared.value.readable(texts) if readable else texts
 
     return encoded.withColumn("decoded", F.arrow_udf(compute, "string")("token_ids"))

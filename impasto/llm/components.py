@@ -12,8 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from impasto.llm.corpus import whole_groups
 from impasto.runtime.folders import Folder
-from impasto.runtime.tasks import Batches, map_partitions, whole_groups
+from impasto.runtime.tasks import Batches, map_partitions
 from impasto.runtime.workspace import materialize
 
 EDGES = "node long, parent long"

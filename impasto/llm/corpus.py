@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from impasto.runtime.tasks import ship_library
+from impasto.runtime.tasks import Batches, ship_library
 
 # Tasks work on this many bytes of text at a time, so that the arrays they derive stay in the CPU's cache.
 CHUNK_BYTES = 1 << 20
@@ -48,6 +48,26 @@ def keep_rows(docs: DataFrame, key: Column, kept: DataFrame) -> DataFrame:
     return matched.withColumn(rank, first).where(F.col(rank) == 1).drop(name, rank)
 
 
+def whole_groups(batches: Batches, key: str, rows: int) -> Batches:
+    """Recut batches that are sorted by `key` into pieces of about `rows` rows, never within a group.
+
+    The key must be a number that is never null, and the groups must be bounded.
+    """
+    held, count, last = [], 0, None
+    for batch in batches:
+        keys, start = batch[key].to_numpy(), 0
+        while start < len(keys):
+            if count >= rows and keys[start] != last:
+                yield pa.concat_batches(held)
+                held, count = [], 0
+            last = keys[min(start + max(1, rows - count), len(keys)) - 1]
+            end = int(keys.searchsorted(last, "right"))
+            held.append(batch.slice(start, end - start))
+            count, start = count + end - start, end
+    if held:
+        yield pa.concat_batches(held)
+
+
 def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[slice, list[bytes]]]:
     """Cut a column of texts without nulls into runs of rows of about `chunk_bytes`, as UTF-8."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + 64

@@ -41,7 +41,7 @@ _ENTRY_BYTES, _ID_BYTES = 300, 40
 _RECORD = pa.schema(
     {"doc_id": pa.int64(), "leader": pa.int64(), "digest": pa.binary(), "rows": pa.int64(), "text": pa.binary()}
 )
-_VERDICT = _RECORD.remove(4).append(pa.field("keep_id", pa.int64()))
+_GROUPED = _RECORD.remove(4).append(pa.field("keep_id", pa.int64()))
 
 
 @dataclass(slots=True)
@@ -127,7 +127,7 @@ class _Grace:
     shared: Folder
     table_bytes: int
 
-    def judge(self, batches: Batches) -> Iterator[tuple]:
+    def group(self, batches: Batches) -> Iterator[tuple]:
         """A partition can be read only once, so it is held in memory if it is small and spilled if not."""
         held, size = [], 0
         for batch in batches:
@@ -192,12 +192,12 @@ def exact_duplicates(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFra
         texts, lambda batches: _as_batches(_fold_copies(batches, table_bytes), _RECORD), from_arrow_schema(_RECORD)
     )
     buckets = folded.repartition("digest", F.when(F.col("text").isNull(), F.col("doc_id")))
-    judged = map_partitions(
-        buckets, lambda batches: _as_batches(grace.judge(batches), _VERDICT), from_arrow_schema(_VERDICT)
+    grouped = map_partitions(
+        buckets, lambda batches: _as_batches(grace.group(batches), _GROUPED), from_arrow_schema(_GROUPED)
     )
     leader_first = Window.partitionBy("digest", "leader").orderBy(F.col("rows").desc_nulls_last())
     keep_id = F.first("keep_id").over(leader_first)
-    return judged.select(
+    return grouped.select(
         "doc_id",
         keep_id.alias("keep_id"),
         F.first("rows").over(leader_first).alias("group_size"),

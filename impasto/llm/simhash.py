@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from impasto.llm.components import EDGES, Forest, connected_components
-from impasto.llm.corpus import ROW_KEY, keep_rows, keyed, per_text, row_key
+from impasto.llm.corpus import ROW_KEY, keep_rows, keyed, per_text, row_key, whole_groups
 from impasto.llm.golay import fuzzy_keys
 from impasto.runtime.folders import Folder
 from impasto.runtime.partitions import broadcast_if_few, spread_by
-from impasto.runtime.tasks import Batches, map_partitions, slices, whole_groups
+from impasto.runtime.tasks import Batches, map_partitions, slices
 from impasto.runtime.workspace import materialize, scratch
 
 SHINGLE_WORDS = 4

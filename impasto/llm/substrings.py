@@ -29,12 +29,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_128_digest
 
-from impasto.llm.corpus import ROW_KEY, keyed, text_chunks
+from impasto.llm.corpus import ROW_KEY, keyed, text_chunks, whole_groups
 from impasto.llm.fm_index import FMIndex
 from impasto.llm.words import Words, offsets_of, ranges
 from impasto.runtime.folders import Folder
 from impasto.runtime.partitions import spread_by
-from impasto.runtime.tasks import Batches, map_partitions, whole_groups
+from impasto.runtime.tasks import Batches, map_partitions
 from impasto.runtime.workspace import materialize, scratch
 
 WINDOW_WORDS = 35
