@@ -107,26 +107,6 @@ def slices(batch: pa.RecordBatch, rows: int) -> Batches:
     return (batch.slice(start, rows) for start in range(0, batch.num_rows, rows))
 
 
-def whole_groups(batches: Batches, key: str, rows: int) -> Batches:
-    """Recut batches that are sorted by `key` into pieces of about `rows` rows, never within a group.
-
-    The key must be a number that is never null, and the groups must be bounded.
-    """
-    held, count, last = [], 0, None
-    for batch in batches:
-        keys, start = batch[key].to_numpy(), 0
-        while start < len(keys):
-            if count >= rows and keys[start] != last:
-                yield pa.concat_batches(held)
-                held, count = [], 0
-            last = keys[min(start + max(1, rows - count), len(keys)) - 1]
-            end = int(keys.searchsorted(last, "right"))
-            held.append(batch.slice(start, end - start))
-            count, start = count + end - start, end
-    if held:
-        yield pa.concat_batches(held)
-
-
 def uniform_chunks(
     batch: pa.RecordBatch, sizes: np.ndarray, budget: int = CHUNK_VALUES
 ) -> Iterator[tuple[int, pa.RecordBatch]]:
