@@ -33,6 +33,7 @@ SPLITS_PER_TASK = 8
 
 PICTURE_COLUMNS = ["file_name", "height", "width", "nchannels", "mode", "data"]
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _ENCODING = "format string, colour string, bits int, progressive boolean, subsampled boolean"
 
 
@@ -67,7 +68,7 @@ def stream_folder(spark: SparkSession, location: Location, max_files_per_trigger
     Spark's file stream remembers every name, so a very large collection should arrive packed in a table.
     """
     folder = Folder.at(spark, location)
-    reader = spark.readStream.format("binaryFile").schema("length bigint, content binary")
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
     scan = reader.options(maxFilesPerTrigger=max_files_per_trigger, **EVERY_FILE_ONCE).load(folder.pattern)
     depth = len([part for part in folder.uri.split("/") if part])
     outside_subfolders = scan.where(f"regexp_count(_metadata.file_path, '[^/]+') = {depth + 1}")
