@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from impasto.llm import bpe, reports
-from tests.llm.support import as_docs, odd_rows, prose
+from tests.llm.support import as_docs, odd_rows, prose, repeatable
 from tests.support.results import assert_same, plan, rows, table
 
 TEXTS = st.text(max_size=20) | st.text("aehnst' !\u0301", max_size=150) | st.text("ant", max_size=150)
@@ -82,7 +82,7 @@ def test_every_character_is_encoded_as_the_library_does(vocabulary, library):
     assert_encoded_alike(vocabulary, library, texts)
 
 
-@settings(deadline=None, database=None, max_examples=150)
+@settings(repeatable, max_examples=150)
 @given(st.lists(TEXTS, min_size=1, max_size=4))
 def test_any_text_is_encoded_as_the_library_does(vocabulary, library, texts):
     assert_encoded_alike(vocabulary, library, texts)
