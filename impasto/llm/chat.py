@@ -1,4 +1,8 @@
-"""Formatting the best branches of reply trees as conversations for training, with a loss mask."""
+"""Formatting the best branches of reply trees as conversations for training, with a loss mask.
+
+Paths are found and ranked on ids alone. The texts of a conversation that fits one part are then shuffled
+once, to the task that formats it. A longer conversation is spread over many tasks at every step.
+"""
 
 from __future__ import annotations
 
@@ -11,6 +15,8 @@ from pyspark.sql import functions as F
 from impasto.llm.corpus import whole_text
 from impasto.llm.reply_trees import best_paths
 from impasto.operators.ranking import greatest_per_key, number_sorted
+from impasto.runtime.partitions import broadcast_if_few
+from impasto.runtime.workspace import materialize
 
 # The control strings around a turn of each role. Any other role is spelled out between the first two of its own.
 TEMPLATE = {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "assistant": ("[ANS]", "</s>")}
@@ -49,78 +55,131 @@ def parse_turns(formatted: str) -> Iterator[tuple[str, str]]:
             yield roles.get(control) or unescape(before), unescape(text)
 
 
-def as_replies(turns: DataFrame) -> DataFrame:
-    """Turn rows of `conv_id`, `turn`, `role` and `text` into messages that each reply to the row before.
+def _role() -> Column:
+    return F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role")
 
-    Every row becomes a message, also a repeated one. Rows go by turn, null turns last, and then by role and
-    text, in which null counts as empty. Rows without a `conv_id` form one conversation. A long conversation
-    is numbered by many tasks.
-    """
-    role = F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role")
-    said = F.struct(F.isnull("turn").alias("unplaced"), "turn", role, whole_text().alias("text"))
-    rows = turns.select(F.struct("conv_id").alias("tree"), said.alias("said"))
-    return number_sorted(rows, "said", "place", ["tree"]).selectExpr(
-        *("tree.conv_id", "place AS message_id", "nullif(place - 1, -1) AS parent_id"),
-        *("said.role", "said.text", "0D AS score"),
-    )
 
+def _node(message_id: Column) -> Column:
+    """A message's key, which can be joined on even if `conv_id` is null."""
+    return F.when(message_id.isNotNull(), F.struct("conv_id", message_id.alias("message_id")))
 
-def _formatted_turns(messages: DataFrame, branches: int | None) -> DataFrame:
-    """The rows of `best_paths` with each turn's `opener`, escaped `body` and `closer`, and whether it is `learnt`."""
 
-    def node(name: str) -> Column:
-        return F.when(F.col(name).isNotNull(), F.struct("conv_id", F.col(name).alias("message_id")))
+def _crowded(rows: DataFrame, most_rows: int) -> DataFrame:
+    """The conversations that no task may gather: those of more than `most_rows` rows, and the one without an id."""
+    sizes = rows.groupBy("conv_id").count()
+    crowded = sizes.where((F.col("count") > most_rows) | F.isnull("conv_id"))
+    crowded = materialize(crowded.select(F.struct("conv_id").alias("crowded")))
+    return broadcast_if_few(crowded, crowded.count())
 
-    role = F.coalesce(F.col("role").cast("string"), F.lit(""))
-    score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
-    rows = messages.where(F.col("message_id").isNotNull()).select(
-        node("message_id").alias("node"),
-        node("parent_id").alias("above"),
-        score.alias("score"),
-        role.alias("role"),
-        whole_text().alias("text"),
-    )
-    paths = best_paths(greatest_per_key(rows.select("node", "above", "score"), ["node"], ["score", "above"]), branches)
+
+def _divide(rows: DataFrame, crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary conversations, and those of `crowded` ones."""
+    listed = F.struct("conv_id") == F.col("crowded")
+    return rows.join(crowded, listed, "left_anti"), rows.join(crowded, listed, "left_semi")
+
+
+def _apply_template(turns: DataFrame, part_turns: int) -> DataFrame:
+    """Join the turns of each part of each path into one text, and locate the assistant's words in it."""
+    role, body = F.col("role"), escape(F.col("text"))
     opener, closer = F.concat(F.lit(OTHER_ROLE[0]), escape(role), F.lit(OTHER_ROLE[1])), F.lit(OTHER_ROLE[2])
     for name, (start, end) in TEMPLATE.items():
         opener, closer = F.when(role == name, start).otherwise(opener), F.when(role == name, end).otherwise(closer)
-    said = greatest_per_key(rows, ["node"], ["score", "above", "role", "text"])
-    return paths.join(said, "node").withColumns(
-        {"opener": opener, "body": escape(F.col("text")), "closer": closer, "learnt": role == "assistant"}
+    opener = F.concat(F.when(F.col("position") == 0, BEGIN).otherwise(""), opener)
+    part = F.expr(f"position DIV {part_turns}")
+    piece, keys = F.concat("opener", "body", "closer"), ["conv_id", "branch", "part"]
+    end = F.sum(F.length(piece)).over(Window.partitionBy(keys).orderBy("position")) - F.length("closer")
+    span = F.struct((end - F.length("body")).alias("start"), end.alias("end"))
+    in_order = F.sort_array(F.collect_list(F.struct("position", piece.alias("piece"))))
+    return (
+        turns.withColumns({"opener": opener, "body": body, "closer": closer, "part": part})
+        .withColumn("span", F.when(role == "assistant", span))
+        .groupBy(keys)
+        .agg(
+            F.ceil(F.first("depth") / part_turns).alias("n_parts"),
+            F.first("path_score").alias("path_score"),
+            F.count("*").alias("n_turns"),
+            F.array_join(in_order.piece, "").alias("formatted"),
+            F.sort_array(F.collect_list("span")).alias("loss_spans"),
+        )
     )
 
 
+def _format_paths(
+    paths: DataFrame, short: DataFrame, long: DataFrame, crowded: DataFrame, part_turns: int
+) -> DataFrame:
+    """Format `best_paths` with the messages of the ordinary (`short`) and the `crowded` (`long`) conversations."""
+    place = ["branch", "path_score", "depth", "position"]
+    short_paths, long_paths = _divide(paths.select("node.*", *place), crowded)
+    # A join on the conversation alone leaves its texts in the task where they already are.
+    places = (
+        short_paths.repartition("conv_id")
+        .groupBy("conv_id", "message_id")
+        .agg(F.collect_list(F.struct(*place)).alias("places"))
+        .groupBy("conv_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("message_id", "places"))).alias("places"))
+    )
+    short_turns = short.join(places.hint("merge"), "conv_id").selectExpr(
+        "conv_id", "role", "text", "inline(places[message_id])"
+    )
+    node = _node(F.col("message_id")).alias("node")
+    long_turns = long.select(node, "conv_id", "role", "text").join(long_paths.select(node, *place), "node")
+    whole = _apply_template(short_turns, part_turns).withColumn("n_parts", F.lit(1).cast("long"))
+    return whole.unionByName(_apply_template(long_turns, part_turns))
+
+
 def format_conversations(messages: DataFrame, branches: int | None = 1, part_turns: int = PART_TURNS) -> DataFrame:
     """Format the `branches` best root-to-leaf paths of each conversation, or all if that is None.
 
     `messages` have `conv_id`, `message_id`, `parent_id` (null for a root), `role`, `text` and `score`; other
     columns are ignored. Paths rank by mean score, then by length, then by the smaller leaf id. Each gives a
-    row of `conv_id`, `branch` from 1, `path_score`, `part`, `n_turns`, the `formatted` text, and `loss_spans`,
-    where the assistant's texts lie in it, in code points. `part` is 0 unless a path is longer than
-    `part_turns`; its parts then concatenate to the whole. `parse_turns` reads the turns back.
+    row of `conv_id`, `branch` from 1, `path_score`, `part` of `n_parts`, `n_turns`, the `formatted` text, and
+    `loss_spans`, where the assistant's texts lie in it, in code points. `part` is 0 unless a path is longer
+    than `part_turns`; its parts then concatenate to the whole. `parse_turns` reads the turns back.
 
     Null roles and texts count as empty, and null or NaN scores as 0. Of rows with one message id, that with
     the best score counts. Messages without an id, and those from which no root can be reached, are on no
     path. Rows without a `conv_id` form one conversation.
     """
-    turns = _formatted_turns(messages, branches).withColumns(
-        {
-            "conv_id": F.col("node.conv_id"),
-            "part": F.expr(f"position DIV {part_turns}"),
-            "opener": F.concat(F.when(F.col("position") == 0, BEGIN).otherwise(""), "opener"),
-        }
+    rows = messages.where(F.col("message_id").isNotNull()).select(
+        "conv_id",
+        "message_id",
+        _node(F.col("parent_id")).alias("above"),
+        F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("score"),
+        _role(),
+        whole_text().alias("text"),
     )
-    piece, keys = F.concat("opener", "body", "closer"), ["conv_id", "branch", "part"]
-    end = F.sum(F.length(piece)).over(Window.partitionBy(keys).orderBy("position")) - F.length("closer")
-    span = F.struct((end - F.length("body")).alias("start"), end.alias("end"))
-    in_order = F.sort_array(F.collect_list(F.struct("position", piece.alias("piece"))))
-    return (
-        turns.withColumn("span", F.when(F.col("learnt"), span))
-        .groupBy(keys)
-        .agg(
-            F.first("path_score").alias("path_score"),
-            F.count("*").alias("n_turns"),
-            F.array_join(in_order.piece, "").alias("formatted"),
-            F.sort_array(F.collect_list("span")).alias("loss_spans"),
-        )
+    links = rows.select(_node(F.col("message_id")).alias("node"), "above", "score")
+    paths = best_paths(greatest_per_key(links, ["node"], ["score", "above"]), branches)
+    crowded = _crowded(rows, part_turns)
+    short, long = _divide(rows, crowded)
+    short, long = (
+        greatest_per_key(some, ["conv_id", "message_id"], ["score", "above", "role", "text"])
+        for some in (short.repartition("conv_id"), long)
+    )
+    return _format_paths(paths, short, long, crowded, part_turns)
+
+
+def format_transcripts(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
+    """`format_conversations` for rows of `conv_id`, `turn`, `role` and `text`, each a reply to the row before.
+
+    Every row becomes a message, also a repeated one. Rows go by turn, null turns last, and then by role and
+    text, in which null counts as empty. Rows without a `conv_id` form one conversation. Other columns are
+    ignored, and every `path_score` is 0.
+    """
+    said = F.struct(F.isnull("turn").alias("unplaced"), "turn", _role(), whole_text().alias("text"))
+    rows = turns.select("conv_id", said.alias("said"))
+    crowded = _crowded(rows, part_turns)
+    short, long = _divide(rows, crowded)
+    long = number_sorted(long.withColumn("tree", F.struct("conv_id")), "said", "message_id", ["tree"])
+    # The links of a chain follow from its length, so no text is read to find them.
+    counted = short.groupBy("conv_id").count().selectExpr("conv_id", "explode(sequence(0, count - 1)) AS message_id")
+    own = F.col("message_id")
+    links = counted.unionByName(long.select("conv_id", "message_id")).select(
+        _node(own).alias("node"), _node(F.when(own > 0, own - 1)).alias("above"), F.lit(0.0).alias("score")
+    )
+    place = F.row_number().over(Window.partitionBy("conv_id").orderBy("said")).cast("long") - 1
+    short, long = (
+        some.select("conv_id", "message_id", "said.role", "said.text")
+        for some in (short.withColumn("message_id", place), long)
     )
+    return _format_paths(best_paths(links, 1), short, long, crowded, part_turns)

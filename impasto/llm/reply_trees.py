@@ -43,7 +43,7 @@ def best_paths(links: DataFrame, branches: int | None) -> DataFrame:
 
     `links` has one row per `node`, a struct of `conv_id` and `message_id`, with its `score` and the node
     `above` it. Paths rank by their mean score, then the longer first, then by their leaf's id. The result
-    has the `node`, the path's `branch` from 1 and `path_score`, and the node's `position` from 0.
+    has the `node`, the path's `branch` from 1, `path_score` and `depth`, and the node's `position` from 0.
     """
     with scratch(links.sparkSession) as folder:
         tables = _ancestor_tables(links.selectExpr("node", "above", "1L AS depth", "score"), folder)
@@ -55,12 +55,12 @@ def best_paths(links: DataFrame, branches: int | None) -> DataFrame:
             leaves.withColumn("path_score", F.col("score") / F.col("depth"))
             .withColumn("branch", F.row_number().over(best_first))
             .where("true" if branches is None else F.col("branch") <= branches)
-            .selectExpr("node", "branch", "path_score", "depth - 1 AS position")
+            .selectExpr("node", "branch", "path_score", "depth", "depth - 1 AS position")
         )
         paths = materialize(paths, folder)
         for power, table in enumerate(tables[:-1]):
-            earlier = paths.join(table.where("above IS NOT NULL"), "node").selectExpr(
-                "above AS node", "branch", "path_score", f"position - {1 << power} AS position"
+            earlier = paths.join(table.where("above IS NOT NULL").select("node", "above"), "node").selectExpr(
+                "above AS node", "branch", "path_score", "depth", f"position - {1 << power} AS position"
             )
             paths = paths.unionByName(materialize(earlier, folder))
         return materialize(paths)

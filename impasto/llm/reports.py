@@ -181,7 +181,7 @@ def leaked_secrets(spark: SparkSession, data_dir: Location) -> DataFrame:
 
 def conversation_digests(turns: DataFrame, part_turns: int = chat.PART_TURNS) -> DataFrame:
     """Format conversations, and read each back: its turns, the text under its loss mask, and its length."""
-    formatted = chat.format_conversations(chat.as_replies(turns), part_turns=part_turns)
+    formatted = chat.format_transcripts(turns, part_turns)
     columns = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
     schema = StructType([formatted.schema["conv_id"], *StructType.fromDDL(columns)])
     arrow_schema = to_arrow_schema(schema)
@@ -204,5 +204,9 @@ def conversation_digests(turns: DataFrame, part_turns: int = chat.PART_TURNS) ->
         return (pa.record_batch(list(zip(*some)), schema=arrow_schema) for some in batched(digests, 1024))
 
     # A digest is sequential, so a conversation's parts stream through one task, which holds a few at a time.
-    in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return map_partitions(in_order.select("conv_id", "formatted", "loss_spans"), read_back, schema)
+    in_order = formatted.where("n_parts > 1").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    whole, pieced = (
+        map_partitions(some.select("conv_id", "formatted", "loss_spans"), read_back, schema)
+        for some in (formatted.where("n_parts = 1"), in_order)
+    )
+    return whole.union(pieced)

@@ -1,11 +1,12 @@
 """All chat turns here are made up for the tests."""
 
 import random
+import re
 from collections import defaultdict
 from hashlib import sha256
 
 from impasto.llm import chat, reports
-from tests.support.results import assert_same, rows, table
+from tests.support.results import assert_same, plan, rows, table
 
 TURNS = "conv_id long, turn long, role string, text string"
 MESSAGES = "conv_id long, message_id long, parent_id long, role string, text string, score double"
@@ -73,11 +74,22 @@ def test_branches_rank_as_a_walk_over_each_tree_ranks_them(spark):
     ranked = defaultdict(list)
     for path in sorted(leaves, key=lambda path: (-sum(row[5] for row in path) / len(path), -len(path), path[-1][1])):
         ranked[path[0][0]].append([row[3:5] for row in path])
-    for branches in (None, 2):
-        result = chat.format_conversations(spark.createDataFrame(messages, MESSAGES), branches).collect()
-        assert {(row.conv_id, row.branch): list(chat.parse_turns(row.formatted)) for row in result} == {
+    for branches, part_turns in ((None, chat.PART_TURNS), (2, chat.PART_TURNS), (None, 6)):
+        result = chat.format_conversations(spark.createDataFrame(messages, MESSAGES), branches, part_turns).collect()
+        found = defaultdict(list)
+        for row in sorted(result, key=lambda row: row.part):
+            found[row.conv_id, row.branch] += chat.parse_turns(row.formatted)
+        assert found == {
             (conv_id, branch): path for conv_id, own in ranked.items() for branch, path in enumerate(own[:branches], 1)
         }
+        assert all(row.n_parts == -(-len(found[row.conv_id, row.branch]) // part_turns) for row in result)
+
+
+def test_the_texts_of_ordinary_conversations_are_shuffled_once(spark, generated_dir):
+    result = reports.conversation_digests(reports.read_table(spark, generated_dir, "conversations"))
+    result.collect()
+    shuffled = re.findall(r"\) ShuffleQueryStage\nOutput \[\d+\]: (.*)", plan(result))
+    assert sum(bool(re.search(r"\b(said|text|body|formatted)#", columns)) for columns in shuffled) == 1
 
 
 def test_cycles_orphans_and_repeated_ids_do_no_harm(spark):
