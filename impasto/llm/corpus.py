@@ -37,15 +37,17 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 
 def keep_rows(docs: DataFrame, key: Column, kept: DataFrame) -> DataFrame:
-    """One row of `docs` for each value of `key` in the only column of `kept`, with its columns unchanged.
+    """One row of `docs` for each value of `key` in `kept`, a column of distinct keys, with its columns unchanged.
 
-    Where rows share a key, their content decides which one stays, and not their order.
+    Where rows share a key, their content decides which one stays, and not their order. Each task drops its
+    repeats before the shuffle, so a row that is repeated very often crowds no partition.
     """
     name, rank = (f"{prefix}_{uuid.uuid4().hex}" for prefix in ("key", "rank"))
     others = [docs[f"`{column.replace('`', '``')}`"] for column in docs.columns if column != "text"]
     first = F.row_number().over(Window.partitionBy(name).orderBy(F.struct(*others).cast("string")))
-    matched = docs.withColumn(name, key).join(kept.toDF(name).hint("merge"), name, "left_semi")
-    return matched.withColumn(rank, first).where(F.col(rank) == 1).drop(name, rank)
+    single = docs.withColumn(name, key).withColumn(rank, first).where(F.col(rank) == 1)
+    # Spark would move a semi join below the window, and so shuffle the repeats after all.
+    return single.join(kept.toDF(name).hint("merge"), name).drop(name, rank)
 
 
 def whole_groups(batches: Batches, key: str, rows: int) -> Batches:
