@@ -32,6 +32,7 @@ from xxhash import xxh3_128_digest
 from impasto.llm.corpus import ROW_KEY, keyed, text_chunks, whole_groups
 from impasto.llm.fm_index import FMIndex
 from impasto.llm.words import Words, offsets_of, ranges
+from impasto.operators.ranking import greatest_per_key
 from impasto.runtime.folders import Folder
 from impasto.runtime.partitions import spread_by
 from impasto.runtime.tasks import Batches, map_partitions
@@ -141,7 +142,8 @@ def _pieces(texts: DataFrame, places: DataFrame, window: int, shard_passages: in
         .groupBy(F.col("place")[ROW_KEY].alias(ROW_KEY))
         .agg(F.collect_list(F.struct("place.start", "words", anchor, "passage", "copies")).alias("wanted"))
     )
-    sources = texts.join(wanted.hint("merge"), ROW_KEY).dropDuplicates([ROW_KEY]).select("text", "wanted")
+    # Repeated rows are dropped before the shuffle, so that they cannot crowd one task.
+    sources = greatest_per_key(texts, [ROW_KEY], ["text"]).join(wanted.hint("merge"), ROW_KEY).select("text", "wanted")
     return materialize(map_partitions(sources, partial(_cut_pieces, window=window), from_arrow_schema(_PIECE)), within)
 
 
