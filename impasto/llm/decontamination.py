@@ -1,7 +1,7 @@
 """Finding documents that quote a benchmark's items, word for word or with edits.
 
 The items are indexed in blocks of a bounded size, and each block is broadcast. Every window of every document
-is looked up where the document lies, so the corpus is never shuffled. `cgk` describes the index.
+is looked up where the document lies, and only the quotes found leave a pass. `cgk` describes the index.
 """
 
 from __future__ import annotations
@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from impasto.llm.cgk import ItemIndex, Sequences
-from impasto.llm.corpus import per_text, whole_text
+from impasto.llm.corpus import per_text, row_key, whole_text
 from impasto.llm.words import ALPHANUMERIC, Words
-from impasto.runtime.workspace import materialize
+from impasto.runtime.partitions import broadcast_if_few
+from impasto.runtime.workspace import materialize, scratch
 
 # The word edits that a copy may have, per word of its item.
 EDIT_SHARE = 0.2
@@ -65,6 +66,26 @@ def _quotes(docs: DataFrame, ids: list[int | None], index: ItemIndex) -> Column:
     return per_text(docs, search, f"quotes {_QUOTES}")["quotes"]
 
 
+def _searches(
+    docs: DataFrame, benchmark: DataFrame, edit_share: float, recall: float, seed: int, block_bytes: int
+) -> Iterator[Column]:
+    """For each block of the benchmark that has any words, a column of the quotes of its items."""
+    items = benchmark.select(F.col("item_id").cast("long"), whole_text().cast("binary").alias("text")).distinct()
+    for block in _blocks(items, block_bytes):
+        worded = [item for item, words in zip(block, word_sequences([text for _, text in block]).lengths) if words]
+        if worded:
+            ids, texts = map(list, zip(*worded))
+            yield _quotes(docs, ids, ItemIndex(word_sequences(texts), edit_share, recall, seed))
+
+
+def _attach(docs: DataFrame, name: str, stored: DataFrame) -> DataFrame:
+    """Add the column `name`, which lists each row's quotes among the `stored` ones, or is null."""
+    key = f"key_{uuid.uuid4().hex}"
+    lists = materialize(stored.groupBy("key").agg(F.collect_set("quote")).toDF(key, name))
+    rows = docs.drop(name).withColumn(key, row_key())
+    return rows.join(broadcast_if_few(lists, stored.count()), key, "left").drop(key)
+
+
 def _with_quotes(
     docs: DataFrame,
     name: str,
@@ -76,18 +97,19 @@ def _with_quotes(
 ) -> DataFrame:
     if not 0 <= edit_share < 0.5 or not 0 < recall <= 1:
         raise ValueError("The share of edits must be from 0 to under 0.5, and the recall above 0 and at most 1")
-    items = benchmark.select(F.col("item_id").cast("long"), whole_text().cast("binary").alias("text")).distinct()
-    docs, passes = docs.withColumn(name, F.array().cast(_QUOTES)), 0
-    for block in _blocks(items, block_bytes):
-        worded = [item for item, words in zip(block, word_sequences([text for _, text in block]).lengths) if words]
-        if not worded:
-            continue
-        ids, texts = map(list, zip(*worded))
-        # Each block has a pass of its own, so that a task holds one index at a time.
-        docs, passes = materialize(docs) if passes else docs, passes + 1
-        found = _quotes(docs, ids, ItemIndex(word_sequences(texts), edit_share, recall, seed))
-        docs = docs.withColumn(name, F.sort_array(F.concat(name, found)))
-    return docs
+    spark, none = docs.sparkSession, F.array().cast(_QUOTES)
+    searches = _searches(docs, benchmark, edit_share, recall, seed, block_bytes)
+    last, hits = next(searches, none), None
+    with scratch(spark) as folder:
+        # Each block has a pass of its own, so that a task holds one index at a time. The last is the caller's.
+        for search in searches:
+            hits = docs.select(row_key().alias("key"), F.explode(last).alias("quote"))
+            hits.write.mode("append").parquet(folder.uri)
+            last = search
+        if hits is not None:
+            docs = _attach(docs, name, spark.read.schema(hits.schema).parquet(folder.pattern))
+            last = F.concat(F.coalesce(name, none), last)
+    return docs.withColumn(name, F.sort_array(last))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -96,7 +118,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, **options) -> Data
     A quote is a run of words that at most `edit_share` edits per word turn into a whole item. It has the
     `item_id`, its `first_word` and `end_word`, its exact number of `edits`, and a `similarity` up to 1. Quotes
     without edits are always found, and those with the most edits with probability `recall`, depending on
-    `seed`. A benchmark of more than `block_bytes` takes several passes over `docs`.
+    `seed`. A benchmark of more than `block_bytes` takes several scans of `docs` and one join with their quotes,
+    which shuffles the texts only if those are too many to broadcast.
 
     Rows are searched singly and whole, so ids may be null or repeated. Null and empty texts are clean. Items
     without words match nothing, and repeated items count once. Input columns of these two names are replaced.

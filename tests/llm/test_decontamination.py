@@ -82,6 +82,21 @@ def test_odd_rows_odd_items_and_a_benchmark_in_blocks(spark):
     assert plan(drop_contaminated(docs, benchmark)).count(") ArrowEvalPython") == 1
 
 
+def test_a_benchmark_in_blocks_stores_quotes_but_no_texts(spark, tmp_path):
+    leaks = [(number, f"{prose(20, number)} {ITEMS[number]} {ITEMS[7 - number]}") for number in range(4)]
+    clean = [(number, prose(5000, number)) for number in range(4, 20)]
+    as_docs(spark, leaks + clean).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    benchmark = spark.createDataFrame(list(enumerate(ITEMS[:8])), BENCHMARK)
+    found = find_contamination(docs, benchmark, block_bytes=700)
+    quoted = Counter((number, item) for number in range(4) for item in (number, 7 - number))
+    assert tuples(found, "doc_id", "explode(quotes.item_id)") == quoted
+    stored = set(found.inputFiles()) - set(docs.inputFiles())
+    assert stored and "text" not in spark.read.parquet(*stored).columns
+    assert_filtered(drop_contaminated(docs, benchmark, block_bytes=700), docs, clean)
+    assert drop_contaminated(docs.where("doc_id >= 4"), benchmark, block_bytes=700).count() == len(clean)
+
+
 def test_no_items_or_no_rows(spark):
     without_items = find_contamination(as_docs(spark, [(1, "a")]), spark.createDataFrame([], BENCHMARK))
     assert tuples(without_items, "contaminated") == {(False,): 1}
