@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from impasto.llm.cgk import ItemIndex, Sequences
 from impasto.llm.corpus import per_text, row_key, whole_text
+from impasto.llm.joins import attach
 from impasto.llm.words import ALPHANUMERIC, Words
-from impasto.runtime.partitions import broadcast_if_few
 from impasto.runtime.workspace import materialize, scratch
 
 # The word edits that a copy may have, per word of its item.
@@ -78,14 +78,6 @@ def _searches(
             yield _quotes(docs, ids, ItemIndex(word_sequences(texts), edit_share, recall, seed))
 
 
-def _attach(docs: DataFrame, name: str, stored: DataFrame) -> DataFrame:
-    """Add the column `name`, which lists each row's quotes among the `stored` ones, or is null."""
-    key = f"key_{uuid.uuid4().hex}"
-    lists = materialize(stored.groupBy("key").agg(F.collect_set("quote")).toDF(key, name))
-    rows = docs.drop(name).withColumn(key, row_key())
-    return rows.join(broadcast_if_few(lists, stored.count()), key, "left").drop(key)
-
-
 def _with_quotes(
     docs: DataFrame,
     name: str,
@@ -107,7 +99,9 @@ def _with_quotes(
             hits.write.mode("append").parquet(folder.uri)
             last = search
         if hits is not None:
-            docs = _attach(docs, name, spark.read.schema(hits.schema).parquet(folder.pattern))
+            stored = spark.read.schema(hits.schema).parquet(folder.pattern)
+            earlier = materialize(stored.groupBy("key").agg(F.collect_set("quote").alias(name)))
+            docs = attach(docs.drop(name), earlier, stored.count())
             last = F.concat(F.coalesce(name, none), last)
     return docs.withColumn(name, F.sort_array(last))
 

@@ -13,10 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from impasto.llm.corpus import row_key
+from impasto.llm.joins import attach
 from impasto.llm.spans import TEXT, cut_at, literal, located, redacted
 from impasto.llm.trigrams import ANYTHING, satisfying_rows, trigram_postings, trigram_query
-from impasto.runtime.partitions import broadcast_if_few
 from impasto.runtime.workspace import materialize
 
 
@@ -71,12 +70,12 @@ def find_secrets(
     if not rules or len({rule.kind for rule in rules}) < len(rules):
         raise ValueError("Give at least one rule, and each a kind of its own")
     queries = {rule.kind: query for rule in rules if (query := trigram_query(rule.pattern)) != ANYTHING}
-    key, satisfied = (f"{prefix}_{uuid.uuid4().hex}" for prefix in ("key", "satisfied"))
+    satisfied = f"satisfied_{uuid.uuid4().hex}"
     if queries:
         if postings is None:
             postings = trigram_postings(docs, set().union(*(query.trigrams() for query in queries.values())))
-        candidates = materialize(satisfying_rows(postings, queries)).toDF(key, satisfied)
-        docs = docs.withColumn(key, row_key()).join(broadcast_if_few(candidates, candidates.count()), key, "left")
+        candidates = materialize(satisfying_rows(postings, queries)).withColumnRenamed("satisfies", satisfied)
+        docs = attach(docs, candidates, candidates.count())
 
     def verified(rule: Rule) -> str:
         candidate = f"array_contains({satisfied}, {literal(rule.kind)})" if rule.kind in queries else "true"
@@ -92,4 +91,4 @@ def find_secrets(
         f"transform(spans, span -> named_struct('kind', {kind}, 'start', span.start, 'end', span.end))",
     ):
         docs = docs.withColumn("spans", F.expr(step))
-    return docs.drop(key, satisfied).withColumn("redacted", F.expr(redacted(TEXT, "spans")))
+    return docs.drop(satisfied).withColumn("redacted", F.expr(redacted(TEXT, "spans")))

@@ -17,6 +17,7 @@ from xxhash import xxh64_intdigest
 from impasto.llm.components import EDGES, Forest, connected_components
 from impasto.llm.corpus import ROW_KEY, keep_rows, keyed, per_text, row_key, whole_groups
 from impasto.llm.golay import fuzzy_keys
+from impasto.llm.joins import join_split
 from impasto.runtime.folders import Folder
 from impasto.runtime.partitions import broadcast_if_few, spread_by
 from impasto.runtime.tasks import Batches, map_partitions, slices
@@ -118,7 +119,7 @@ def near_duplicates(
     result, and rows that share an id are not linked by that. Other columns are ignored.
     """
     prints, classes = _classes(docs, shingle_words, max_distance, block_rows)
-    return prints.join(classes, "bits").select(
+    return join_split(prints, classes, "bits").select(
         f"{ROW_KEY}.doc_id",
         F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"),
         F.col("first.doc_id").alias("component_id"),

@@ -12,7 +12,7 @@ Three rules keep the shards small and even, and none of them loses a match:
 - Copies of a passage, known by a 128-bit hash, travel as one passage with a count.
 - An anchor with more distinct passages than a shard holds is dealt out window by window.
 
-Joins on anchors and hashes are between stored tables, so adaptive execution splits their popular keys.
+A popular anchor, passage or row is split over several tasks wherever it is joined.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ from xxhash import xxh3_128_digest
 
 from impasto.llm.corpus import ROW_KEY, keyed, text_chunks, whole_groups
 from impasto.llm.fm_index import FMIndex
+from impasto.llm.joins import join_split
 from impasto.llm.words import Words, offsets_of, ranges
 from impasto.operators.ranking import greatest_per_key
 from impasto.runtime.folders import Folder
@@ -104,8 +105,9 @@ def _suspect_places(texts: DataFrame, window: int, within: Folder) -> DataFrame:
     with scratch(texts.sparkSession) as folder:
         places = materialize(map_partitions(texts, partial(_locate_passages, window=window), _PLACES), folder)
         uses = places.groupBy("anchor").agg(F.sum(1 + F.col("recurs").cast("int")).alias("uses"))
-        shared = materialize(uses.where("uses > 1").select("anchor"), folder)
-        return materialize(places.join(shared, "anchor", "left_semi").drop("recurs"), within)
+        shared = materialize(uses.where("uses > 1"), folder)
+        suspects = join_split(places.drop("recurs"), shared.select("anchor"), "anchor", "left_semi", sizes=shared)
+        return materialize(suspects, within)
 
 
 def _cut_pieces(batches: Batches, window: int) -> Batches:
@@ -179,7 +181,8 @@ def _repeated_intervals(texts: DataFrame, window: int, shard_passages: int) -> D
         search = partial(_search_shards, window=window, shard_passages=shard_passages)
         schema = "piece binary, intervals array<struct<start int, end int>>"
         found = materialize(map_partitions(shards.sortWithinPartitions("anchor"), search, schema), folder)
-        placed = pieces.select("piece", "passage", "offset").join(found, "piece").join(places, "passage")
+        repeats = pieces.select("piece", "passage", "offset").join(found, "piece")
+        placed = join_split(places, repeats, "passage", sizes=pieces.where("offset = 0").select("passage", "copies"))
         shifted = placed.select(ROW_KEY, F.expr("start + offset AS shift"), F.inline("intervals"))
         interval = F.expr("struct(start + shift AS start, end + shift AS end)")
         return materialize(shifted.groupBy(ROW_KEY).agg(F.collect_set(interval).alias("intervals")))
@@ -231,5 +234,5 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, shard_passages:
     if window < 1 or shard_passages < 1:
         raise ValueError("A window needs at least one word, and a shard at least one passage")
     texts = keyed(docs)
-    marked = texts.join(_repeated_intervals(texts, window, shard_passages), ROW_KEY, "left")
+    marked = join_split(texts, _repeated_intervals(texts, window, shard_passages), ROW_KEY, "left")
     return map_partitions(marked.select(f"{ROW_KEY}.doc_id", "text", "intervals"), _remove_intervals, _CLEANED)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from impasto.llm import golay, reports, simhash
+from impasto.llm import golay, joins, reports, simhash
 from impasto.llm.components import connected_components
 from impasto.runtime.workspace import scratch
 from tests.llm.support import as_docs, assert_filtered, odd_rows, prose, tuples
@@ -48,7 +48,8 @@ def test_the_report_equals_a_comparison_of_all_pairs(spark, generated_dir):
     assert Counter(tuple(row.values()) for row in report) == expected(docs)
 
 
-def test_odd_rows_and_a_crowd_that_is_split_into_blocks(spark, uncoalesced):
+def test_odd_rows_and_a_crowd_that_is_split_into_blocks(spark, monkeypatch, uncoalesced):
+    monkeypatch.setattr(joins, "SHARE_ROWS", 8)
     assert tuples(simhash.near_duplicates(as_docs(spark, near_copies()), block_rows=8)) == expected(near_copies())
 
 
