@@ -73,6 +73,16 @@ def test_training_shuffles_its_tensors_once_and_never_joins_or_rewrites_them(spa
     assert not any(re.search("Exchange|Join", text) or "PushedFilters: [In(cell" not in text for text, _ in updates)
 
 
+def test_shards_are_numbered_without_a_window_that_holds_their_tensors(spark, monkeypatch):
+    monkeypatch.setattr(feeding, "MIN_TASK_VALUES", 1)
+    tensors = spark.range(103).selectExpr("id", "array_repeat(0.5F, 192) AS pixels")
+    shards = feeding.Feed(tensors, "id", 192, 16, 20, seed=0).shards()
+    assert "Window" not in plan(shards)
+    long = [(worker, 2 * position) for worker in range(3) for position in range(6)]
+    short = [(worker, 2 * position + 1) for worker in range(3, 20) for position in range(5)]
+    assert sorted(shards.select("worker", "cell").collect()) == long + short
+
+
 def test_scratch_tables_end_with_their_block(spark):
     with scratch(spark) as folder:
         assert materialize(spark.range(3), folder).count() == 3 and folder.names()
