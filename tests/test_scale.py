@@ -211,6 +211,7 @@ def test_training_ends_alike_when_tasks_fail_and_cached_rows_are_lost(spark, awk
         run = RunFolder(spark, tmp_path / name)
         return training.fit(training_tensors(spark, awkward_dir), "tensor_id", start, run, settings).weights
 
+    monkeypatch.setattr(training, "LOCKSTEP_VALUES", 0)
     undisturbed, sum_gradients = train("undisturbed"), training.sum_gradients
 
     def sum_with_losses(rows, network, chunks, **options):
