@@ -21,7 +21,7 @@ from impasto.runtime.folders import Folder, Location
 from impasto.runtime.session import FEW_LISTING_TASKS, STATE_ON_DISK, defaults
 from impasto.runtime.tasks import ship_library
 from impasto.sources.keyed import KeyedTable
-from impasto.sources.tensor_tables import INGESTED_SCHEMA, IngestedFolder
+from impasto.sources.tensor_tables import INGESTED_SCHEMA, IngestedFolder, expand_tensors
 from impasto.sources.versions import Versions
 
 _MICRO_BATCH = "micro_batch"
@@ -90,7 +90,7 @@ def follow_pictures(files: DataFrame, output: Location, side: int = TENSOR_SIDE)
         versions = filter(None, (Versions(spark, table / name).latest() for name in table.names()))
         paths = [version.pattern for version in versions]
         rows = spark.read.schema(INGESTED_SCHEMA).option("recursiveFileLookup", True).parquet(*paths)
-        return rows.withColumn("status", F.expr("IF(side IS NULL, 'rejected', 'stored')"))
+        return expand_tensors(rows).withColumn("status", F.expr("IF(side IS NULL, 'rejected', 'stored')"))
 
     return Follower(spark, files.select("file_name", "content").writeStream.foreachBatch(ingest), output, read)
 
