@@ -58,6 +58,9 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows. Only keys are ranked, so wide rows stay put while few are superseded."""
+        return self._current()
+
+    def _current(self) -> DataFrame:
         parts = self._parts()
         rows = self._rows(parts)
         if len(parts) == 1:
@@ -94,4 +97,4 @@ class KeyedTable:
         """Add `rows`, which hold each key at most once."""
         self.versions.publish(rows, options=self.options)
         if len(self._parts()) > self.compact_after:
-            self.versions.publish(self.read(), options=self.options, tag=_WHOLE)
+            self.versions.publish(self._current(), options=self.options, tag=_WHOLE)
