@@ -6,12 +6,13 @@ from contextlib import nullcontext
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 
 from impasto.kernels.optimizer import TrainingState
-from impasto.operators import descent, embedding, feeding, frames, neighbors, training
+from impasto.operators import descent, embedding, feeding, frames, neighbors, pictures, training
 from impasto.operators.losses import summarize_epochs
 from impasto.operators.schedules import COSINE
 from impasto.plans import artists, batching, catalog, diffusion
@@ -57,6 +58,15 @@ def test_ingest_shuffles_nothing_and_its_report_reads_no_tensor(spark, generated
     assert max(file.row_group(0).num_rows for file in files) == 16 < max(file.num_rows for file in files)
 
 
+def test_large_pictures_among_many_small_ones_are_converted_a_few_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(pictures, "derive", lambda frame, compute, *others, **options: compute)
+    compute = pictures.normalize(spark.createDataFrame([], "height int, width int, nchannels int, data binary"))
+    sides = [400] * 20 + [1] * 2000
+    batch = pa.record_batch({"height": sides, "width": sides, "data": [bytes(3 * side * side) for side in sides]})
+    groups = [len(values.flatten()) for _, (values,) in compute(batch)]
+    assert max(groups) <= 1 << 20 and sum(groups) == 3 * np.square(sides).sum()
+
+
 def test_rescans_are_ranked_without_their_pixels(spark, awkward_dir, tmp_path, monkeypatch):
     # The one split of this table then fills the cluster, as the many of a large table would.
     monkeypatch.setattr(partitions, "cores", lambda frame: 1)
