@@ -157,3 +157,11 @@ def test_quantizing_to_nearest_undoes_normalizing():
 def test_a_png_decodes_to_its_pixels(height, width):
     picture = np.random.default_rng(width).integers(256, size=(height, width, 3), dtype=np.uint8)
     assert np.array_equal(plain.decode_png(pixels.encode_png(picture.tobytes(), width)), picture)
+
+
+def test_a_png_of_noise_is_not_inflated_by_its_filter_and_a_smooth_one_stays_small():
+    noise = (np.random.default_rng(0).standard_normal((64, 64, 3)) * 127.5 + 127.5).clip(0, 255).astype(np.uint8)
+    smooth = np.indices((64, 64, 3)).sum(axis=0).astype(np.uint8)
+    for picture, share in ((noise, 0.85), (smooth, 0.1)):
+        file = pixels.encode_png(picture.tobytes(), 64)
+        assert np.array_equal(plain.decode_png(file), picture) and len(file) < share * picture.size
