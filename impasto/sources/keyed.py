@@ -74,23 +74,31 @@ class KeyedTable:
     def changes(self, candidates: DataFrame) -> DataFrame:
         """The candidates that an upsert would make current, so that others need not be processed.
 
-        Only keys are ranked, so wide rows stay put while few of them lose and none is a copy.
+        Only keys are ranked, in one pass, so wide rows stay put while few keys have losers and no winner has a copy.
         """
-        recency, identity = (f"struct({', '.join(columns)})" for columns in (self.recency, [*self.keys, *self.recency]))
+        key, recency = (f"struct({', '.join(columns)})" for columns in (self.keys, self.recency))
         rivals = candidates.selectExpr(*self.keys, *self.recency, "false AS _held")
         if parts := self._parts():
             rivals = rivals.union(self._rows(parts).selectExpr(*self.keys, *self.recency, "true"))
+        rivals = rivals.where(" AND ".join(f"{column} IS NOT NULL" for column in self.keys))
         versions = rivals.groupBy(*self.keys, *self.recency).agg(
             F.expr("max(_held) AS _held"), F.expr("count_if(NOT _held) AS _new")
         )
-        newest = rivals.groupBy(self.keys).agg(F.expr(f"max({recency}) AS _newest"))
-        judged = versions.where("_new > 0").join(newest, self.keys)
-        judged = judged.selectExpr(f"{identity} AS _identity", f"_held OR {recency} < _newest AS _loses", "_new")
+        # The candidates of a key's newest version win, unless the table holds that version already.
+        judged = versions.groupBy(self.keys).agg(
+            F.expr(f"max({recency}) AS _newest"),
+            F.expr(f"max_by(IF(_held, 0, _new), {recency}) AS _winners"),
+            F.expr("sum(_new) AS _offered"),
+        )
+        judged = judged.selectExpr(f"{key} AS _key", "_newest", "_winners", "_offered > _winners AS _contested")
         judged, tally = checkpoint_and_measure(
-            judged.where("_loses OR _new > 1"), losers="count_if(_loses)", copied="count_if(NOT _loses)"
+            judged.where("_contested OR _winners > 1"),
+            contested="count_if(_contested)",
+            copied="count_if(_winners > 1)",
         )
-        losers = broadcast_if_few(judged.where("_loses"), tally["losers"])
-        winners = candidates.join(losers, F.expr(f"{identity} = _identity"), "left_anti")
+        contested = broadcast_if_few(judged.where("_contested"), tally["contested"])
+        loses = F.expr(f"{key} = _key AND (_winners = 0 OR {recency} < _newest)")
+        winners = candidates.join(contested, loses, "left_anti")
         return winners.dropDuplicates(self.keys) if tally["copied"] else winners
 
     def upsert(self, rows: DataFrame) -> None:

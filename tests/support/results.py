@@ -14,7 +14,9 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -123,6 +125,16 @@ def jobs_run(spark, action) -> int:
     return len(context.statusTracker().getJobIdsForGroup(group))
 
 
+def counting(frame: DataFrame, rows_read: Accumulator) -> DataFrame:
+    """The same rows, which add to `rows_read` each time they are read."""
+
+    def count() -> bool:
+        rows_read.add(1)
+        return True
+
+    return frame.where(F.udf(count, "boolean").asNondeterministic()())
+
+
 def plan(frame: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         frame.explain("formatted")
