Rank a keyed table's rows once per read

Symptom: Reading the merged table in tensor_upsert scanned, shuffled and ranked all its keys twice.
Evidence: The same window ran once to count the superseded rows and again to drop them, each time over all 28,657 stored rows, with 1.2 MB of shuffle.
Fix: Checkpoint the keys of the superseded rows and count them in that same pass. Streamed tables and compaction read the same way; their cost was not measured.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 855 -> 740 s, shuffle 0.11 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 15.81 -> 8.36 GB, longest task 49 -> 43 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 3677 -> 3504 s, shuffle 0.64 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 99.29 -> 52.50 GB, longest task 99 -> 103 s, peak JVM execution memory of a task 117 -> 117 MB; with hot keys, at 1 GB of input CPU 765 -> 748 s, shuffle 0.11 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 15.81 -> 8.36 GB, longest task 44 -> 45 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -67,8 +67,10 @@ class KeyedTable:
             return rows
         rows = rows.withColumn("_file", F.expr("_metadata.file_name"))
         ranked = rank_per_key(rows, self.keys, [*self.recency, "_file"], "_rank")
-        superseded = ranked.where("_rank > 1").select(*self.keys, "_file")
-        current = rows.join(broadcast_if_few(superseded, superseded.count()), [*self.keys, "_file"], "left_anti")
+        superseded, tally = checkpoint_and_measure(
+            ranked.where("_rank > 1").select(*self.keys, "_file"), rows="count(*)"
+        )
+        current = rows.join(broadcast_if_few(superseded, tally["rows"]), [*self.keys, "_file"], "left_anti")
         return current.select(rows.columns[:-1])
 
     def changes(self, candidates: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 import os
 import random
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -76,6 +77,15 @@ def test_a_stream_survives_disorder_stops_and_a_crash(
     assert_matches_sql(job(spark, tmp_path / "in", tmp_path / "out"), columns, awkward_dir, sql, key)
 
 
+def test_a_stream_compacts_its_table_within_a_micro_batch(spark, awkward_dir, tmp_path, monkeypatch):
+    job, source, columns, sql, key = STATED_IN_SQL["latest frames"]
+    monkeypatch.setattr(followers, "KeyedTable", partial(KeyedTable, compact_after=1))
+    for _ in deliveries(awkward_dir, source, tmp_path / "in"):
+        latest = job(spark, tmp_path / "in", tmp_path / "out")
+    assert any(path.name.endswith("whole") for path in (tmp_path / "out" / "table").iterdir())
+    assert_matches_sql(latest, columns, awkward_dir, sql, key)
+
+
 def test_stream_ingest_images(spark, data_dir, tmp_path):
     batch, streamed = tensors.ingest_image_folder(spark, data_dir), jobs.stream_ingest_images(spark, data_dir, tmp_path)
     assert max(pq.read_metadata(path).row_group(0).num_rows for path in (tmp_path / "table").rglob("*.parquet")) <= 16
