Find the usable scans once for both loads and the report

Symptom: tensor_upsert read every picture's pixels five times, three of them only to learn which scans are valid.
Evidence: Each merge and the report's actions had their own full scan of decoded_images, and validity needs the length of the pixel column.
Fix: Checkpoint origin, time and id of the usable scans once; both merges rank that listing, and the report takes its actions from it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 855 -> 740 s, shuffle 0.11 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 15.81 -> 8.36 GB, longest task 49 -> 43 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 3677 -> 3504 s, shuffle 0.64 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 99.29 -> 52.50 GB, longest task 99 -> 103 s, peak JVM execution memory of a task 117 -> 117 MB; with hot keys, at 1 GB of input CPU 765 -> 748 s, shuffle 0.11 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 15.81 -> 8.36 GB, longest task 44 -> 45 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from impasto.functions.tensors import channels_first, is_valid_image, sum_of_squares
+from impasto.functions.tensors import channels_first, sum_of_squares
 from impasto.plans.pictures import flat_images, picture_files
 from impasto.runtime.folders import Location
 from impasto.runtime.workspace import output_folder
@@ -74,10 +74,11 @@ def tensor_upsert(
     scans = flat_images(spark, data_dir).drop("file_name")
     is_later = F.coalesce(F.col("scanned_at") >= cutoff, F.lit(False))
     table = ScannedTensors(spark, output_folder(spark, output, "scanned-tensors"))
-    table.merge(scans.where(~is_later))
-    table.merge(scans.where(is_later))
+    usable = table.list_usable(scans)
+    table.merge(scans.where(~is_later), usable.where(~is_later))
+    table.merge(scans.where(is_later), usable.where(is_later))
 
     action = "CASE WHEN min(later) THEN 'inserted' WHEN max(later) THEN 'updated' ELSE 'kept' END AS action"
-    actions = scans.where(is_valid_image()).withColumn("later", is_later).groupBy("origin").agg(F.expr(action))
+    actions = usable.withColumn("later", is_later).groupBy("origin").agg(F.expr(action))
     merged = table.read().join(actions, "origin")
     return merged.selectExpr("origin", "image_id", "action", "(mean_r + mean_g + mean_b) / 3 AS mean_value")

@@ -73,13 +73,14 @@ class KeyedTable:
         current = rows.join(broadcast_if_few(superseded, tally["rows"]), [*self.keys, "_file"], "left_anti")
         return current.select(rows.columns[:-1])
 
-    def changes(self, candidates: DataFrame) -> DataFrame:
+    def changes(self, candidates: DataFrame, listing: DataFrame | None = None) -> DataFrame:
         """The candidates that an upsert would make current, so that others need not be processed.
 
         Only keys are ranked, in one pass, so wide rows stay put while few keys have losers and no winner has a copy.
+        A `listing` with the key and recency of exactly these candidates is read for that pass in their place.
         """
         key, recency = (f"struct({', '.join(columns)})" for columns in (self.keys, self.recency))
-        rivals = candidates.selectExpr(*self.keys, *self.recency, "false AS _held")
+        rivals = (candidates if listing is None else listing).selectExpr(*self.keys, *self.recency, "false AS _held")
         if parts := self._parts():
             rivals = rivals.union(self._rows(parts).selectExpr(*self.keys, *self.recency, "true"))
         rivals = rivals.where(" AND ".join(f"{column} IS NOT NULL" for column in self.keys))

@@ -15,7 +15,7 @@ from impasto.runtime.folders import Location
 from impasto.runtime.partitions import spread
 from impasto.runtime.session import NO_CODE_PER_FILE, defaults
 from impasto.runtime.tasks import Derived, derive, from_matrix, ship_library, to_matrix, uniform_chunks, value_counts
-from impasto.runtime.workspace import scratch
+from impasto.runtime.workspace import checkpoint, scratch
 from impasto.sources.files import PICTURE_COLUMNS, decode_groups
 from impasto.sources.keyed import KeyedTable
 from impasto.sources.versions import Versions, replace_table
@@ -112,6 +112,10 @@ class IngestedFolder:
         return expand_tensors(self.compact_tensors())
 
 
+def _usable(scans: DataFrame) -> DataFrame:
+    return scans.where("origin IS NOT NULL").where(is_valid_image())
+
+
 class ScannedTensors(KeyedTable):
     """One tensor per origin: that of its latest valid scan."""
 
@@ -123,10 +127,16 @@ class ScannedTensors(KeyedTable):
         """The current rows, with packed channel-last `pixels`."""
         return expand_tensors(super().read())
 
-    def merge(self, scans: DataFrame) -> None:
-        """Merge flattened scans in. Only those that win are converted; a failed rescan changes nothing."""
-        usable = scans.where("origin IS NOT NULL").where(is_valid_image())
-        winners = spread(self.changes(usable), scans)
+    def list_usable(self, scans: DataFrame) -> DataFrame:
+        """Origin, time and id of the scans that `merge` considers. Finding them reads all pixels, so they are saved."""
+        return checkpoint(_usable(scans).select(*self.keys, *self.recency))
+
+    def merge(self, scans: DataFrame, listing: DataFrame | None = None) -> None:
+        """Merge flattened scans in. Only those that win are converted; a failed rescan changes nothing.
+
+        Given the `listing` that `list_usable` makes of exactly these scans, it reads them once instead of twice.
+        """
+        winners = spread(self.changes(_usable(scans), listing), scans)
         tensors = preprocess(winners, self.side, [COMPACT, CHANNEL_MEANS])
         self.upsert(tensors.drop("nchannels", "mode").withColumn("side", F.lit(self.side)))
 
